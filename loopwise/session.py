@@ -85,3 +85,23 @@ def reliable_checkpoint(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED = False
+
+
+def ship_library_code() -> None:
+    """Pickle this package's functions and classes by value in Python tasks.
+
+    Executors then need only NumPy and PyArrow, not an installed copy of
+    the package; the closures sent with ``mapInArrow`` carry the code.
+    """
+    global _SHIPPED
+    if _SHIPPED:
+        return
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    _SHIPPED = True

@@ -3,10 +3,11 @@
 The ordered split is the one step that needs global row positions.  A
 window ``row_number()`` without a partition would pull every row into one
 task, so positions are built the way a distributed zip-with-index is:
-range-partition on the order key, sort within partitions, count rows per
-partition, and add each partition's cumulative offset.  The range-partitioned
-rows are checkpointed so that counting and numbering see the same layout,
-also after a lost executor forces a recomputation.
+range-partition on the order key, sort within partitions, number the rows
+of each partition, count rows per partition, and add each partition's
+cumulative offset.  The numbered rows are written once to the shared work
+folder, so counting and numbering see the same rows, also after a lost
+executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from loopwise.functions.columns import first_match, recode
 from loopwise.roles import (DAYTYPE_DEFAULT, DAYTYPE_RULES, PREPARED_COLUMNS, SEASON_LABELS,
                             SERVING_EXCLUDED, SPLIT_CUTS, SPLITS, WEATHER_LABELS)
-from loopwise.session import reliable_checkpoint
+from loopwise.session import new_work_folder
 
 
 def recode_values(df: DataFrame, mappings: Mapping[str, Mapping[object, str]]) -> DataFrame:
@@ -81,8 +82,11 @@ def with_positions(df: DataFrame, order_by: Sequence[str], partitions: int | Non
 
     ``order_by`` must be unique per row.  With ``distinct_on_order`` rows that
     repeat the whole order key are collapsed first; the range partitioning
-    already clusters them, so this costs no extra shuffle.  Returns the frame
-    and its row count.
+    already clusters them, so this costs no extra shuffle.  Each row keeps its
+    range partition and its index inside the sorted partition; the rows are
+    written once as a Parquet work table (cutting the lineage, so a lost
+    executor re-reads rather than re-samples), per-partition counts become
+    offsets, and position = offset + index.  Returns the frame and its row count.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -91,15 +95,17 @@ def with_positions(df: DataFrame, order_by: Sequence[str], partitions: int | Non
         ranged = ranged.dropDuplicates(list(order_by))
     ranged = (ranged.sortWithinPartitions(*order_by)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = reliable_checkpoint(ranged)
-    counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+              .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    folder = new_work_folder(spark, "positions")
+    ranged.write.mode("overwrite").parquet(folder)
+    stored = spark.read.parquet(folder)
+    counts = {r["_pid"]: r["n"] for r in stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
-    offsets = F.array(*[F.lit(o).cast("long") for o in _offsets(counts, max(counts, default=-1) + 1)]) \
-        if counts else F.array().cast("array<long>")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    positioned = ranged.withColumn("position", F.element_at(offsets, F.col("_pid") + 1) + local)
-    return positioned.drop("_pid", "_mid"), total
+    offsets = _offsets(counts, max(counts, default=-1) + 1)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1) \
+        if offsets else F.lit(0).cast("long")
+    positioned = stored.withColumn("position", offset + F.col("_idx"))
+    return positioned.drop("_pid", "_idx"), total
 
 
 def split_ordered(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float] = SPLIT_CUTS,

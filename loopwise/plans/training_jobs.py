@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,16 @@ def training_inputs(spark: SparkSession, data_dir: str):
 
 
 def training_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, epochs: int = 10,
-                     shards: int = 8, seed: int = 1) -> DataFrame:
-    """Every epoch's shuffled mini-batches of the training rows, repeatable from the seed."""
+                     shards: int | None = None, seed: int = 1, rows_per_shard: int = 2_000_000) -> DataFrame:
+    """Every epoch's shuffled mini-batches of the training rows, repeatable from the seed.
+
+    Without an explicit shard count, shards grow with the data (at least one
+    per core) so that each (epoch, shard) window stays a task-sized sort.
+    """
     train = prepared_demand(spark, data_dir).where(F.col("split") == "train")
+    if shards is None:
+        n = train.count()
+        shards = max(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_shard))
     return TR.training_batches(train, "row_id", batch_size, epochs, shards, seed)
 
 

@@ -40,3 +40,28 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_prepare_writes_each_split_as_csv(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    out = str(tmp_path / "prepared")
+    prepared = PJ.prepare_demand_splits(spark, sf0001, out_dir=out)
+    version = spark.read.parquet(f"{sf0001}/demand_hourly.parquet").agg(F.max("data_version")).first()[0]
+    again = PJ.prepare_demand_splits(spark, sf0001, out_dir=out)  # replaces, never appends
+    written = spark.read.option("header", True).csv(f"{out}/{version}")
+    assert written.columns[:2] == ["row_id", "datetime"] and "split" in written.columns
+    assert written.count() == prepared.count() == again.count()
+    per_split = {r["split"]: r["count"] for r in written.groupBy("split").count().collect()}
+    assert set(per_split) == {"train", "val", "test"}
+
+
+def test_squeeze_singletons(spark):
+    from loopwise.operators.prepare import squeeze_singletons
+
+    df = spark.createDataFrame([([1.5],), (None,)], "x array<double>")
+    assert [r["x"] for r in squeeze_singletons(df, ["x"]).collect()] == [1.5, None]
+    bad = spark.createDataFrame([([1.0, 2.0],)], "x array<double>")
+    import pytest as _pytest
+    with _pytest.raises(Exception):
+        squeeze_singletons(bad, ["x"]).collect()

@@ -65,3 +65,23 @@ def test_median_stopping_rule():
     assert not rule.report(3, 0, 9.0)
     assert TU.propose(TU.SearchSpace(), 4, 7) == TU.propose(TU.SearchSpace(), 4, 7)
     assert all(8 <= v <= 64 for t in TU.propose(TU.SearchSpace(), 10, 1) for v in t.values())
+
+
+def test_expected_improvement_prefers_the_good_region():
+    space = TU.SearchSpace()
+    done = [({"hidden_units_1": 8, "hidden_units_2": 8, "hidden_units_3": 8, "batch_size": 8}, 1.0),
+            ({"hidden_units_1": 64, "hidden_units_2": 64, "hidden_units_3": 64, "batch_size": 64}, 5.0),
+            ({"hidden_units_1": 60, "hidden_units_2": 60, "hidden_units_3": 60, "batch_size": 60}, 4.8)]
+    proposal = TU.expected_improvement_proposal(done, space, seed=3)
+    assert all(8 <= v <= 64 for v in proposal.values())
+    assert sum(proposal.values()) < 4 * 40
+
+
+def test_bayesian_tuning_runs_every_trial(spark, sf0001):
+    prepared, fitted, rows = J.training_inputs(spark, sf0001)
+    val = prepared.where(F.col("split") == "val")
+    base = TR.TrainConfig(epochs=2, learning_rate=0.003, seed=1)
+    table, results = TU.tune(rows, fitted, val, base, tempfile.mkdtemp(prefix="tune-"), max_trials=4, parallel=2)
+    out = table.orderBy("trial_id").collect()
+    assert [r["trial_id"] for r in out] == [1, 2, 3, 4]
+    assert set(results) == {1, 2, 3, 4}

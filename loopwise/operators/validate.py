@@ -97,6 +97,28 @@ def check_numeric_range(df: DataFrame, ranges: Mapping[str, tuple[float | None,
     return long.where(F.col("n_outside") > 0)
 
 
+def check_list_lengths(df: DataFrame, bounds: Mapping[str, tuple[int | None, int | None]]) -> DataFrame:
+    """List columns whose lengths leave ``[min, max]`` (None is open): rows too short or too long.
+
+    Output: feature, min_length, max_length, n_short, n_long, over the non-NULL
+    lists of each column, one row per column with at least one violation.
+    """
+    aggs = []
+    for c, (lo, hi) in bounds.items():
+        n = F.size(c)
+        present = F.col(c).isNotNull()
+        aggs += [F.min(F.when(present, n)).alias(f"{c}__min"), F.max(F.when(present, n)).alias(f"{c}__max"),
+                 F.count_if(present & (n < F.lit(lo if lo is not None else -1))).alias(f"{c}__short"),
+                 F.count_if(present & (F.lit(hi is not None) & (n > F.lit(hi if hi is not None else 0))))
+                 .alias(f"{c}__long")]
+    wide = df.agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("feature"), F.col(f"{c}__min").cast("int").alias("min_length"),
+                        F.col(f"{c}__max").cast("int").alias("max_length"),
+                        F.col(f"{c}__short").cast("long").alias("n_short"),
+                        F.col(f"{c}__long").cast("long").alias("n_long")) for c in bounds]
+    return wide.select(F.inline(F.array(*structs))).where((F.col("n_short") > 0) | (F.col("n_long") > 0))
+
+
 def check_environment(contract: DataFrame, sources: Mapping[str, Sequence[str]], env: str) -> DataFrame:
     """Per source: features excluded from ``env`` that are nevertheless columns of it (label leaks)."""
     spark = contract.sparkSession

@@ -29,12 +29,15 @@ from loopwise.operators.features import FittedTransform
 from loopwise.operators.prepare import prepare_demand
 from loopwise.roles import (DEMAND_ROLES, DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, RAW_NUMERIC,
                             SERVING_EXCLUDED)
-from loopwise.sources.tables import read_table, write_examples
+from loopwise.sources.run_tables import RunTables
+from loopwise.sources.tables import read_examples, read_table, write_examples
 
 STAGES = ("validate", "transform", "train", "analyse", "promote")
 STAGES_SCHEMA = ("pipeline_version string, data_version string, model_version string, step int, stage string, "
                  "status string, detail string, value double, finished_at timestamp_ntz")
 SLICES = ("season", "weather", "daytype")
+ANOMALY_COLUMNS = ("feature string, kind string, short_description string, description string, "
+                   "observed double, threshold double")
 NUMERIC = list(DEMAND_ROLES.numeric)
 CATEGORICAL = list(DEMAND_ROLES.categorical)
 
@@ -43,6 +46,7 @@ CATEGORICAL = list(DEMAND_ROLES.categorical)
 class CycleConfig:
     max_trials: int = 2
     parallel: int = 2
+    fail_on_anomaly: bool = False  # report by default; stop the cycle at validation when set
     epochs: int = 2
     learning_rate: float = 0.003
     seed: int = 1
@@ -91,6 +95,7 @@ class TrainingCycle:
         if self.pipeline_version is None:
             self.pipeline_version = E.latest_value(trials, "pipeline_version")
         self.registry = R.Registry(self.spark, f"{self.root}/registry")
+        self.run_tables = RunTables(self.spark, f"{self.root}/tables")
 
     # ---- bookkeeping -------------------------------------------------------------------
     @property
@@ -121,6 +126,9 @@ class TrainingCycle:
         return row["model_version"] if row else None
 
     # ---- the registry starts from the decisions already made -------------------------
+    def _versions(self) -> dict[str, str]:
+        return {"pipeline_version": self.pipeline_version, "data_version": self.data_version}
+
     def _seed_registry(self):
         if self.registry.promotions().take(1):
             return
@@ -148,8 +156,12 @@ class TrainingCycle:
         frozen_prepared = prepare_demand(frozen)
         frozen_train = frozen_prepared.where(F.col("split") == "train")
         report = validate_against(spark, train, amended_contract(frozen_train), frozen_train)
-        report.write.mode("overwrite").parquet(f"{self.run_dir}/anomalies")
-        n = spark.read.parquet(f"{self.run_dir}/anomalies").count()
+        self.run_tables.write(report, "anomalies", self._versions())
+        self.run_tables.write(spark.read.parquet(f"{self.run_dir}/statistics"), "statistics", self._versions())
+        self.run_tables.write(spark.read.parquet(f"{self.run_dir}/contract"), "contracts", self._versions())
+        n = self.run_tables.read("anomalies", ANOMALY_COLUMNS, self._versions()).count()
+        if n and self.config.fail_on_anomaly:
+            raise RuntimeError(f"{n} anomalies in data version {self.data_version}; see the anomalies run table")
         return f"baseline {baseline_version}; {n} anomalies", float(n)
 
     def transform(self) -> tuple[str, float]:
@@ -167,8 +179,7 @@ class TrainingCycle:
         spark = self.spark
         cfg = self.config
         fitted = FittedTransform.load(spark.read.parquet(f"{self.run_dir}/transform"), "pending")
-        examples = spark.read.parquet(f"{self.run_dir}/examples")
-        rows = examples.where(F.col("split") == "train").drop("split")
+        rows = read_examples(spark, f"{self.run_dir}/examples", "train", ["row_id", "features", "label"])
         prepared = spark.read.parquet(f"{self.run_dir}/prepared")
         val = prepared.where(F.col("split") == "val")
         base = TR.TrainConfig(epochs=cfg.epochs, learning_rate=cfg.learning_rate, seed=cfg.seed)
@@ -201,6 +212,8 @@ class TrainingCycle:
                                spark.read.parquet(f"{self.run_dir}/model/transform"))
         scored = M.score(rows, nets, ["row_id", *SLICES, "count"]).where(F.col("count").isNotNull())
         E.sliced_metrics(scored, SLICES).write.mode("overwrite").parquet(f"{self.run_dir}/metrics")
+        self.run_tables.write(spark.read.parquet(f"{self.run_dir}/metrics"), "metrics",
+                              {**self._versions(), "model_version": model_version})
         cand = scored.agg(E.metric_rmse().alias("rmse")).first()["rmse"]
         board = E.leaderboard(stored, read_table(spark, self.data_dir, "tuning_trials"))
         mine = spark.createDataFrame([(self.pipeline_version, self.data_version, model_version, cand,

@@ -97,3 +97,12 @@ def test_reports_escape_quotes_and_handle_no_domain(spark):
     doms = C.contract_domains(contract).collect()
     assert doms[0]["values"] == "'it\\'s'"
     assert C.contract_domains(C.infer_contract(df, ["x"])).count() == 0
+
+
+def test_short_and_long_lists(spark, sf001):
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    cut = emb.withColumn("embedding", F.when(F.col("vec_id") % 7 == 0, F.slice("embedding", 1, 63))
+                         .otherwise(F.col("embedding")))
+    out = V.check_list_lengths(cut, {"embedding": (64, 64)}).collect()
+    assert len(out) == 1 and out[0]["min_length"] == 63 and out[0]["n_short"] > 0 and out[0]["n_long"] == 0
+    assert V.check_list_lengths(emb, {"embedding": (64, 64)}).count() == 0

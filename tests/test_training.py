@@ -85,3 +85,20 @@ def test_bayesian_tuning_runs_every_trial(spark, sf0001):
     out = table.orderBy("trial_id").collect()
     assert [r["trial_id"] for r in out] == [1, 2, 3, 4]
     assert set(results) == {1, 2, 3, 4}
+
+
+def test_regressor_estimator_save_and_load(spark, sf0001, tmp_path):
+    prepared = J.prepared_demand(spark, sf0001)
+    train = prepared.where((F.col("split") == "train") & F.col("count").isNotNull())
+    est = TR.MLPRegressor(["temp", "atemp", "humidity", "windspeed"], ["season", "weather", "daytype"],
+                          config=TR.TrainConfig(epochs=1, seed=2))
+    model = est.fit(train)
+    path = str(tmp_path / "model")
+    model.save(path)
+    again = TR.MLPRegressionModel.load(path)
+    test = prepared.where(F.col("split") == "test")
+    a = {r["row_id"]: r["prediction"] for r in model.transform(test).select("row_id", "prediction").collect()}
+    b = {r["row_id"]: r["prediction"] for r in again.transform(test).select("row_id", "prediction").collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9

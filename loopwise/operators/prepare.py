@@ -81,8 +81,9 @@ def with_positions(df: DataFrame, order_by: Sequence[str], partitions: int | Non
     """Add ``position``, the 0-based rank of each row in ``order_by`` order.
 
     ``order_by`` must be unique per row.  With ``distinct_on_order`` rows that
-    repeat the whole order key are collapsed first; the range partitioning
-    already clusters them, so this costs no extra shuffle.  Each row keeps its
+    repeat the whole order key are collapsed first, with a map-side partial
+    aggregate, so even a group of copies holding a large share of the rows
+    shrinks before any shuffle and never lands whole in one range.  Each row keeps its
     range partition and its index inside the sorted partition; the rows are
     written once as a Parquet work table (cutting the lineage, so a lost
     executor re-reads rather than re-samples), per-partition counts become
@@ -90,10 +91,8 @@ def with_positions(df: DataFrame, order_by: Sequence[str], partitions: int | Non
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order_by)
-    if distinct_on_order:
-        ranged = ranged.dropDuplicates(list(order_by))
-    ranged = (ranged.sortWithinPartitions(*order_by)
+    source = df.dropDuplicates(list(order_by)) if distinct_on_order else df
+    ranged = (source.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     folder = new_work_folder(spark, "positions")
@@ -157,7 +156,7 @@ def prepare_demand(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Raw hourly demand rows to the prepared, split table.
 
     Re-delivered copies share ``row_id`` and ``datetime`` and are collapsed
-    within the range partitions used for the split.  Output columns: row_id,
+    before the range partitioning used for the split.  Output columns: row_id,
     the prepared columns in their fixed order, and split.
     """
     recoded = derive_daytype(recode_demand(raw))

@@ -260,3 +260,14 @@ def compare_profiles(df: DataFrame, features: Sequence[str], version_column: str
         "feature", *[F.coalesce(F.col(f"{s}_present"), F.lit(0)).cast("long").alias(f"{s}_present")
                      for s in ("left", "right")],
         *[F.col(f"{s}_{k}") for k in ("mean", "std", "min", "max") for s in ("left", "right")])
+
+
+def late_arrivals(df: DataFrame, load_column: str, hour_column: str, arrival_column: str,
+                  grace_hours: int = 24) -> DataFrame:
+    """Per load: rows, late rows (arrival more than ``grace_hours`` after the hour), their share, worst lateness."""
+    hour = F.to_timestamp_ntz(F.col(hour_column), F.lit("yyyy-MM-dd HH:mm:ss"))
+    late = (F.unix_micros(F.col(arrival_column).cast("timestamp")) - F.unix_micros(hour.cast("timestamp"))) / 3.6e9
+    return (df.groupBy(load_column).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(late > grace_hours).alias("n_late"),
+        (F.count_if(late > grace_hours) / F.count(F.lit(1))).alias("late_fraction"),
+        F.max(late).alias("max_late_hours")))

@@ -156,6 +156,52 @@ def distribution_distance(left: DataFrame, right: DataFrame, thresholds: Mapping
                       F.coalesce(distance > F.col("threshold"), F.lit(False)).alias("anomaly"))
 
 
+def numeric_divergence(left: DataFrame, right: DataFrame, thresholds: Mapping[str, float],
+                       buckets: int = 10) -> DataFrame:
+    """Jensen-Shannon divergence (base 2, in [0, 1]) of numeric features between two data sets.
+
+    Buckets are equal-width over the left side's range; values beyond it go
+    to the edge buckets.  Only values neither NULL nor NaN count.  The range
+    table has one row per feature, so broadcasting it is bounded.  Divergence
+    is NULL, and no anomaly is raised, when a side has no values.
+    """
+    features = list(thresholds)
+    spark = left.sparkSession
+
+    def valid_long(df):
+        long = df.select(*[valid_double(f).alias(f) for f in features]).unpivot([], features, "feature", "value")
+        return long.where(F.col("value").isNotNull())
+
+    lv, rv = valid_long(left), valid_long(right)
+    ranges = lv.groupBy("feature").agg(F.min("value").alias("m"), F.max("value").alias("mx"))
+    width = (F.col("mx") - F.col("m")) / F.lit(float(buckets))
+    bucket = F.when(F.col("mx") == F.col("m"), F.lit(0)).otherwise(
+        F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor((F.col("value") - F.col("m")) / width).cast("int"))))
+
+    def shares(df, name):
+        counts = df.join(F.broadcast(ranges), "feature").groupBy("feature", bucket.alias("bucket")) \
+            .agg(F.count(F.lit(1)).alias("c"))
+        totals = counts.groupBy("feature").agg(F.sum("c").alias("n"))
+        return counts.join(F.broadcast(totals), "feature").select("feature", "bucket", (F.col("c") / F.col("n")).alias(name))
+
+    both = shares(lv, "p").join(shares(rv, "q"), ["feature", "bucket"], "full_outer") \
+        .select("feature", F.coalesce("p", F.lit(0.0)).alias("p"), F.coalesce("q", F.lit(0.0)).alias("q"),
+                F.col("p").isNotNull().alias("_hp"), F.col("q").isNotNull().alias("_hq"))
+    m = (F.col("p") + F.col("q")) / 2
+
+    def kl(x):
+        return F.when(x > 0, x * F.log2(x / m)).otherwise(F.lit(0.0))
+
+    per = both.groupBy("feature").agg((0.5 * F.sum(kl(F.col("p"))) + 0.5 * F.sum(kl(F.col("q")))).alias("_js"),
+                                      F.max(F.col("_hp").cast("int")).alias("_np"),
+                                      F.max(F.col("_hq").cast("int")).alias("_nq"))
+    base = spark.createDataFrame([(f, float(t)) for f, t in thresholds.items()], "feature string, threshold double")
+    divergence = F.when((F.col("_np") == 1) & (F.col("_nq") == 1), F.col("_js"))
+    return base.join(per, "feature", "left").select(
+        "feature", divergence.alias("divergence"), "threshold",
+        F.coalesce(divergence > F.col("threshold"), F.lit(False)).alias("anomaly"))
+
+
 def check_weight_valency(weights: DataFrame, transforms: DataFrame) -> DataFrame:
     """Weight lists whose length differs from the number of inputs of their layer.
 
@@ -209,8 +255,8 @@ def anomalies(spark: SparkSession, *, columns: DataFrame | None = None, types: D
                                             F.array_sort(F.collect_list("value")).alias("values"))
         parts.append(per.select(
             "feature", F.lit("string_domain").alias("kind"), F.lit("Unexpected string values").alias("short_description"),
-            F.format_string("Values outside the domain (%.4f of rows): %s", "fraction",
-                            F.array_join(F.slice("values", 1, 10), ", ")).alias("description"),
+            F.format_string("%d values outside the domain (%.4f of rows), first of them: %s", F.size("values"),
+                            "fraction", F.array_join(F.slice("values", 1, 10), ", ")).alias("description"),
             F.col("fraction").alias("observed"), F.lit(0.0).alias("threshold")))
     if ranges is not None:
         parts.append(ranges.select(

@@ -240,3 +240,46 @@ x AS (SELECT w.model_version, w.layer, w.unit, CAST(len(w.weights) AS INTEGER) A
       LEFT JOIN units u ON u.model_version = w.model_version AND u.layer = w.layer)
 SELECT * FROM x WHERE n_values IS DISTINCT FROM expected
 """
+
+
+def check_numeric_skew(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Jensen-Shannon divergence of the numeric features between training rows and distinct serving
+    requests, over ten buckets of the training range; flagged above the threshold."""
+    train = prepared_demand(spark, data_dir).where(F.col("split") == "train")
+    serving = read_table(spark, data_dir, "serving_requests").dropDuplicates(["request_id"])
+    return V.numeric_divergence(train, serving, {f: threshold for f in ("temp", "atemp", "humidity", "windspeed")})
+
+
+def _skew_sql() -> str:
+    parts_l = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM tr" for f in ("temp", "atemp", "humidity", "windspeed"))
+    parts_r = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM sv" for f in ("temp", "atemp", "humidity", "windspeed"))
+    return PREPARED_DEMAND_SQL + f"""
+, tr AS (SELECT * FROM prepared WHERE split = 'train'),
+sv AS (SELECT * FROM serving_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1),
+lv AS (SELECT * FROM ({parts_l}) WHERE value IS NOT NULL AND NOT isnan(value)),
+rv AS (SELECT * FROM ({parts_r}) WHERE value IS NOT NULL AND NOT isnan(value)),
+rg AS (SELECT feature, min(value) AS m, max(value) AS mx FROM lv GROUP BY feature),
+lb AS (SELECT lv.feature, CASE WHEN mx = m THEN 0 ELSE least(9, greatest(0, CAST(floor((value - m) / ((mx - m) / 10.0)) AS INTEGER))) END AS b
+       FROM lv JOIN rg USING (feature)),
+rb AS (SELECT rv.feature, CASE WHEN mx = m THEN 0 ELSE least(9, greatest(0, CAST(floor((value - m) / ((mx - m) / 10.0)) AS INTEGER))) END AS b
+       FROM rv JOIN rg USING (feature)),
+ls AS (SELECT feature, b, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS p FROM lb GROUP BY feature, b),
+rs AS (SELECT feature, b, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS q FROM rb GROUP BY feature, b),
+j AS (SELECT coalesce(ls.feature, rs.feature) AS feature, coalesce(p, 0) AS p, coalesce(q, 0) AS q,
+             ls.feature IS NOT NULL AS hp, rs.feature IS NOT NULL AS hq
+      FROM ls FULL OUTER JOIN rs ON ls.feature = rs.feature AND ls.b = rs.b),
+d AS (SELECT feature,
+             0.5 * sum(CASE WHEN p > 0 THEN p * log2(p / ((p + q) / 2)) ELSE 0 END)
+           + 0.5 * sum(CASE WHEN q > 0 THEN q * log2(q / ((p + q) / 2)) ELSE 0 END) AS js,
+             bool_or(hp) AS hp, bool_or(hq) AS hq
+      FROM j GROUP BY feature),
+f AS (SELECT * FROM (VALUES ('temp'), ('atemp'), ('humidity'), ('windspeed')) t(feature))
+SELECT f.feature, CASE WHEN hp AND hq THEN js END AS divergence, CAST(0.1 AS DOUBLE) AS threshold,
+       coalesce(CASE WHEN hp AND hq THEN js END > 0.1, false) AS anomaly
+FROM f LEFT JOIN d USING (feature)
+"""
+
+
+CHECK_NUMERIC_SKEW_SQL = _skew_sql()

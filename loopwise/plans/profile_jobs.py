@@ -234,3 +234,22 @@ SELECT feature, left_present, right_present, left_mean, right_mean, left_std, ri
        left_min, right_min, left_max, right_max
 FROM ({_side_sql('left', 'min')}) a JOIN ({_side_sql('right', 'max')}) b USING (feature)
 """
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str, grace_hours: int = 24) -> DataFrame:
+    """Per weekly load: rows, rows that arrived more than ``grace_hours`` after their hour, and how late.
+
+    Lateness is ingested_at minus the row's hour; re-delivered copies count
+    as delivered.  One aggregate over the load column, no join.
+    """
+    return PR.late_arrivals(demand(spark, data_dir), "data_version", "datetime", "ingested_at", grace_hours)
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH l AS (SELECT data_version,
+             (epoch(ingested_at) - epoch(strptime(datetime, '%Y-%m-%d %H:%M:%S'))) / 3600.0 AS late_hours
+           FROM demand_hourly)
+SELECT data_version, count(*) AS n_rows, count_if(late_hours > 24) AS n_late,
+       count_if(late_hours > 24) / count(*) AS late_fraction, max(late_hours) AS max_late_hours
+FROM l GROUP BY data_version
+"""

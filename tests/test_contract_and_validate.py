@@ -106,3 +106,16 @@ def test_short_and_long_lists(spark, sf001):
     out = V.check_list_lengths(cut, {"embedding": (64, 64)}).collect()
     assert len(out) == 1 and out[0]["min_length"] == 63 and out[0]["n_short"] > 0 and out[0]["n_long"] == 0
     assert V.check_list_lengths(emb, {"embedding": (64, 64)}).count() == 0
+
+
+def test_numeric_skew_matches_reference_sql(spark, sf001):
+    assert_same(J.check_numeric_skew(spark, sf001), sf001, J.CHECK_NUMERIC_SKEW_SQL)
+
+
+def test_numeric_divergence_bounds(spark):
+    a = spark.createDataFrame([(float(i),) for i in range(10)], "x double")
+    same = V.numeric_divergence(a, a, {"x": 0.1}).first()
+    assert same["divergence"] == pytest.approx(0.0) and same["anomaly"] is False
+    far = spark.createDataFrame([(100.0,)] * 5, "x double")
+    apart = V.numeric_divergence(a, far, {"x": 0.1}).first()
+    assert 0.0 < apart["divergence"] <= 1.0 and apart["anomaly"] is True

@@ -86,3 +86,7 @@ def test_value_tie_and_nan_handling(spark):
     nan = spark.createDataFrame([(float("nan"),), (0.0,), (None,), (2.0,)], "x double")
     p = PR.profile_numeric(nan, ["x"]).first()
     assert (p["n_present"], p["n_nan"], p["n_zero"], p["mean"], p["max"]) == (3, 1, 1, 1.0, 2.0)
+
+
+def test_late_arrival_report(spark, sf001):
+    assert_same(J.late_arrival_report(spark, sf001), sf001, J.LATE_ARRIVAL_REPORT_SQL)

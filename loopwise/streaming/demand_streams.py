@@ -79,27 +79,32 @@ DRIFT_SCHEMA = ("data_version string, previous_version string, feature string, d
                 "threshold double, anomaly boolean, batch_id long")
 
 
-def _drift_between(counts: DataFrame, version: str, previous: str, thresholds: dict[str, float]) -> DataFrame:
-    spark = counts.sparkSession
-
-    def side(v):
-        rows = counts.where(F.col("data_version") == v)
-        return rows.groupBy("feature", "value").agg(F.sum("count").alias("count"))
-
-    left, right = side(previous), side(version)
-    shares_l = left.join(left.groupBy("feature").agg(F.sum("count").alias("_n")), "feature") \
-        .select("feature", "value", (F.col("count") / F.col("_n")).alias("p"))
-    shares_r = right.join(right.groupBy("feature").agg(F.sum("count").alias("_n")), "feature") \
-        .select("feature", "value", (F.col("count") / F.col("_n")).alias("q"))
-    both = shares_l.join(shares_r, ["feature", "value"], "full_outer")
-    per = both.groupBy("feature").agg(
+def drift_between_loads(counts: DataFrame, pairs: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    """L-infinity drift of category shares for every ``(data_version, previous_version)`` pair at once.
+
+    ``counts``: data_version, feature, value, count (several rows per value
+    are summed).  ``pairs`` is small: one row per load being (re)computed.
+    """
+    summed = counts.groupBy("data_version", "feature", "value").agg(F.sum("count").alias("c"))
+    totals = summed.groupBy("data_version", "feature").agg(F.sum("c").alias("n"))
+    shares = summed.join(totals, ["data_version", "feature"]).select(
+        "data_version", "feature", "value", (F.col("c") / F.col("n")).alias("share"))
+    small = F.broadcast(pairs)
+    cur = shares.join(small, "data_version").select("data_version", "previous_version", "feature", "value",
+                                                    F.col("share").alias("q"))
+    prev = shares.withColumnRenamed("data_version", "previous_version").join(small, "previous_version") \
+        .select("data_version", "previous_version", "feature", "value", F.col("share").alias("p"))
+    keys = ["data_version", "previous_version", "feature"]
+    both = cur.join(prev, [*keys, "value"], "full_outer")
+    per = both.groupBy(*keys).agg(
         F.max(F.abs(F.coalesce("p", F.lit(0.0)) - F.coalesce("q", F.lit(0.0)))).alias("_d"),
         F.count("p").alias("_np"), F.count("q").alias("_nq"))
-    base = spark.createDataFrame([(f, float(t)) for f, t in thresholds.items()], "feature string, threshold double")
+    base = pairs.select("*", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.lit(float(t)).alias("threshold")) for f, t in thresholds.items()])))
     distance = F.when((F.col("_np") > 0) & (F.col("_nq") > 0), F.col("_d"))
-    return base.join(per, "feature", "left").select(
-        F.lit(version).alias("data_version"), F.lit(previous).alias("previous_version"), "feature",
-        distance.alias("distance"), "threshold", F.coalesce(distance > F.col("threshold"), F.lit(False)).alias("anomaly"))
+    return base.join(per, keys, "left").select(
+        *keys, distance.alias("distance"), "threshold",
+        F.coalesce(distance > F.col("threshold"), F.lit(False)).alias("anomaly"))
 
 
 def start_drift_monitor(stream: DataFrame, out_dir: str, checkpoint: str,
@@ -133,13 +138,11 @@ def start_drift_monitor(stream: DataFrame, out_dir: str, checkpoint: str,
                 affected.add(i)
                 if i + 1 < len(versions):
                     affected.add(i + 1)
-        parts = [_drift_between(all_counts, versions[i], versions[i - 1], thresholds)
-                 for i in sorted(affected) if i > 0]
-        if parts:
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        pairs = [(versions[i], versions[i - 1]) for i in sorted(affected) if i > 0]
+        if pairs:
+            frame = spark.createDataFrame(pairs, "data_version string, previous_version string")
+            drift_between_loads(all_counts, frame, thresholds) \
+                .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
                 .parquet(f"{out_dir}/drift/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -22,7 +22,7 @@ def split_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return prepared_demand(spark, data_dir).where(F.col("split") == split)
 
 
-# DuckDB text of the prepared, split demand table, shared by the reference SQL of the jobs.
+# DuckDB text of the prepared, split demand table, shared by the DuckDB check SQL of the jobs.
 PREPARED_DEMAND_SQL = """
 WITH dedup AS (
   SELECT * FROM demand_hourly

@@ -1,4 +1,4 @@
-"""Contract and validation jobs against reference SQL, and every check firing on constructed data."""
+"""Contract and validation jobs against DuckDB check SQL, and every check firing on constructed data."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feature transforms and network scoring against reference SQL, plus edge cases."""
+"""Feature transforms and network scoring against DuckDB check SQL, plus edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The incremental load: matches the reference SQL and is independent of order, repeats and restarts."""
+"""The incremental load: matches the DuckDB check SQL and is independent of order, repeats and restarts."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Prepare and evaluation jobs against their reference SQL at sf0.01."""
+"""Prepare and evaluation jobs against their DuckDB check SQL at sf0.01."""
 
 from __future__ import annotations
 

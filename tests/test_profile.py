@@ -1,4 +1,4 @@
-"""Profiling jobs against their reference SQL, and bounds of the sketch-based variants."""
+"""Profiling jobs against their DuckDB check SQL, and bounds of the sketch-based variants."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Registry jobs against reference SQL, and the promotion and gate cases."""
+"""Registry jobs against DuckDB check SQL, and the promotion and gate cases."""
 
 from __future__ import annotations
 

@@ -189,7 +189,7 @@ def rank_non_uniformity(df: DataFrame, features: Sequence[str]) -> DataFrame:
               .withColumn("score", F.when(F.col("n_distinct") == 0, F.lit(None).cast("double"))
                           .when(F.col("n_distinct") == 1, F.lit(1.0))
                           .otherwise(1 - F.col("entropy") / F.log(F.col("n_distinct")))))
-    w = Window.orderBy(F.col("score").desc_nulls_last(), F.col("feature"))
+    w = Window.orderBy(F.col("score").desc_nulls_last(), F.col("feature"))  # one row per feature
     return scored.withColumn("rank", F.rank().over(w).cast("int"))
 
 
@@ -204,7 +204,7 @@ def rank_missing_or_zero(df: DataFrame, features: Sequence[str]) -> DataFrame:
     wide = wide.select("*", *[F.col("_n").alias(f"{c}__n_rows") for c in features])
     long = _wide_to_long(wide, features, {"n_rows": "long", "n_missing": "long", "n_zero": "long"})
     long = long.withColumn("fraction", F.try_divide(F.col("n_missing") + F.col("n_zero"), F.col("n_rows")))
-    w = Window.orderBy(F.col("fraction").desc_nulls_last(), F.col("feature"))
+    w = Window.orderBy(F.col("fraction").desc_nulls_last(), F.col("feature"))  # one row per feature
     return long.withColumn("rank", F.rank().over(w).cast("int"))
 
 
@@ -220,7 +220,7 @@ def numeric_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def compare_scales(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Range of each feature and its ratio to the smallest positive range among them."""
     ranges = numeric_ranges(df, features).withColumn("range", F.col("max") - F.col("min"))
-    smallest = F.min(F.when(F.col("range") > 0, F.col("range"))).over(Window.partitionBy())
+    smallest = F.min(F.when(F.col("range") > 0, F.col("range"))).over(Window.partitionBy())  # one row per feature
     return ranges.withColumn("ratio", F.when(F.col("range").isNull(), F.lit(None).cast("double"))
                              .when(F.col("range") == 0, F.lit(0.0))
                              .otherwise(F.col("range") / smallest))

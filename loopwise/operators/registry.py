@@ -66,6 +66,7 @@ def new_registrations(decisions: DataFrame, existing: DataFrame | None = None) -
     if existing is not None:
         first = first.join(existing.select("version_name"), "version_name", "left_anti")
         start = F.coalesce(F.lit(existing.agg(F.max("sequence")).first()[0]), F.lit(0)).cast("long")
+    # One row per newly registered model: numbering them in a single partition is bounded by the model count.
     w = Window.orderBy("decided_at", "model_version")
     return first.select(
         (start + F.row_number().over(w)).cast("long").alias("sequence"),

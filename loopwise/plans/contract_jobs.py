@@ -10,6 +10,7 @@ from loopwise.operators import validate as V
 from loopwise.plans.common import PREPARED_DEMAND_SQL, demand, prepared_demand
 from loopwise.roles import (DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, RAW_RANGES,
                             SERVING_EXCLUDED)
+from loopwise.session import small_table
 from loopwise.sources.tables import read_table
 
 SERVING = "SERVING"
@@ -19,8 +20,8 @@ def contract_from(prepared: DataFrame) -> DataFrame:
     """The amended contract inferred from the training rows of a prepared table."""
     train = prepared.where(F.col("split") == "train")
     inferred = C.infer_contract(train, PREPARED_COLUMNS, max_domain=100)
-    return C.amend_contract(inferred, {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES},
-                            {f: [SERVING] for f in SERVING_EXCLUDED})
+    return small_table(C.amend_contract(inferred, {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES},
+                                        {f: [SERVING] for f in SERVING_EXCLUDED}))
 
 
 def infer_contract(spark: SparkSession, data_dir: str) -> DataFrame:

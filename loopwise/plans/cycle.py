@@ -29,6 +29,7 @@ from loopwise.operators.features import FittedTransform
 from loopwise.operators.prepare import prepare_demand
 from loopwise.roles import (DEMAND_ROLES, DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, RAW_NUMERIC,
                             SERVING_EXCLUDED)
+from loopwise.session import small_table
 from loopwise.sources.run_tables import RunTables
 from loopwise.sources.tables import read_examples, read_table, write_examples
 
@@ -54,8 +55,8 @@ class CycleConfig:
 
 def amended_contract(train: DataFrame) -> DataFrame:
     inferred = C.infer_contract(train, PREPARED_COLUMNS, max_domain=100)
-    return C.amend_contract(inferred, {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES},
-                            {f: ["SERVING"] for f in SERVING_EXCLUDED})
+    return small_table(C.amend_contract(inferred, {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES},
+                                        {f: ["SERVING"] for f in SERVING_EXCLUDED}))
 
 
 def validate_against(spark: SparkSession, train: DataFrame, frozen_contract: DataFrame,

@@ -105,3 +105,15 @@ def ship_library_code() -> None:
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
     _SHIPPED = True
+
+
+def small_table(df, max_rows: int = 10_000):
+    """Materialise a table known to be small (one row per feature, per model, ...) once.
+
+    The row count is checked first; the rows come back as a local relation,
+    so later joins broadcast it and no later action recomputes it.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows, got more")
+    return df.sparkSession.createDataFrame(rows, df.schema)

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; projections and filters reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

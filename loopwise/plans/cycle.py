@@ -216,7 +216,10 @@ class TrainingCycle:
         self.run_tables.write(spark.read.parquet(f"{self.run_dir}/metrics"), "metrics",
                               {**self._versions(), "model_version": model_version})
         cand = scored.agg(E.metric_rmse().alias("rmse")).first()["rmse"]
-        board = E.leaderboard(stored, read_table(spark, self.data_dir, "tuning_trials"))
+        # Competitors: stored models whose runs the store lists as complete exports.
+        listed = R.list_models(read_table(spark, self.data_dir, "model_runs")).select("model_version").distinct()
+        board = E.leaderboard(stored, read_table(spark, self.data_dir, "tuning_trials")) \
+            .join(listed, "model_version", "left_semi")
         mine = spark.createDataFrame([(self.pipeline_version, self.data_version, model_version, cand,
                                        self.data_version)],
                                      "pipeline_version string, data_version string, model_version string, "

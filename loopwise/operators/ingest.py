@@ -93,8 +93,7 @@ class DemandStore:
             merged = latest_per_key(stored.unionByName(rows))
             # Range partitions on (month, key): a busy month spreads over several tasks and
             # each task writes to few month folders.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (merged.repartitionByRange(n, MONTH, *NATURAL_KEY).write.mode("overwrite").partitionBy(MONTH)
+            (merged.repartitionByRange(MONTH, *NATURAL_KEY).write.mode("overwrite").partitionBy(MONTH)
              .parquet(f"{self.root}/data/commit={commit_id}"))
             (self.spark.createDataFrame([(commit_id, m) for m in touched], "commit_id long, hour_month string")
              .write.mode("append").parquet(f"{self.root}/months"))

@@ -90,9 +90,11 @@ def with_positions(df: DataFrame, order_by: Sequence[str], partitions: int | Non
     offsets, and position = offset + index.  Returns the frame and its row count.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = df.dropDuplicates(list(order_by)) if distinct_on_order else df
-    ranged = (source.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
+    # Without an explicit count, adaptive execution sizes the ranges from the shuffled bytes;
+    # coalescing merges neighbouring ranges, so every partition stays one contiguous, sorted slice.
+    ranged = source.repartitionByRange(partitions, *order_by) if partitions else source.repartitionByRange(*order_by)
+    ranged = (ranged.sortWithinPartitions(*order_by)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     folder = new_work_folder(spark, "positions")

@@ -27,19 +27,29 @@ def _wide_to_long(wide: DataFrame, features: Sequence[str], fields: dict[str, st
     return wide.select(F.inline(F.array(*structs)))
 
 
+def _with_quantiles(stats: DataFrame, df: DataFrame, features: Sequence[str], named: dict[str, float]) -> DataFrame:
+    """Join exact quantiles (distributed, see :func:`exact_quantiles`) onto per-feature statistics."""
+    qs = list(named.values())
+    quant = exact_quantiles(_valid_long(df, features), qs)
+    cols = [F.max(F.when(F.col("i") == k, F.col("value"))).alias(name) for k, name in enumerate(named)]
+    return stats.join(quant.groupBy("feature").agg(*cols), "feature", "left")
+
+
 def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max over values neither NULL nor NaN."""
+    """Count, mean, sample std, min, interpolated quartiles and max over values neither NULL nor NaN.
+
+    Moments come from one wide aggregate; the quartiles from the distributed
+    exact quantiles over the same values.
+    """
     aggs: list[Column] = []
     for c in features:
         v = valid_double(c)
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"), F.max(v).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    wide = wide.select("*", *[F.col(f"{c}__q")[i].alias(f"{c}__p{p}")
-                              for c in features for i, p in enumerate((25, 50, 75))])
-    return _wide_to_long(wide, features, {"count": "long", "mean": "double", "std": "double", "min": "double",
-                                          "p25": "double", "p50": "double", "p75": "double", "max": "double"})
+                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
+    stats = _wide_to_long(df.agg(*aggs), features, {"count": "long", "mean": "double", "std": "double",
+                                                    "min": "double", "max": "double"})
+    out = _with_quantiles(stats, df, features, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return out.select("feature", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def profile_presence(df: DataFrame) -> DataFrame:
@@ -55,21 +65,27 @@ def profile_presence(df: DataFrame) -> DataFrame:
 def profile_numeric(df: DataFrame, features: Sequence[str], exact: bool = True) -> DataFrame:
     """Present, NaN and zero counts; mean, population std, min, median and max of valid values.
 
-    With ``exact=False`` the median comes from a quantile sketch (rank error
-    at most 1/APPROX_ACCURACY of the count) instead of an exact percentile.
+    With ``exact=False`` the median comes from a quantile sketch in the same
+    scan (rank error at most 1/APPROX_ACCURACY of the count); the exact median
+    comes from the distributed exact quantiles.
     """
     aggs: list[Column] = []
     for c in features:
         x = F.col(c).cast("double")
         v = valid_double(c)
-        median = F.percentile(v, 0.5) if exact else F.percentile_approx(v, 0.5, APPROX_ACCURACY)
         aggs += [F.count(x).alias(f"{c}__n_present"), F.count_if(F.isnan(x)).alias(f"{c}__n_nan"),
                  F.count_if(x == 0).alias(f"{c}__n_zero"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_pop(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 median.alias(f"{c}__median"), F.max(v).alias(f"{c}__max")]
-    return _wide_to_long(df.agg(*aggs), features,
-                         {"n_present": "long", "n_nan": "long", "n_zero": "long", "mean": "double",
-                          "std": "double", "min": "double", "median": "double", "max": "double"})
+                 F.stddev_pop(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
+        if not exact:
+            aggs.append(F.percentile_approx(v, 0.5, APPROX_ACCURACY).alias(f"{c}__median"))
+    fields = {"n_present": "long", "n_nan": "long", "n_zero": "long", "mean": "double",
+              "std": "double", "min": "double", "max": "double"}
+    if not exact:
+        fields["median"] = "double"
+    stats = _wide_to_long(df.agg(*aggs), features, fields)
+    if exact:
+        stats = _with_quantiles(stats, df, features, {"median": 0.5})
+    return stats.select("feature", "n_present", "n_nan", "n_zero", "mean", "std", "min", "median", "max")
 
 
 def value_counts(df: DataFrame, features: Sequence[str], keep_null: bool = False) -> DataFrame:
@@ -144,6 +160,37 @@ def histogram_equal_width(df: DataFrame, features: Sequence[str], buckets: int =
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def exact_quantiles(long: DataFrame, qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``feature``: linear interpolation at position q (n - 1).
+
+    No task ever holds a feature's values: distinct values are counted with
+    partial aggregation, their cumulative counts come from range partitions
+    plus per-partition offsets, and the values at the needed ranks are found
+    by joining the small table of target ranks (two per quantile and
+    feature, so broadcasting it is bounded).  Output: feature, i, q, value.
+    """
+    from loopwise.operators.prepare import with_cumulative_weight
+
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    ranked = with_cumulative_weight(counts, ["feature", "value"], "c")
+    starts = ranked.groupBy("feature").agg(F.min("cum_before").alias("_start"), F.sum("c").alias("_n"))
+    ranked = ranked.join(F.broadcast(starts), "feature").withColumn("lo_rank", F.col("cum_before") - F.col("_start"))
+    targets = starts.select("feature", "_n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("i", "q")) \
+        .withColumn("pos", F.col("q") * (F.col("_n") - 1))
+    need = targets.select("feature", "i", "q", "pos",
+                          F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("rank"))
+    hit = (ranked.join(F.broadcast(need), "feature")
+           .where((F.col("rank") >= F.col("lo_rank")) & (F.col("rank") < F.col("lo_rank") + F.col("c")))
+           .select("feature", "i", "q", "pos", "rank", "value"))
+    lower = F.min_by("value", "rank")
+    upper = F.max_by("value", "rank")
+    frac = F.col("pos") - F.floor("pos")
+    out = hit.groupBy("feature", "i", "q", "pos").agg(lower.alias("_lo"), upper.alias("_hi"))
+    return out.select("feature", F.col("i").cast("int").alias("i"), "q",
+                      F.when(frac == 0, F.col("_lo")).otherwise(
+                          (1 - frac) * F.col("_lo") + frac * F.col("_hi")).alias("value"))
+
+
 def histogram_quantiles(df: DataFrame, features: Sequence[str], buckets: int = 10, exact: bool = True) -> DataFrame:
     """``buckets + 1`` equal-frequency boundaries per feature (deciles by default).
 
@@ -152,8 +199,9 @@ def histogram_quantiles(df: DataFrame, features: Sequence[str], buckets: int = 1
     """
     qs = [i / buckets for i in range(buckets + 1)]
     long = _valid_long(df, features)
-    quant = F.percentile("value", qs) if exact else F.percentile_approx("value", qs, APPROX_ACCURACY)
-    per = long.groupBy("feature").agg(quant.alias("_b"))
+    if exact:
+        return exact_quantiles(long, qs).withColumn("q", F.col("i") / F.lit(float(buckets)))
+    per = long.groupBy("feature").agg(F.percentile_approx("value", qs, APPROX_ACCURACY).alias("_b"))
     return (per.select("feature", F.posexplode("_b").alias("i", "value"))
             .select("feature", F.col("i").cast("int").alias("i"),
                     (F.col("i") / F.lit(float(buckets))).alias("q"), "value"))

@@ -64,3 +64,20 @@ def test_slice_counts_sum_to_overall_and_mae_at_most_rmse(spark, rows):
     for r in out:
         if r["rmse"] is not None:
             assert r["mae"] <= r["rmse"] + 1e-9
+
+
+@SETTINGS
+@given(st.lists(st.integers(-20, 20), min_size=1, max_size=40), st.lists(st.floats(0, 1), min_size=1, max_size=4))
+def test_exact_quantiles_match_linear_interpolation(spark, values, qs):
+    import numpy as np
+
+    from loopwise.operators.profile import exact_quantiles
+
+    long = spark.createDataFrame([("f", float(v)) for v in values], "feature string, value double")
+    got = {r["i"]: r["value"] for r in exact_quantiles(long, qs).collect()}
+    ordered = np.sort(np.asarray(values, dtype=float))
+    for i, q in enumerate(qs):
+        pos = q * (len(ordered) - 1)
+        lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+        expected = ordered[lo] + (pos - lo) * (ordered[hi] - ordered[lo])
+        assert abs(got[i] - expected) <= 1e-9 * max(1.0, abs(expected))

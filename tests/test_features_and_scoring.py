@@ -72,3 +72,11 @@ def test_network_forward_matches_hand_computation():
     h = np.maximum(0, np.array([0.5 * z - 1.0, -0.25 * z + 2.0 + 0.5]))
     assert pred[0] == pytest.approx(h.sum() + 0.25)
     assert np.isnan(pred[1])
+
+
+def test_one_hot_is_exact_and_handles_duplicates():
+    values = np.array(["a", "A", None, " a", "b"], dtype=object)
+    got = M.one_hot(values, ["a", "b"])
+    assert got.tolist() == [[1, 0], [0, 0], [0, 0], [0, 0], [0, 1]]
+    dup = M.one_hot(values, ["a", "a"])
+    assert dup.tolist() == [[1, 1], [0, 0], [0, 0], [0, 0], [0, 0]]

@@ -23,6 +23,10 @@ def build_session(master: str | None = None, app_name: str = "loopwise",
     Adaptive execution re-plans joins and coalesces shuffle partitions from
     measured sizes; that is what turns a shuffle join against a small
     aggregate into a broadcast join without an unchecked ``broadcast`` hint.
+    Shuffle partitions are coalesced towards 128 MB and input splits are
+    128 MB, so a large initial ``shuffle_partitions`` (thousands on a big
+    cluster) keeps every task within executor memory while small inputs
+    still end up in few partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "loopwise",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -97,7 +97,12 @@ class Registry:
         return self._read("promotions", PROMOTIONS_SCHEMA)
 
     def baselines(self) -> DataFrame:
-        return self._read("baselines", BASELINES_SCHEMA)
+        """Frozen baselines, one row per promotion sequence.
+
+        A promotion stopped between its two writes and then re-run writes the
+        same baseline row again; those repeats are collapsed here.
+        """
+        return self._read("baselines", BASELINES_SCHEMA).dropDuplicates(["sequence"])
 
     def promote(self, decisions: DataFrame) -> DataFrame:
         """Apply gate decisions; returns every registration with its default flag."""

@@ -27,29 +27,59 @@ def _wide_to_long(wide: DataFrame, features: Sequence[str], fields: dict[str, st
     return wide.select(F.inline(F.array(*structs)))
 
 
-def _with_quantiles(stats: DataFrame, df: DataFrame, features: Sequence[str], named: dict[str, float]) -> DataFrame:
-    """Join exact quantiles (distributed, see :func:`exact_quantiles`) onto per-feature statistics."""
-    qs = list(named.values())
-    quant = exact_quantiles(_valid_long(df, features), qs)
-    cols = [F.max(F.when(F.col("i") == k, F.col("value"))).alias(name) for k, name in enumerate(named)]
-    return stats.join(quant.groupBy("feature").agg(*cols), "feature", "left")
+def numeric_value_counts(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``feature, value, c`` over every value of each feature, NULL and NaN included.
+
+    The one scan of the rows behind the exact numeric profiles: partial
+    aggregation folds repeated values before the shuffle, the table is
+    written once to the work folder, and every statistic afterwards reads
+    this table of distinct values.
+    """
+    from loopwise.session import new_work_folder
+
+    long = long_form(df, features, "double")
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    folder = new_work_folder(df.sparkSession, "value-counts")
+    counts.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def summary_from_counts(counts: DataFrame, features: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """Per feature: present, NaN and zero counts, and moments, extremes and exact quantiles of valid values.
+
+    The variance is a second pass over the distinct values around the mean
+    (numerically stable), joined to a per-feature table that is bounded by
+    the feature list.
+    """
+    spark = counts.sparkSession
+    valid = counts.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    v, c = F.col("value"), F.col("c")
+    first = counts.groupBy("feature").agg(
+        F.sum(F.when(v.isNotNull(), c).otherwise(0)).alias("n_present"),
+        F.sum(F.when(F.isnan(v), c).otherwise(0)).alias("n_nan"),
+        F.sum(F.when(v == 0, c).otherwise(0)).alias("n_zero"),
+        F.sum(F.when(v.isNotNull() & ~F.isnan(v), c).otherwise(0)).alias("n"),
+        F.sum(F.when(v.isNotNull() & ~F.isnan(v), c * v)).alias("_sum"),
+        F.min(F.when(~F.isnan(v), v)).alias("min"), F.max(F.when(~F.isnan(v), v)).alias("max"))
+    first = first.withColumn("mean", F.when(F.col("n") > 0, F.col("_sum") / F.col("n")))
+    sq = (valid.join(F.broadcast(first.select("feature", "mean")), "feature")
+          .groupBy("feature").agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss")))
+    quant = quantiles_from_counts(valid, list(quantiles.values()))
+    qcols = [F.max(F.when(F.col("i") == k, F.col("value"))).alias(name) for k, name in enumerate(quantiles)]
+    base = names_frame(spark, list(features), with_order=True)
+    return (base.join(first, "feature", "left").join(sq, "feature", "left")
+            .join(quant.groupBy("feature").agg(*qcols), "feature", "left").orderBy("ordinal"))
 
 
 def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max over values neither NULL nor NaN.
 
-    Moments come from one wide aggregate; the quartiles from the distributed
-    exact quantiles over the same values.
+    Everything comes from one scan: the distinct-value counts of every column.
     """
-    aggs: list[Column] = []
-    for c in features:
-        v = valid_double(c)
-        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
-    stats = _wide_to_long(df.agg(*aggs), features, {"count": "long", "mean": "double", "std": "double",
-                                                    "min": "double", "max": "double"})
-    out = _with_quantiles(stats, df, features, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return out.select("feature", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    out = summary_from_counts(numeric_value_counts(df, features), features, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    std = F.when(n >= 2, F.sqrt(F.col("_ss") / (n - 1)))
+    return out.select("feature", n.alias("count"), "mean", std.alias("std"), "min", "p25", "p50", "p75", "max")
 
 
 def profile_presence(df: DataFrame) -> DataFrame:
@@ -65,26 +95,29 @@ def profile_presence(df: DataFrame) -> DataFrame:
 def profile_numeric(df: DataFrame, features: Sequence[str], exact: bool = True) -> DataFrame:
     """Present, NaN and zero counts; mean, population std, min, median and max of valid values.
 
-    With ``exact=False`` the median comes from a quantile sketch in the same
-    scan (rank error at most 1/APPROX_ACCURACY of the count); the exact median
-    comes from the distributed exact quantiles.
+    The exact profile reads the rows once, into distinct-value counts, and
+    derives everything from them (the median from distributed cumulative
+    counts).  With ``exact=False`` a single wide aggregate computes the
+    moments with a quantile sketch for the median (rank error at most
+    1/APPROX_ACCURACY of the count).
     """
+    if exact:
+        out = summary_from_counts(numeric_value_counts(df, features), features, {"median": 0.5})
+        n = F.coalesce(F.col("n"), F.lit(0))
+        return out.select("feature", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k)
+                                       for k in ("n_present", "n_nan", "n_zero")],
+                          "mean", F.when(n > 0, F.sqrt(F.col("_ss") / n)).alias("std"), "min", "median", "max")
     aggs: list[Column] = []
     for c in features:
         x = F.col(c).cast("double")
         v = valid_double(c)
         aggs += [F.count(x).alias(f"{c}__n_present"), F.count_if(F.isnan(x)).alias(f"{c}__n_nan"),
                  F.count_if(x == 0).alias(f"{c}__n_zero"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_pop(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
-        if not exact:
-            aggs.append(F.percentile_approx(v, 0.5, APPROX_ACCURACY).alias(f"{c}__median"))
-    fields = {"n_present": "long", "n_nan": "long", "n_zero": "long", "mean": "double",
-              "std": "double", "min": "double", "max": "double"}
-    if not exact:
-        fields["median"] = "double"
-    stats = _wide_to_long(df.agg(*aggs), features, fields)
-    if exact:
-        stats = _with_quantiles(stats, df, features, {"median": 0.5})
+                 F.stddev_pop(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
+                 F.percentile_approx(v, 0.5, APPROX_ACCURACY).alias(f"{c}__median")]
+    stats = _wide_to_long(df.agg(*aggs), features,
+                          {"n_present": "long", "n_nan": "long", "n_zero": "long", "mean": "double",
+                           "std": "double", "min": "double", "max": "double", "median": "double"})
     return stats.select("feature", "n_present", "n_nan", "n_zero", "mean", "std", "min", "median", "max")
 
 
@@ -161,7 +194,15 @@ def histogram_equal_width(df: DataFrame, features: Sequence[str], buckets: int =
 
 
 def exact_quantiles(long: DataFrame, qs: Sequence[float]) -> DataFrame:
-    """Exact quantiles of ``value`` per ``feature``: linear interpolation at position q (n - 1).
+    """Exact quantiles of ``value`` per ``feature`` (see :func:`quantiles_from_counts`)."""
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    return quantiles_from_counts(counts, qs)
+
+
+def quantiles_from_counts(counts: DataFrame, qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles from ``feature, value, c`` (valid values and their counts).
+
+    Linear interpolation at position q (n - 1).
 
     No task ever holds a feature's values: distinct values are counted with
     partial aggregation, their cumulative counts come from range partitions
@@ -171,7 +212,6 @@ def exact_quantiles(long: DataFrame, qs: Sequence[float]) -> DataFrame:
     """
     from loopwise.operators.prepare import with_cumulative_weight
 
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
     ranked = with_cumulative_weight(counts, ["feature", "value"], "c")
     starts = ranked.groupBy("feature").agg(F.min("cum_before").alias("_start"), F.sum("c").alias("_n"))
     ranked = ranked.join(F.broadcast(starts), "feature").withColumn("lo_rank", F.col("cum_before") - F.col("_start"))

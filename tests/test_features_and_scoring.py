@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loopwise.operators import features as FT
 from loopwise.operators import model as M

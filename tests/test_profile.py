@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from loopwise.operators import profile as PR
 from loopwise.plans import profile_jobs as J

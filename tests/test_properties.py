@@ -6,7 +6,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from loopwise.operators import evaluate as E
 from loopwise.operators import validate as V

@@ -354,7 +354,8 @@ def late_arrivals(df: DataFrame, load_column: str, hour_column: str, arrival_col
                   grace_hours: int = 24) -> DataFrame:
     """Per load: rows, late rows (arrival more than ``grace_hours`` after the hour), their share, worst lateness."""
     hour = F.to_timestamp_ntz(F.col(hour_column), F.lit("yyyy-MM-dd HH:mm:ss"))
-    late = (F.unix_micros(F.col(arrival_column).cast("timestamp")) - F.unix_micros(hour.cast("timestamp"))) / 3.6e9
+    # Wall-clock difference of two zone-less timestamps: no session time zone or DST shift involved.
+    late = F.timestamp_diff("MICROSECOND", hour, F.col(arrival_column).cast("timestamp_ntz")) / 3.6e9
     return (df.groupBy(load_column).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(late > grace_hours).alias("n_late"),
         (F.count_if(late > grace_hours) / F.count(F.lit(1))).alias("late_fraction"),

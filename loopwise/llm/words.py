@@ -22,6 +22,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SOLID = np.ones(256, bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _EXACT = np.arange(1, 257, dtype=np.uint64)
 _LOWER = _EXACT.copy()
 _LOWER[65:91] += np.uint64(32)
@@ -59,8 +61,12 @@ def _powers(name: str, base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
-def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[Block]:
-    """Cut a text column into blocks and find the words; a null counts as an empty text."""
+def blocks(column: pa.Array | pa.ChunkedArray, solid: np.ndarray = _SOLID) -> Iterator[Block]:
+    """Cut a text column into blocks and find the words; a null counts as an empty text.
+
+    ``solid`` marks the bytes that words are made of; with ``LETTERS`` these are
+    ASCII letters and digits and all that lies outside ASCII.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -75,13 +81,13 @@ def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[Block]:
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
         part = data[offsets[row]:offsets[stop]]
-        yield _find_words(row, part, offsets[row:stop + 1] - offsets[row])
+        yield _find_words(row, part, offsets[row:stop + 1] - offsets[row], solid)
         row = stop
 
 
-def _find_words(first: int, data: np.ndarray, texts: np.ndarray) -> Block:
+def _find_words(first: int, data: np.ndarray, texts: np.ndarray, of: np.ndarray) -> Block:
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = _SOLID[data]
+    solid[1:-1] = of[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[texts] = True
     starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))

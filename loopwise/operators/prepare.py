@@ -135,21 +135,53 @@ def with_cumulative_weight(df: DataFrame, order_by: Sequence[str], weight: str,
     return stored.withColumn("cum_before", offset + before).drop("_pid", "_idx")
 
 
+def cut_keys(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float], coarse: Column | None = None) -> list[list[str] | None]:
+    """The order key, as text, of the first row at or beyond each cut of the distinct keys; None past the last row.
+
+    ``coarse`` never falls as the order rises and takes few values, such as the
+    hour or the day.  Its counts show in which value a cut lies, and only that
+    value's keys are ranked.
+    """
+    bucket = coarse if coarse is not None else F.col(order_by[0])
+    keys = df.select(bucket.alias("_bucket"), *order_by).distinct()
+    counts = sorted(keys.groupBy("_bucket").count().collect(), key=lambda r: (r["_bucket"] is not None, r["_bucket"]))
+    total, out = sum(r["count"] for r in counts), []
+    for cut in cuts:
+        left = math.floor(cut * total)
+        for row in counts:
+            if left < row["count"]:
+                inside = keys.where(F.col("_bucket").eqNullSafe(F.lit(row["_bucket"])))
+                ranked, _ = with_positions(inside, order_by)
+                out.append(list(ranked.where(F.col("position") == left).select(*[F.col(c).cast("string") for c in order_by]).first()))
+                break
+            left -= row["count"]
+        else:
+            out.append(None)
+    return out
+
+
 def split_ordered(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float] = SPLIT_CUTS,
-                  labels: Sequence[str] = SPLITS, split_column: str = "split",
-                  keep_position: bool = False, distinct_on_order: bool = False,
-                  partitions: int | None = None) -> DataFrame:
-    """Contiguous, unshuffled split by position: positions below ``floor(cut * n)`` take each label in turn."""
+                  labels: Sequence[str] = SPLITS, split_column: str = "split", distinct_on_order: bool = False,
+                  coarse: Column | None = None) -> DataFrame:
+    """Contiguous, unshuffled split by position: positions below ``floor(cut * n)`` take each label in turn.
+
+    Rows are compared with the keys at the cuts, so the table is neither sorted
+    nor copied.  ``order_by`` must be unique per row; with ``distinct_on_order``
+    repeated keys are collapsed first.  See :func:`cut_keys` for ``coarse``.
+    """
     if len(labels) != len(cuts) + 1:
         raise ValueError("need one more label than cuts")
-    positioned, n = with_positions(df, order_by, partitions, distinct_on_order)
-    bounds = [math.floor(c * n) for c in cuts]
-    expr = None
-    for bound, label in zip(bounds, labels):
-        cond = F.col("position") < F.lit(bound)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    out = positioned.withColumn(split_column, expr.otherwise(labels[-1]) if expr is not None else F.lit(labels[0]))
-    return out if keep_position else out.drop("position")
+    types = dict(df.dtypes)
+    expr = F.lit(labels[-1])
+    for key, label in reversed(list(zip(cut_keys(df, order_by, cuts, coarse), labels))):
+        if key is None:
+            expr = F.lit(label)
+            continue
+        edge = [F.lit(v).cast(types[c]) for c, v in zip(order_by, key)]
+        before = F.struct(*order_by) < F.struct(*[e.alias(c) for c, e in zip(order_by, edge)])
+        expr = F.when(before, F.lit(label)).otherwise(expr)
+    source = df.dropDuplicates(list(order_by)) if distinct_on_order else df
+    return source.withColumn(split_column, expr)
 
 
 def split_by_hash(df: DataFrame, key: str, ratio: Sequence[int] = (6, 2, 2),
@@ -165,7 +197,7 @@ def split_by_hash(df: DataFrame, key: str, ratio: Sequence[int] = (6, 2, 2),
     for part, label in zip(ratio[:-1], labels[:-1]):
         running += part
         expr = F.when(bucket < running, label) if expr is None else expr.when(bucket < running, label)
-    return df.withColumn("hash_bucket", bucket.cast("int")).withColumn(
+    return df.withColumn("bucket", bucket.cast("int")).withColumn(
         split_column, expr.otherwise(labels[-1]) if expr is not None else F.lit(labels[-1]))
 
 
@@ -180,17 +212,16 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5, group_by: Sequen
     return df.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
 
 
-def prepare_demand(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+def prepare_demand(raw: DataFrame) -> DataFrame:
     """Raw hourly demand rows to the prepared, split table.
 
     Re-delivered copies share ``row_id`` and ``datetime`` and are collapsed
-    before the range partitioning used for the split.  Output columns: row_id,
+    before the split.  Output columns: row_id,
     the prepared columns in their fixed order, and split.
     """
     recoded = derive_daytype(recode_demand(raw))
     prepared = recoded.select("row_id", *PREPARED_COLUMNS)
-    return split_ordered(prepared, ["datetime", "row_id"], distinct_on_order=True,
-                         partitions=partitions).select("row_id", *PREPARED_COLUMNS, "split")
+    return split_ordered(prepared, ["datetime", "row_id"], distinct_on_order=True).select("row_id", *PREPARED_COLUMNS, "split")
 
 
 def serving_form(prepared: DataFrame) -> DataFrame:

@@ -109,16 +109,15 @@ def split_ordered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Retried copies share request_id and received_at and count once.
     """
     requests = read_table(spark, data_dir, "serving_requests").select("request_id", "received_at")
-    return (P.split_ordered(requests, ["received_at", "request_id"], keep_position=True,
-                            distinct_on_order=True)
-            .select("request_id", "received_at", "position", "split"))
+    return P.split_ordered(requests, ["received_at", "request_id"], distinct_on_order=True,
+                           coarse=F.to_date("received_at")).select("request_id", "split")
 
 
 SPLIT_ORDERED_REQUESTS_SQL = """
 WITH r AS (SELECT DISTINCT request_id, received_at FROM serving_requests),
 p AS (SELECT request_id, received_at, row_number() OVER (ORDER BY received_at, request_id) - 1 AS position,
              count(*) OVER () AS n FROM r)
-SELECT request_id, received_at, position,
+SELECT request_id,
        CASE WHEN position < floor(0.6 * n) THEN 'train' WHEN position < floor(0.8 * n) THEN 'val'
             ELSE 'test' END AS split
 FROM p
@@ -128,16 +127,16 @@ FROM p
 def split_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct demand row to train/val/test by an md5 bucket of its row_id, ratio 6:2:2."""
     rows = demand(spark, data_dir).select("row_id").distinct()
-    return P.split_by_hash(rows, "row_id", (6, 2, 2), SPLITS).select("row_id", "hash_bucket", "split")
+    return P.split_by_hash(rows, "row_id", (6, 2, 2), SPLITS).select("row_id", "bucket", "split")
 
 
 SPLIT_BY_HASH_SQL = """
 WITH r AS (SELECT DISTINCT row_id FROM demand_hourly),
 b AS (SELECT row_id,
-        CAST(('0x' || substr(md5(CAST(row_id AS VARCHAR)), 1, 8))::BIGINT % 10 AS INTEGER) AS hash_bucket
+        CAST(('0x' || substr(md5(CAST(row_id AS VARCHAR)), 1, 8))::BIGINT % 10 AS INTEGER) AS bucket
       FROM r)
-SELECT row_id, hash_bucket,
-       CASE WHEN hash_bucket < 6 THEN 'train' WHEN hash_bucket < 8 THEN 'val' ELSE 'test' END AS split
+SELECT row_id, bucket,
+       CASE WHEN bucket < 6 THEN 'train' WHEN bucket < 8 THEN 'val' ELSE 'test' END AS split
 FROM b
 """
 

@@ -94,13 +94,16 @@ def profile_strings_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.profile_strings_approx(demand(spark, data_dir), RAW_TEXT)
 
 
+CATEGORIES = ("system_code", "data_version", "datetime")
+
+
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent values of each categorical demand column, with counts and shares."""
-    return PR.top_values(demand(spark, data_dir), (*RAW_CODED, "system_code"), k=20)
+    return PR.top_values(demand(spark, data_dir), CATEGORIES, k=20)
 
 
 TOP_VALUES_SQL = f"""
-WITH l AS ({_union_long((*RAW_CODED, "system_code"), lambda c: f'CAST("{c}" AS VARCHAR)')}),
+WITH l AS ({_union_long(CATEGORIES, lambda c: f'CAST("{c}" AS VARCHAR)')}),
 vc AS (SELECT feature, value, count(*) AS c FROM l WHERE value IS NOT NULL GROUP BY feature, value),
 r AS (SELECT feature, value, c, sum(c) OVER (PARTITION BY feature) AS t,
              row_number() OVER (PARTITION BY feature ORDER BY c DESC, value) AS rk FROM vc)

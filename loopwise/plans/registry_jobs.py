@@ -98,8 +98,9 @@ def analyse_and_gate_candidate(spark: SparkSession, data_dir: str, output_root:
     board.write.mode("overwrite").parquet(f"{root}/leaderboard")
     stored = spark.read.parquet(f"{root}/leaderboard")
     decision = E.gate_candidate(stored.select("pipeline_version", "data_version", "model_version", "rmse"), candidate)
-    decision.write.mode("overwrite").parquet(f"{root}/decision")
-    return spark.read.parquet(f"{root}/decision")
+    # Promotion orders decisions by the time they were taken.
+    decision.withColumn("decided_at", F.current_timestamp().cast("timestamp_ntz")).write.mode("overwrite").parquet(f"{root}/decision")
+    return spark.read.parquet(f"{root}/decision").select(decision.columns)
 
 
 ANALYSE_AND_GATE_CANDIDATE_SQL = """

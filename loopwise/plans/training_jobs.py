@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from loopwise.plans.common import prepared_demand
 from loopwise.operators.features import FittedTransform
 from loopwise.session import new_work_folder
 
-DEFAULT_TRAINING = TR.TrainConfig(hidden=(16, 16, 16), batch_size=16, epochs=5, learning_rate=0.003,
+DEFAULT_TRAINING = TR.TrainConfig(hidden=(16, 16, 16), batch_size=16, epochs=10, learning_rate=0.001,
                                   optimizer="adam", seed=1)
 
 
@@ -28,29 +26,26 @@ def training_inputs(spark: SparkSession, data_dir: str):
     return prepared, fitted, rows
 
 
-def training_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, epochs: int = 10,
-                     shards: int | None = None, seed: int = 1, rows_per_shard: int = 2_000_000) -> DataFrame:
-    """Every epoch's shuffled mini-batches of the training rows, repeatable from the seed.
-
-    Without an explicit shard count, shards grow with the data (at least one
-    per core) so that each (epoch, shard) window stays a task-sized sort.
-    """
+def training_batches(spark: SparkSession, data_dir: str, batch_size: int = 16, epochs: int = 10, seed: int = 1) -> DataFrame:
+    """Every epoch's shuffled mini-batches of the training rows, repeatable from the seed."""
     train = prepared_demand(spark, data_dir).where(F.col("split") == "train")
-    if shards is None:
-        n = train.count()
-        shards = max(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_shard))
-    return TR.training_batches(train, "row_id", batch_size, epochs, shards, seed)
+    return TR.training_batches(train, "row_id", batch_size, epochs, seed)
 
 
 def train_demand_regressor(spark: SparkSession, data_dir: str, cfg: TR.TrainConfig = DEFAULT_TRAINING) -> DataFrame:
-    """Train the regressor on the transformed training split and predict the test split."""
+    """Train the regressor on the transformed training split and predict every labelled test row.
+
+    A missing measurement counts as its training mean.  The network is saved
+    together with its transform.
+    """
     prepared, fitted, rows = training_inputs(spark, data_dir)
     val = prepared.where(F.col("split") == "val")
-    trained = TR.Trainer(cfg, new_work_folder(spark, "train")).fit(rows, fitted, validation=val,
-                                                                    model_version="trained")
-    test = prepared.where(F.col("split") == "test")
-    return M.score(test, {"trained": trained.network}, ["row_id", "season", "weather", "daytype", "count"]) \
-        .select("row_id", "season", "weather", "daytype", "count", "prediction")
+    folder = new_work_folder(spark, "train")
+    trained = TR.Trainer(cfg, folder).fit(rows, fitted, validation=val, model_version="trained")
+    TR.MLPRegressionModel(trained.network).save(f"{folder}/model")
+    means = {f: F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None)), F.lit(float(mean or 0))) for f, mean, _ in fitted.numeric}
+    test = prepared.where((F.col("split") == "test") & F.col("count").isNotNull()).withColumns(means)
+    return M.score(test, {"trained": trained.network}, ["row_id"]).select("row_id", "prediction")
 
 
 def training_history(spark: SparkSession, data_dir: str, cfg: TR.TrainConfig = DEFAULT_TRAINING,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+NUMBER_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -24,7 +25,7 @@ def infer_column_types(text: DataFrame) -> dict[str, str]:
         present = x.isNotNull()
         is_int = x.rlike(INTEGER_TEXT) & x.try_cast("bigint").isNotNull()
         aggs += [F.count_if(present & ~is_int).alias(f"{c}__not_int"),
-                 F.count_if(present & x.try_cast("double").isNull()).alias(f"{c}__not_num")]
+                 F.count_if(present & ~x.rlike(NUMBER_TEXT)).alias(f"{c}__not_num")]
     if not aggs:
         return {}
     row = text.agg(*aggs).first()
@@ -53,8 +54,11 @@ def read_csv_with_contract(spark: SparkSession, path: str, schema: T.StructType)
     field must parse as its declared type; otherwise the read fails
     (FAILFAST) instead of returning rows.
     """
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-            .option("mode", "FAILFAST").option("nullValue", "")
-            .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
-            .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
-            .csv(path))
+    typed = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+             .option("mode", "FAILFAST").option("nullValue", "")
+             .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
+             .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
+             .csv(path))
+    # A later query parses only the columns that it uses, so all are parsed once here.
+    typed.agg(*[F.count(F.col(f"`{c}`")) for c in typed.columns]).collect()
+    return typed

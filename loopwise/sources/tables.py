@@ -23,6 +23,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -40,6 +41,7 @@ def write_csv_splits(df: DataFrame, out_dir: str, columns: Sequence[str],
     (df.select(*columns, split_column).write.mode("overwrite")
        .partitionBy(split_column)
        .option("header", True).option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(out_dir))
 
 

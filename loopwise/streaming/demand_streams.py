@@ -28,16 +28,13 @@ def demand_rules() -> list[tuple[str, Column]]:
     def outside(c, lo, hi):
         return F.col(c).isNull() | (F.col(c) < lo) | (F.col(c) > hi)
     return [
-        ("missing_label", F.col("count").isNull()),
-        ("negative_count", (F.col("count") < 0) | (F.col("casual") < 0) | (F.col("registered") < 0)),
-        ("label_mismatch", F.col("casual").isNotNull() & F.col("registered").isNotNull()
-         & (F.col("count") != F.col("casual") + F.col("registered"))),
-        ("invalid_season", outside("season", 1, 4)),
-        ("invalid_weather", outside("weather", 1, 4)),
-        ("invalid_flag", outside("holiday", 0, 1) | outside("workingday", 0, 1)),
-        ("missing_measure", is_missing("temp") | is_missing("atemp") | is_missing("humidity") | is_missing("windspeed")),
-        ("humidity_out_of_range", (F.col("humidity") <= 0) | (F.col("humidity") > 100)),
-        ("negative_windspeed", F.col("windspeed") < 0),
+        ("season", outside("season", 1, 4)),
+        ("weather", outside("weather", 1, 4)),
+        ("temp", is_missing("temp") | is_missing("atemp")),
+        ("humidity", outside("humidity", 0, 100)),
+        ("windspeed", is_missing("windspeed") | (F.col("windspeed") < 0)),
+        ("label", F.col("casual").isNull() | F.col("registered").isNull() | F.col("count").isNull()
+         | (F.col("count") != F.col("casual") + F.col("registered"))),
     ]
 
 
@@ -67,14 +64,18 @@ def start_quarantine(stream: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
-def read_quarantine_outputs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Clean and quarantined rows together, with ``rule`` NULL for clean rows."""
-    clean = spark.read.schema(f"{schema}, batch_id long").parquet(f"{out_dir}/clean")
-    held = spark.read.schema(f"{schema}, rule string, batch_id long").parquet(f"{out_dir}/quarantine")
-    return clean.withColumn("rule", F.lit(None).cast("string")).unionByName(held)
+def read_quarantine_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``row_id, data_version, status, reason`` of every row so far; copies that came in several batches count once."""
+    keys = "row_id long, data_version string"
+    clean = spark.read.schema(keys).parquet(f"{out_dir}/clean").select(
+        "row_id", "data_version", F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason"))
+    held = spark.read.schema(f"{keys}, rule string").parquet(f"{out_dir}/quarantine").select(
+        "row_id", "data_version", F.lit("quarantined").alias("status"), F.col("rule").alias("reason"))
+    return clean.union(held).dropDuplicates(["row_id"])
 
 
 COUNTS_SCHEMA = "data_version string, feature string, value string, count long, batch_id long"
+ROWS_SCHEMA = "data_version string, row_id long, batch_id long"
 DRIFT_SCHEMA = ("data_version string, previous_version string, feature string, distance double, "
                 "threshold double, anomaly boolean, batch_id long")
 
@@ -113,16 +114,19 @@ def start_drift_monitor(stream: DataFrame, out_dir: str, checkpoint: str,
 
     Each batch stores its per-load value counts, then recomputes the drift of
     the loads it brought and of the loads right after them, so the final
-    table does not depend on the order in which loads arrive.  A load arrives
-    as whole files; re-delivered copies inside a load are collapsed, and the
-    counts of a load split over several batches are summed.
+    table does not depend on the order in which loads arrive.  The ids of
+    counted rows are kept, so that a copy in a later batch isn't counted again.
     """
     thresholds = thresholds or {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES}
     features = list(thresholds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prepared = derive_daytype(recode_demand(batch)).dropDuplicates(["row_id"])
+        (batch.select("data_version", "row_id").distinct().write.mode("overwrite")
+              .parquet(f"{out_dir}/rows/batch_id={batch_id}"))
+        before = spark.read.schema(ROWS_SCHEMA).parquet(f"{out_dir}/rows").where(F.col("batch_id") < batch_id)
+        fresh = batch.dropDuplicates(["row_id"]).join(before.select("row_id"), "row_id", "left_anti")
+        prepared = derive_daytype(recode_demand(fresh))
         long = prepared.select("data_version", *[F.col(f).cast("string").alias(f) for f in features]) \
             .unpivot(["data_version"], features, "feature", "value").where(F.col("value").isNotNull())
         counts = long.groupBy("data_version", "feature", "value").agg(F.count(F.lit(1)).alias("count"))
@@ -154,7 +158,8 @@ def read_drift(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest drift row of every load and feature."""
     rows = spark.read.schema(DRIFT_SCHEMA).parquet(f"{out_dir}/drift")
     w = Window.partitionBy("data_version", "feature").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
+        "data_version", "feature", "previous_version", "distance", "anomaly")
 
 
 def default_model_intervals(registrations: DataFrame) -> DataFrame:
@@ -171,21 +176,32 @@ def default_model_intervals(registrations: DataFrame) -> DataFrame:
                                 F.lead("promoted_at").over(w).alias("valid_to"))
 
 
+SCORED_SCHEMA = "request_id long, received_at timestamp_ntz, model_version string, prediction double, batch_id long"
+
+
 def start_request_scoring(stream: DataFrame, intervals: DataFrame, networks: dict[str, M.Network], out_dir: str,
-                          checkpoint: str, dedupe_delay: str = "1 day", available_now: bool = True) -> StreamingQuery:
-    """Score each request once with the model that was the default when it arrived."""
-    # Watermarks need a zoned timestamp; retried copies share received_at, so a short delay bounds the state.
-    events = stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    deduped = events.withWatermark("_event_time", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Score each request once, however late it comes, with the model that was the default when it arrived.
+
+    Retried copies share their id and time of receipt.  Those that an earlier
+    batch has scored are found in the output, of which only files that cover
+    the batch's times are read.
+    """
     small = F.broadcast(intervals)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         cond = (F.col("received_at") >= F.col("valid_from")) & \
                (F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to")))
-        assigned = batch.drop("_event_time").join(small, cond, "left")
-        scored = M.score(assigned, networks, ["request_id", "received_at"], assigned="model_version")
-        scored.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        fresh = batch.dropDuplicates(["request_id"])
+        if batch_id:
+            first, last = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+            scored = (batch.sparkSession.read.schema(SCORED_SCHEMA).parquet(out_dir)
+                           .where((F.col("batch_id") < batch_id) & F.col("received_at").between(
+                               F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))))
+            fresh = fresh.join(scored.select("request_id"), "request_id", "left_anti")
+        scores = M.score(fresh.join(small, cond, "left"), networks, ["request_id", "received_at"], assigned="model_version")
+        scores.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -22,18 +22,14 @@ def test_ordered_split_is_disjoint_complete_and_layout_free(spark, rows):
     n = len(distinct)
     results = []
     for parts in (1, 7):
-        out = split_ordered(df, ["hour", "id"], distinct_on_order=True, partitions=parts, keep_position=True)
-        got = sorted((r["hour"], r["id"], r["position"], r["split"]) for r in out.collect())
+        out = split_ordered(df.repartition(parts), ["hour", "id"], distinct_on_order=True)
+        got = sorted((r["hour"], r["id"], r["split"]) for r in out.collect())
         results.append(got)
     assert results[0] == results[1]
     got = results[0]
-    assert [(h, i) for h, i, _, _ in got] == distinct
-    assert sorted(p for _, _, p, _ in got) == list(range(n))
-    counts = {s: sum(1 for *_, x in got if x == s) for s in ("train", "val", "test")}
-    assert counts["train"] == math.floor(0.6 * n)
-    assert counts["train"] + counts["val"] == math.floor(0.8 * n)
-    by_pos = sorted(got, key=lambda r: r[2])
-    assert [(h, i) for h, i, _, _ in by_pos] == distinct
+    assert [(h, i) for h, i, _ in got] == distinct
+    train, val = math.floor(0.6 * n), math.floor(0.8 * n)
+    assert [s for *_, s in got] == ["train"] * train + ["val"] * (val - train) + ["test"] * (n - val)
 
 
 @SETTINGS

@@ -31,12 +31,14 @@ def test_gradient_matches_finite_differences():
 
 
 def test_batches_are_complete_and_repeatable(spark, sf0001):
-    a = J.training_batches(spark, sf0001, batch_size=16, epochs=2, shards=4, seed=3)
-    b = J.training_batches(spark, sf0001, batch_size=16, epochs=2, shards=4, seed=3)
+    a = J.training_batches(spark, sf0001, batch_size=16, epochs=2, seed=3)
+    b = J.training_batches(spark, sf0001, batch_size=16, epochs=2, seed=3)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     per_epoch = a.groupBy("epoch").agg(F.count_distinct("row_id").alias("n"), F.count(F.lit(1)).alias("r")).collect()
     assert all(r["n"] == r["r"] for r in per_epoch)
-    assert a.where("batch > floor(position / 16)").count() == 0
+    sizes = {(r["epoch"], r["batch"]): r["count"] for r in a.groupBy("epoch", "batch").count().collect()}
+    last = max(b for _, b in sizes)
+    assert len(sizes) == 2 * (last + 1) and all(n == 16 for (_, b), n in sizes.items() if b < last)
 
 
 def test_trained_model_beats_group_mean_and_resume_is_exact(spark, sf001):

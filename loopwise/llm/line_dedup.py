@@ -169,7 +169,8 @@ class LineIndex:
 
     def repeated(self, lines: DataFrame) -> DataFrame:
         """``id, drop``: the numbers of the lines that each document loses, for documents that lose any."""
-        shared = self.holders().where("holders > 1")
+        # Written first, so that Spark can broadcast it or split the join at a line that very many documents have.
+        shared = stored(self.holders().where("holders > 1"), "shared-lines")
         return (lines.join(shared, "key").where("id <> first").groupBy("id").agg(F.collect_list("line").alias("drop")))
 
 

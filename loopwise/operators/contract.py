@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loopwise.functions.columns import quote_text, type_label
 from loopwise.operators.profile import value_counts
@@ -51,6 +52,62 @@ def infer_contract(df: DataFrame, features: Sequence[str], max_domain: int = 100
         F.when(required, F.lit(1.0)).alias("min_fraction"), "domain").orderBy("position")
 
 
+def schema_contract(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``position, feature, type`` from the schema alone, for checks that need no values; no data is read."""
+    return df.sparkSession.createDataFrame([(i, f, type_label(df.schema[f].dataType)) for i, f in enumerate(features)],
+                                           "position int, feature string, type string")
+
+
+def surely_more_distinct(df: DataFrame, columns: Sequence[str], limit: int) -> list[str]:
+    """Text columns proven in one scan, without a shuffle of values, to have more than ``limit`` distinct ones.
+
+    The values' hashes mark bits of a small bitmap; there are at least as many
+    distinct values as bits.  Columns not named here have few values, save for
+    unlikely hash collisions, and are then counted exactly.
+    """
+    bits = [F.bitmap_count(F.bitmap_construct_agg(F.when(F.col(c).isNotNull(), F.pmod(F.xxhash64(c), F.lit(32768))))).alias(c)
+            for c in columns]
+    found = df.agg(*bits).first() if columns else {}
+    return [c for c in columns if found[c] > limit]
+
+
+def table_contract(df: DataFrame, ranges: Mapping[str, tuple[float | None, float | None]] | None = None,
+                   max_domain: int = 100) -> DataFrame:
+    """``feature_name, type, presence, valency, domain`` of every column of a stored table, lists included.
+
+    A list has its elements' type, the range of its lengths as valency, and its
+    elements' values as domain.  Columns in ``ranges`` show their range instead.
+    """
+    ranges, fields = ranges or {}, df.schema.fields
+    lists = {f.name for f in fields if isinstance(f.dataType, T.ArrayType)}
+    element = {f.name: f.dataType.elementType if f.name in lists else f.dataType for f in fields}
+    texts = [f.name for f in fields if isinstance(element[f.name], T.StringType)]
+    many = surely_more_distinct(df, [c for c in texts if c not in lists], max_domain)
+    with_domain = set()
+    for c in texts:
+        if c not in many:
+            values = df.select((F.explode(c) if c in lists else F.col(c)).alias("v")).where("v IS NOT NULL").distinct()
+            if 1 <= values.limit(max_domain + 1).count() <= max_domain:
+                with_domain.add(c)
+    length = {c: F.when(F.col(c).isNotNull(), F.size(c)) for c in lists}
+    wide = df.agg(*[F.struct(F.count_if(F.col(f.name).isNull()).alias("nulls"), F.min(length.get(f.name, F.lit(1))).alias("low"),
+                             F.max(length.get(f.name, F.lit(1))).alias("high")).alias(f.name) for f in fields])
+
+    def row(name: str) -> Column:
+        low, high = F.col(f"`{name}`.low"), F.col(f"`{name}`.high")
+        bounds = F.when(low.isNull(), "").when((low == 1) & (high == 1), "single").otherwise(F.format_string("[%d,%d]", low, high))
+        kind = type_label(element[name])
+        domain = quote_text(F.lit(name)) if name in with_domain else F.lit("-")
+        if name in ranges:
+            ends = [None if v is None else f"{v:.6f}" if kind == "FLOAT" else f"{v:.0f}" for v in ranges[name]]
+            domain = F.lit(f"{'(-inf' if ends[0] is None else '[' + ends[0]},{'inf)' if ends[1] is None else ends[1] + ']'}")
+        return F.struct(quote_text(F.lit(name)).alias("feature_name"), F.lit(kind).alias("type"),
+                        F.when(F.col(f"`{name}`.nulls") == 0, "required").otherwise("optional").alias("presence"),
+                        (bounds if name in lists else F.lit("single")).alias("valency"), domain.alias("domain"))
+
+    return wide.select(F.inline(F.array(*[row(f.name) for f in fields])))
+
+
 def amend_contract(contract: DataFrame, drift_thresholds: Mapping[str, float],
                    not_in_environment: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add drift thresholds and environment exclusions per feature (NULL / empty elsewhere)."""
@@ -60,7 +117,7 @@ def amend_contract(contract: DataFrame, drift_thresholds: Mapping[str, float],
     envs = F.array().cast("array<string>")
     for feature, names in not_in_environment.items():
         envs = F.when(F.col("feature") == feature, F.array(*[F.lit(n) for n in names])).otherwise(envs)
-    return contract.select(*CONTRACT_COLUMNS, threshold.alias("drift_threshold"),
+    return contract.select(*[c for c in CONTRACT_COLUMNS if c in contract.columns], threshold.alias("drift_threshold"),
                            envs.alias("not_in_environment"))
 
 

@@ -23,9 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from loopwise.roles import NATURAL_KEY
+from loopwise.sources.tables import read_written
 
 MONTH = "hour_month"
 
@@ -46,10 +46,7 @@ class DemandStore:
         self.schema = schema
 
     def _read(self, name: str, ddl: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(ddl).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], ddl)
+        return read_written(self.spark, f"{self.root}/{name}", ddl)
 
     def loads(self) -> DataFrame:
         return self._read("loads", "commit_id long, data_version string")

@@ -212,6 +212,11 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5, group_by: Sequen
     return df.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
 
 
+def prepared_values(raw: DataFrame) -> DataFrame:
+    """``row_id`` and the prepared columns of raw demand rows, copies included and without a split."""
+    return derive_daytype(recode_demand(raw)).select("row_id", *PREPARED_COLUMNS)
+
+
 def prepare_demand(raw: DataFrame) -> DataFrame:
     """Raw hourly demand rows to the prepared, split table.
 
@@ -219,9 +224,7 @@ def prepare_demand(raw: DataFrame) -> DataFrame:
     before the split.  Output columns: row_id,
     the prepared columns in their fixed order, and split.
     """
-    recoded = derive_daytype(recode_demand(raw))
-    prepared = recoded.select("row_id", *PREPARED_COLUMNS)
-    return split_ordered(prepared, ["datetime", "row_id"], distinct_on_order=True).select("row_id", *PREPARED_COLUMNS, "split")
+    return split_ordered(prepared_values(raw), ["datetime", "row_id"], distinct_on_order=True).select("row_id", *PREPARED_COLUMNS, "split")
 
 
 def serving_form(prepared: DataFrame) -> DataFrame:

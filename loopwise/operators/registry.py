@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loopwise.roles import VERSION_PATTERN
+from loopwise.sources.tables import read_written
 
+MAX_REGISTRATIONS = 100_000
 PROMOTIONS_SCHEMA = ("sequence bigint, pipeline_version string, data_version string, "
                      "model_version string, version_name string, promoted_at timestamp_ntz")
 BASELINES_SCHEMA = ("sequence bigint, pipeline_version string, baseline_data_version string, "
@@ -74,6 +75,20 @@ def new_registrations(decisions: DataFrame, existing: DataFrame | None = None) -
         F.col("decided_at").alias("promoted_at"))
 
 
+def default_model_intervals(registrations: DataFrame) -> DataFrame:
+    """``model_version, valid_from, valid_to``: when each registration was the default model.
+
+    The registration table has one row per promoted model; its size is
+    checked before it is broadcast into the as-of join.
+    """
+    n = registrations.limit(MAX_REGISTRATIONS + 1).count()
+    if n > MAX_REGISTRATIONS:
+        raise ValueError(f"more than {MAX_REGISTRATIONS} registrations; the as-of table is too large to broadcast")
+    w = Window.orderBy("sequence")
+    return registrations.select("model_version", F.col("promoted_at").alias("valid_from"),
+                                F.lead("promoted_at").over(w).alias("valid_to"))
+
+
 def with_default(promotions: DataFrame) -> DataFrame:
     """Mark the latest registration as the default model."""
     last = promotions.agg(F.max("sequence")).first()[0]
@@ -87,14 +102,8 @@ class Registry:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
     def promotions(self) -> DataFrame:
-        return self._read("promotions", PROMOTIONS_SCHEMA)
+        return read_written(self.spark, f"{self.root}/promotions", PROMOTIONS_SCHEMA)
 
     def baselines(self) -> DataFrame:
         """Frozen baselines, one row per promotion sequence.
@@ -102,7 +111,7 @@ class Registry:
         A promotion stopped between its two writes and then re-run writes the
         same baseline row again; those repeats are collapsed here.
         """
-        return self._read("baselines", BASELINES_SCHEMA).dropDuplicates(["sequence"])
+        return read_written(self.spark, f"{self.root}/baselines", BASELINES_SCHEMA).dropDuplicates(["sequence"])
 
     def promote(self, decisions: DataFrame) -> DataFrame:
         """Apply gate decisions; returns every registration with its default flag."""

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopwise.functions.columns import names_frame, type_label, valid_double
+from loopwise.functions.columns import names_frame, quote_text, type_label, valid_double
 from loopwise.operators.profile import profile_presence, value_counts
 
 
@@ -142,9 +142,14 @@ def distribution_distance(left: DataFrame, right: DataFrame, thresholds: Mapping
     values the distance is NULL and no anomaly is raised.
     """
     features = list(thresholds)
+    return shares_distance(category_shares(left, features), category_shares(right, features), thresholds)
+
+
+def shares_distance(left: DataFrame, right: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
+    """As :func:`distribution_distance`, from ``feature, value, share`` tables such as a frozen baseline's."""
     spark = left.sparkSession
-    l_sh = category_shares(left, features).withColumnRenamed("share", "p")
-    r_sh = category_shares(right, features).withColumnRenamed("share", "q")
+    l_sh = left.withColumnRenamed("share", "p")
+    r_sh = right.withColumnRenamed("share", "q")
     both = l_sh.join(r_sh, ["feature", "value"], "full_outer")
     per = both.groupBy("feature").agg(
         F.max(F.abs(F.coalesce("p", F.lit(0.0)) - F.coalesce("q", F.lit(0.0)))).alias("_d"),
@@ -229,8 +234,13 @@ ANOMALY_SCHEMA = ("feature string, kind string, short_description string, descri
 def anomalies(spark: SparkSession, *, columns: DataFrame | None = None, types: DataFrame | None = None,
               presence: DataFrame | None = None, domain: DataFrame | None = None,
               ranges: DataFrame | None = None, environment: DataFrame | None = None,
-              drift: DataFrame | None = None) -> DataFrame:
-    """All check results as one table with short and long descriptions; empty means no anomaly."""
+              valency: DataFrame | None = None, drift: DataFrame | None = None,
+              skew: DataFrame | None = None) -> DataFrame:
+    """All check results as one table with short and long descriptions; empty means no anomaly.
+
+    Each value outside a domain has its own row, so none is left out and no
+    task gathers a feature's values.
+    """
     parts = []
     if columns is not None:
         parts.append(columns.select(
@@ -251,12 +261,10 @@ def anomalies(spark: SparkSession, *, columns: DataFrame | None = None, types: D
                             "present_fraction", "min_fraction").alias("description"),
             F.col("present_fraction").alias("observed"), F.col("min_fraction").alias("threshold")))
     if domain is not None:
-        per = domain.groupBy("feature").agg(F.sum("fraction").alias("fraction"),
-                                            F.array_sort(F.collect_list("value")).alias("values"))
-        parts.append(per.select(
-            "feature", F.lit("string_domain").alias("kind"), F.lit("Unexpected string values").alias("short_description"),
-            F.format_string("%d values outside the domain (%.4f of rows), first of them: %s", F.size("values"),
-                            "fraction", F.array_join(F.slice("values", 1, 10), ", ")).alias("description"),
+        parts.append(domain.select(
+            "feature", F.lit("string_domain").alias("kind"), F.lit("Unexpected string value").alias("short_description"),
+            F.format_string("The value %s is outside the domain (%d rows, %.4f of all).", quote_text(F.col("value")),
+                            "count", "fraction").alias("description"),
             F.col("fraction").alias("observed"), F.lit(0.0).alias("threshold")))
     if ranges is not None:
         parts.append(ranges.select(
@@ -271,10 +279,19 @@ def anomalies(spark: SparkSession, *, columns: DataFrame | None = None, types: D
             "feature", F.lit("environment").alias("kind"), F.lit("Column not expected in environment").alias("short_description"),
             F.format_string("The feature is excluded from this environment but present in %s.", "source").alias("description"),
             F.lit(None).cast("double").alias("observed"), F.lit(None).cast("double").alias("threshold")))
-    if drift is not None:
-        parts.append(drift.where("anomaly").select(
-            "feature", F.lit("drift").alias("kind"), F.lit("High L-infinity distance").alias("short_description"),
-            F.format_string("The L-infinity distance %.4f is above the threshold %.4f.", "distance", "threshold").alias("description"),
+    if valency is not None:
+        parts.append(valency.select(
+            "feature", F.lit("valency").alias("kind"), F.lit("Unexpected number of values").alias("short_description"),
+            F.format_string("%d lists are too short and %d too long; lengths are %d to %d.", "n_short", "n_long",
+                            "min_length", "max_length").alias("description"),
+            (F.col("n_short") + F.col("n_long")).cast("double").alias("observed"), F.lit(0.0).alias("threshold")))
+    for kind, other, distances in (("drift", "the frozen baseline", drift), ("skew", "serving data", skew)):
+        if distances is None:
+            continue
+        parts.append(distances.where("anomaly").select(
+            "feature", F.lit(kind).alias("kind"), F.lit("High L-infinity distance").alias("short_description"),
+            F.format_string(f"The L-infinity distance %.4f from {other} is above the threshold %.4f.", "distance",
+                            "threshold").alias("description"),
             F.col("distance").alias("observed"), F.col("threshold").alias("threshold")))
     out = spark.createDataFrame([], ANOMALY_SCHEMA)
     for p in parts:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loopwise.operators import contract as C
 from loopwise.operators.prepare import prepare_demand
+from loopwise.roles import DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, SERVING_EXCLUDED
+from loopwise.session import small_table
 from loopwise.sources.tables import read_table
 
 
@@ -18,10 +22,24 @@ def prepared_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    from pyspark.sql import functions as F
     return prepared_demand(spark, data_dir).where(F.col("split") == split)
 
 
+def training_rows(demand: DataFrame, data_version: str) -> DataFrame:
+    """The training rows as they were when ``data_version`` was the newest load."""
+    return prepare_demand(demand.where(F.col("data_version") <= data_version)).where(F.col("split") == "train")
+
+
+def annotated(contract: DataFrame) -> DataFrame:
+    """A demand contract with its drift thresholds and the columns that are absent when serving."""
+    return C.amend_contract(contract, {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES}, {f: ["SERVING"] for f in SERVING_EXCLUDED})
+
+
+def amended_contract(train: DataFrame) -> DataFrame:
+    """The annotated contract inferred from training rows."""
+    return small_table(annotated(C.infer_contract(train, PREPARED_COLUMNS, max_domain=100)))
+
+
 # DuckDB text of the prepared, split demand table, shared by the DuckDB check SQL of the jobs.
 PREPARED_DEMAND_SQL = """
 WITH dedup AS (

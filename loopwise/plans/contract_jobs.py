@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from loopwise.operators import contract as C
 from loopwise.operators import validate as V
-from loopwise.plans.common import PREPARED_DEMAND_SQL, demand, prepared_demand
-from loopwise.roles import (DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, RAW_RANGES,
-                            SERVING_EXCLUDED)
-from loopwise.session import small_table
+from loopwise.operators.prepare import prepared_values
+from loopwise.plans.common import PREPARED_DEMAND_SQL, amended_contract, annotated, demand, prepared_demand
+from loopwise.roles import DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, RAW_RANGES
 from loopwise.sources.tables import read_table
 
 SERVING = "SERVING"
@@ -18,10 +17,12 @@ SERVING = "SERVING"
 
 def contract_from(prepared: DataFrame) -> DataFrame:
     """The amended contract inferred from the training rows of a prepared table."""
-    train = prepared.where(F.col("split") == "train")
-    inferred = C.infer_contract(train, PREPARED_COLUMNS, max_domain=100)
-    return small_table(C.amend_contract(inferred, {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES},
-                                        {f: [SERVING] for f in SERVING_EXCLUDED}))
+    return amended_contract(prepared.where(F.col("split") == "train"))
+
+
+def contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract's features, types and exclusions, which follow from the schema without a scan."""
+    return annotated(C.schema_contract(prepared_values(demand(spark, data_dir)), PREPARED_COLUMNS))
 
 
 def infer_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +93,22 @@ FROM amended WHERE domain IS NOT NULL
 """
 
 
+def raw_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract of the raw demand table and of the stored models and transforms, one row per column."""
+    parts = [C.table_contract(read_table(spark, data_dir, name), RAW_RANGES if name == "demand_hourly" else None)
+             .select(F.lit(name).alias("table_name"), "*") for name in ("demand_hourly", "model_weights", "model_transforms")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract features missing from the serving requests, and serving columns the contract does not know."""
-    contract = amend_contract(spark, data_dir)
     serving = read_table(spark, data_dir, "serving_requests")
-    return V.check_columns(contract, serving.columns, env=SERVING)
+    return V.check_columns(contract_columns(spark, data_dir), serving.columns, env=SERVING)
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw demand columns whose type differs from the contract's."""
-    return V.check_types(amend_contract(spark, data_dir), demand(spark, data_dir))
+    return V.check_types(contract_columns(spark, data_dir), demand(spark, data_dir))
 
 
 def check_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,11 +175,9 @@ CHECK_NUMERIC_RANGE_SQL = _range_sql()
 
 def check_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns excluded when serving that appear in serving requests or in the prepared test rows."""
-    prepared = prepared_demand(spark, data_dir)
-    contract = contract_from(prepared)
     serving = read_table(spark, data_dir, "serving_requests")
-    return V.check_environment(contract, {"serving_requests": serving.columns,
-                                          "prepared_test": prepared.columns}, SERVING)
+    return V.check_environment(contract_columns(spark, data_dir), {
+        "serving_requests": serving.columns, "prepared_test": prepared_values(demand(spark, data_dir)).columns}, SERVING)
 
 
 def check_drift(spark: SparkSession, data_dir: str) -> DataFrame:

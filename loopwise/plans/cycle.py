@@ -15,9 +15,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from loopwise.operators import contract as C
 from loopwise.operators import evaluate as E
 from loopwise.operators import model as M
 from loopwise.operators import profile as PR
@@ -25,13 +24,14 @@ from loopwise.operators import registry as R
 from loopwise.operators import training as TR
 from loopwise.operators import tuning as TU
 from loopwise.operators import validate as V
+from loopwise.operators.baselines import FrozenBaselines
 from loopwise.operators.features import FittedTransform
 from loopwise.operators.prepare import prepare_demand
-from loopwise.roles import (DEMAND_ROLES, DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, RAW_NUMERIC,
-                            SERVING_EXCLUDED)
+from loopwise.plans.common import amended_contract, training_rows
+from loopwise.roles import DEMAND_ROLES, RAW_NUMERIC, RAW_RANGES
 from loopwise.session import small_table
 from loopwise.sources.run_tables import RunTables
-from loopwise.sources.tables import read_examples, read_table, write_examples
+from loopwise.sources.tables import read_examples, read_table, read_written, write_examples
 
 STAGES = ("validate", "transform", "train", "analyse", "promote")
 STAGES_SCHEMA = ("pipeline_version string, data_version string, model_version string, step int, stage string, "
@@ -45,7 +45,7 @@ CATEGORICAL = list(DEMAND_ROLES.categorical)
 
 @dataclass
 class CycleConfig:
-    max_trials: int = 2
+    max_trials: int = 4
     parallel: int = 2
     fail_on_anomaly: bool = False  # report by default; stop the cycle at validation when set
     epochs: int = 2
@@ -53,27 +53,41 @@ class CycleConfig:
     seed: int = 1
 
 
-def amended_contract(train: DataFrame) -> DataFrame:
-    inferred = C.infer_contract(train, PREPARED_COLUMNS, max_domain=100)
-    return small_table(C.amend_contract(inferred, {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES},
-                                        {f: ["SERVING"] for f in SERVING_EXCLUDED}))
+def validate_against(train: DataFrame, contract: DataFrame, shares: DataFrame, serving: DataFrame | None = None) -> DataFrame:
+    """Every anomaly of training rows against a frozen contract and its category shares, and of serving data if given.
 
-
-def validate_against(spark: SparkSession, train: DataFrame, frozen_contract: DataFrame,
-                     frozen_train: DataFrame | None) -> DataFrame:
-    """Every anomaly of a training split against a frozen contract and the frozen training rows."""
-    checked = train.drop("split")
-    drift = None
-    if frozen_train is not None:
-        thresholds = {f: DRIFT_THRESHOLD for f in DRIFT_FEATURES}
-        drift = V.distribution_distance(frozen_train, train, thresholds)
+    ``serving`` is checked for columns that must not exist there and for shares that differ from training.
+    """
+    checked = train.drop("split", "row_id")
+    thresholds = {r["feature"]: r["drift_threshold"] for r in
+                  contract.where("drift_threshold IS NOT NULL").select("feature", "drift_threshold").collect()}
+    found = V.category_shares(train, list(thresholds))
+    lists = {f.name: (1, 1) for f in checked.schema.fields if isinstance(f.dataType, T.ArrayType)}
+    numbers = {f.name: RAW_RANGES[f.name] for f in checked.schema.fields
+               if f.name in RAW_RANGES and isinstance(f.dataType, T.NumericType)}
+    environment = skew = None
+    if serving is not None:
+        environment = V.check_environment(contract, {"serving data": serving.columns}, "SERVING")
+        skew = V.shares_distance(found, V.category_shares(serving, list(thresholds)), thresholds)
     return V.anomalies(
-        spark,
-        columns=V.check_columns(frozen_contract, [c for c in checked.columns if c != "row_id"], env="TRAINING"),
-        types=V.check_types(frozen_contract, checked),
-        presence=V.check_presence(frozen_contract, checked),
-        domain=V.check_string_domain(frozen_contract, checked),
-        drift=drift)
+        train.sparkSession,
+        columns=V.check_columns(contract, checked.columns, env="TRAINING"),
+        types=V.check_types(contract, checked),
+        presence=V.check_presence(contract, checked),
+        valency=V.check_list_lengths(checked, lists) if lists else None,
+        domain=V.check_string_domain(contract, checked),
+        ranges=V.check_numeric_range(checked, numbers) if numbers else None,
+        environment=environment,
+        drift=V.shares_distance(shares, found, thresholds),
+        skew=skew)
+
+
+def frozen_baseline(store: FrozenBaselines, pipeline_version: str, data_version: str, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contract and shares of a baseline; frozen from the demand rows of its time when it wasn't yet."""
+    if not store.is_frozen(pipeline_version, data_version):
+        train = training_rows(demand, data_version)
+        store.freeze(pipeline_version, data_version, train, amended_contract(train))
+    return small_table(store.contract(pipeline_version, data_version)), store.shares_of(pipeline_version, data_version)
 
 
 @dataclass
@@ -96,6 +110,7 @@ class TrainingCycle:
         if self.pipeline_version is None:
             self.pipeline_version = E.latest_value(trials, "pipeline_version")
         self.registry = R.Registry(self.spark, f"{self.root}/registry")
+        self.baselines = FrozenBaselines(self.spark, f"{self.root}/baselines")
         self.run_tables = RunTables(self.spark, f"{self.root}/tables")
 
     # ---- bookkeeping -------------------------------------------------------------------
@@ -104,10 +119,7 @@ class TrainingCycle:
         return f"{self.root}/runs/{self.pipeline_version}/{self.data_version}"
 
     def stages(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(STAGES_SCHEMA).parquet(f"{self.root}/stages")
-        except AnalysisException:
-            return self.spark.createDataFrame([], STAGES_SCHEMA)
+        return read_written(self.spark, f"{self.root}/stages", STAGES_SCHEMA)
 
     def _mine(self) -> DataFrame:
         return self.stages().where((F.col("pipeline_version") == self.pipeline_version)
@@ -153,10 +165,8 @@ class TrainingCycle:
         base = (R.resolve_baseline(trials, self.registry.promotions())
                 .where(F.col("pipeline_version") == self.pipeline_version).first())
         baseline_version = base["baseline_data_version"] if base else self.data_version
-        frozen = demand.where(F.col("data_version") <= baseline_version)
-        frozen_prepared = prepare_demand(frozen)
-        frozen_train = frozen_prepared.where(F.col("split") == "train")
-        report = validate_against(spark, train, amended_contract(frozen_train), frozen_train)
+        contract, shares = frozen_baseline(self.baselines, self.pipeline_version, baseline_version, demand)
+        report = validate_against(train, contract, shares)
         self.run_tables.write(report, "anomalies", self._versions())
         self.run_tables.write(spark.read.parquet(f"{self.run_dir}/statistics"), "statistics", self._versions())
         self.run_tables.write(spark.read.parquet(f"{self.run_dir}/contract"), "contracts", self._versions())
@@ -205,9 +215,11 @@ class TrainingCycle:
         spark = self.spark
         stored = read_table(spark, self.data_dir, "test_predictions")
         prepared = spark.read.parquet(f"{self.run_dir}/prepared")
-        today = stored.select("row_id").distinct()
-        rows = prepared.join(today, "row_id", "left_semi")
-        if not rows.take(1):
+        # The candidate and its competitors are compared on the same rows: those that the store has scores for.
+        if stored.take(1):
+            rows = prepared.join(stored.select("row_id").distinct(), "row_id", "left_semi")
+            stored = stored.join(prepared.select("row_id"), "row_id", "left_semi")
+        else:
             rows = prepared.where(F.col("split") == "test")
         nets = M.load_networks(spark.read.parquet(f"{self.run_dir}/model/weights"),
                                spark.read.parquet(f"{self.run_dir}/model/transform"))
@@ -231,12 +243,18 @@ class TrainingCycle:
                                                                       .cast("timestamp_ntz"))
         decision.write.mode("overwrite").parquet(f"{self.run_dir}/decision")
         d = spark.read.parquet(f"{self.run_dir}/decision").first()
-        return f"{d['decision']}: rmse {d['rmse']:.4f}, best {d['best_rmse']:.4f}", d["rmse"]
+        rmse, best = ("none" if d[c] is None else f"{d[c]:.4f}" for c in ("rmse", "best_rmse"))
+        return f"{d['decision']}: rmse {rmse}, best {best}", d["rmse"]
 
     def promote(self) -> tuple[str, float]:
         decision = self.spark.read.parquet(f"{self.run_dir}/decision")
-        before = self.registry.promotions().count()
         self._seed_registry()
+        before = self.registry.promotions().count()
+        if decision.where("decision = 'OK'").take(1) and not self.baselines.is_frozen(self.pipeline_version, self.data_version):
+            # The new baseline is complete before the registration that makes it the current one.
+            train = self.spark.read.parquet(f"{self.run_dir}/prepared").where(F.col("split") == "train")
+            self.baselines.freeze(self.pipeline_version, self.data_version, train,
+                                  self.spark.read.parquet(f"{self.run_dir}/contract"))
         after = self.registry.promote(decision.select("decided_at", "pipeline_version", "data_version",
                                                       "model_version", "decision", "rmse")).count()
         return ("promoted" if after > before else "not promoted"), float(after - before)

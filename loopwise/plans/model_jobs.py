@@ -168,7 +168,7 @@ FROM req r
 """
 
 
-def _forward_sql(rows: str, key: str, models: str) -> str:
+def forward_sql(rows: str, key: str, models: str) -> str:
     """DuckDB text of the forward pass: ``rows`` has ``key`` and the raw inputs; ``models`` lists model_version."""
     value_of = "CASE t.feature " + " ".join(f"WHEN '{c}' THEN CAST(r.{c} AS DOUBLE)" for c in NUMERIC) + " END"
     text_of = "CASE t.feature " + " ".join(f"WHEN '{c}' THEN r.{c}" for c in CATEGORICAL) + " END"
@@ -210,7 +210,7 @@ def score_serving_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-SCORE_SERVING_REQUESTS_SQL = DEPLOYED_SQL + _forward_sql("req", "request_id", "deployed") + """
+SCORE_SERVING_REQUESTS_SQL = DEPLOYED_SQL + forward_sql("req", "request_id", "deployed") + """
 SELECT k AS request_id, model_version, prediction FROM scored
 """
 
@@ -227,7 +227,7 @@ def score_test_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_TEST_SQL = PREPARED_DEMAND_SQL + """
 , te AS (SELECT * FROM prepared WHERE split = 'test'),
 stored AS (SELECT DISTINCT model_version FROM model_weights)
-""" + _forward_sql("te", "row_id", "stored")
+""" + forward_sql("te", "row_id", "stored")
 
 SCORE_TEST_EXAMPLES_SQL = SCORE_TEST_SQL + """
 SELECT s.k AS row_id, s.model_version, te.season, te.weather, te.daytype, te."count", s.prediction

@@ -20,8 +20,6 @@ from loopwise.operators import model as M
 from loopwise.operators.prepare import derive_daytype, recode_demand
 from loopwise.roles import DRIFT_FEATURES, DRIFT_THRESHOLD
 
-MAX_REGISTRATIONS = 100_000
-
 
 def demand_rules() -> list[tuple[str, Column]]:
     """Quarantine rules for raw demand rows, in the order they are tried (the first broken one is reported)."""
@@ -162,20 +160,6 @@ def read_drift(spark: SparkSession, out_dir: str) -> DataFrame:
         "data_version", "feature", "previous_version", "distance", "anomaly")
 
 
-def default_model_intervals(registrations: DataFrame) -> DataFrame:
-    """``model_version, valid_from, valid_to``: when each registration was the default model.
-
-    The registration table has one row per promoted model; its size is
-    checked before it is broadcast into the as-of join.
-    """
-    n = registrations.limit(MAX_REGISTRATIONS + 1).count()
-    if n > MAX_REGISTRATIONS:
-        raise ValueError(f"more than {MAX_REGISTRATIONS} registrations; the as-of table is too large to broadcast")
-    w = Window.orderBy("sequence")
-    return registrations.select("model_version", F.col("promoted_at").alias("valid_from"),
-                                F.lead("promoted_at").over(w).alias("valid_to"))
-
-
 SCORED_SCHEMA = "request_id long, received_at timestamp_ntz, model_version string, prediction double, batch_id long"
 
 

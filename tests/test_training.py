@@ -62,9 +62,10 @@ def test_trained_model_beats_group_mean_and_resume_is_exact(spark, sf001):
 
 def test_median_stopping_rule():
     rule = TU.MedianStopping()
-    assert rule.report(1, 0, 5.0)
-    assert rule.report(2, 0, 4.0)
-    assert not rule.report(3, 0, 9.0)
+    assert rule.keeps(0, 5.0)
+    rule.add([5.0])
+    rule.add([4.0, None])
+    assert not rule.keeps(0, 9.0) and rule.keeps(0, 4.5) and rule.keeps(1, 9.0)
     assert TU.propose(TU.SearchSpace(), 4, 7) == TU.propose(TU.SearchSpace(), 4, 7)
     assert all(8 <= v <= 64 for t in TU.propose(TU.SearchSpace(), 10, 1) for v in t.values())
 
@@ -104,3 +105,11 @@ def test_regressor_estimator_save_and_load(spark, sf0001, tmp_path):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9
+
+
+def test_a_search_proposes_the_same_trials_again_and_searches_epochs():
+    space = TU.SearchSpace(epochs=(2, 9))
+    done = [(p, float(i)) for i, p in enumerate(TU.propose(space, 3, seed=5))]
+    found = TU.expected_improvement_proposal(done, space, seed=6)
+    assert found == TU.expected_improvement_proposal(done, space, seed=6)
+    assert set(found) == set(done[0][0]) and 2 <= found["num_epochs"] <= 9

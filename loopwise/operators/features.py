@@ -57,6 +57,7 @@ class FittedTransform:
     numeric: list[tuple[str, float | None, float | None]] = field(default_factory=list)
     vocabularies: list[tuple[str, list[str]]] = field(default_factory=list)
     layout: list[str] | None = None  # feature names in vector order when not numerics first
+    large: dict[str, DataFrame] = field(default_factory=dict)  # vocabularies that are joined, not inlined
 
     # ---- fitting and persistence -------------------------------------------------
     @classmethod
@@ -68,18 +69,16 @@ class FittedTransform:
             return cls(numeric=[(c, *moments[c]) for c in numeric], vocabularies=[])
         vocab = fit_vocabulary(train, categorical)
         sizes = {r["feature"]: r["n"] for r in vocab.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-        too_big = [f for f, n in sizes.items() if n > max_vocabulary]
-        if too_big:
-            raise ValueError(f"vocabularies of {too_big} exceed {max_vocabulary} entries; "
-                             "use vocabulary_index_join for them")
-        lists = {r["feature"]: r["values"] for r in vocab.groupBy("feature").agg(
+        large = {f: vocab for f, n in sizes.items() if n > max_vocabulary}
+        lists = {r["feature"]: r["values"] for r in vocab.where(~F.col("feature").isin(list(large))).groupBy("feature").agg(
             F.sort_array(F.collect_list(F.struct("index", "value"))).alias("pairs"))
             .select("feature", F.col("pairs.value").alias("values")).collect()}
         return cls(numeric=[(c, *moments[c]) for c in numeric],
-                   vocabularies=[(c, list(lists.get(c, []))) for c in categorical])
+                   vocabularies=[(c, list(lists.get(c, []))) for c in categorical if c not in large], large=large)
 
     def to_frame(self, spark: SparkSession, model_version: str) -> DataFrame:
         """Rows in the model store's transform layout (one per feature, ``position`` = vector order)."""
+        self._all_inlined()
         rows = [(model_version, f, "zscore", i, m, s, None) for i, (f, m, s) in enumerate(self.numeric)]
         off = len(rows)
         rows += [(model_version, f, "vocabulary", off + i, None, None, v) for i, (f, v) in enumerate(self.vocabularies)]
@@ -105,6 +104,10 @@ class FittedTransform:
     def load(cls, transforms: DataFrame, model_version: str) -> "FittedTransform":
         return cls.from_rows(transforms.where(F.col("model_version") == model_version).collect())
 
+    def _all_inlined(self) -> None:
+        if self.large:
+            raise ValueError(f"the vocabularies of {sorted(self.large)} are too large for a dense vector; use their indices")
+
     @property
     def width(self) -> int:
         return len(self.numeric) + sum(len(v) for _, v in self.vocabularies)
@@ -151,10 +154,15 @@ class FittedTransform:
         return df.withColumns({f"{f}{suffix}": self.zscore(f) for f, _, _ in self.numeric})
 
     def indices(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
-        return df.withColumns({f"{f}{suffix}": self.index(f).cast("int") for f, _ in self.vocabularies})
+        """Add each category's vocabulary index; large vocabularies are joined."""
+        out = df.withColumns({f"{f}{suffix}": self.index(f).cast("int") for f, _ in self.vocabularies})
+        for f, vocab in self.large.items():
+            out = vocabulary_index_join(out, vocab, f, f"{f}{suffix}")
+        return out
 
     def feature_vector(self) -> Column:
         """Scaled numerics, then one-hot indicators, in vector order (NULL z-scores kept as NULL elements)."""
+        self._all_inlined()
         parts = [F.array(self.zscore(f)) if kind == "zscore" else self.one_hot(f)
                  for kind, f, _ in self.ordered()]
         return F.concat(*parts) if parts else F.array().cast("array<double>")

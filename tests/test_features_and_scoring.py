@@ -79,3 +79,14 @@ def test_one_hot_is_exact_and_handles_duplicates():
     assert got.tolist() == [[1, 0], [0, 0], [0, 0], [0, 0], [0, 1]]
     dup = M.one_hot(values, ["a", "a"])
     assert dup.tolist() == [[1, 1], [0, 0], [0, 0], [0, 0], [0, 0]]
+
+
+def test_a_large_vocabulary_is_joined(spark):
+    from loopwise.operators.features import FittedTransform
+    rows = spark.range(20_000).selectExpr("CAST(id AS string) AS word", "IF(id % 2 = 0, 'even', 'odd') AS parity")
+    fitted = FittedTransform.fit(rows, [], ["word", "parity"])
+    indexed = fitted.indices(rows.union(spark.createDataFrame([("new", None)], "word string, parity string")))
+    known = indexed.where("word <> 'new'")
+    assert known.select("word_index").distinct().count() == 20_000
+    assert known.selectExpr("min(word_index)", "max(word_index)").first()[:] == (0, 19_999)
+    assert indexed.where("word = 'new'").select("word_index", "parity_index").first()[:] == (-1, -1)

@@ -4,12 +4,14 @@ Plain banding needs fresh minhashes for every table.  Here a document gets two
 small collections of half keys, each made of three minhashes, and every pair
 of one half key from either side is the key of a table: 2 * 10 half keys give
 100 tables from 60 minhashes instead of 600.  Documents that share a table key
-are candidates; their whole shingle sets decide.
+are candidates; their whole shingle sets decide.  Keys that many documents share
+chain them into crowds, in which matrix products count the overlap of all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ PER_HALF = 3
 N_HASHES = 2 * SIDE * PER_HALF
 # An estimate from 60 minhashes has a standard deviation of at most 0.052 at a similarity of 0.8.
 SLACK = 0.21
+FULLY_PAIRED = 3  # members of a table key of whom a leader and two neighbours leave no pair out
+PART_DOCUMENTS, PART_SHINGLES = 1024, 1 << 20
 
 
 def _signatures(shingle_words: int):
@@ -69,8 +73,75 @@ def _sets(shingle_words: int):
     return run
 
 
-def _candidates(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` of distinct sets that share a table key and look alike by their minhashes."""
+def _overlaps(row: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` documents share; ``row`` says whose each shingle is, in ascending order."""
+    order = np.argsort(shingles, kind="stable")
+    row, shingles = row[order], shingles[order]
+    starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    holders = np.diff(np.append(starts, len(shingles)))
+    common = np.zeros((n, n), np.float32)
+    # For a shingle that many documents have, a product is cheaper than going through its pairs.
+    wide = holders > n // 16
+    column = np.repeat(np.where(wide, np.cumsum(wide) - 1, -1), holders)
+    for first in range(0, int(wide.sum()), 1024):
+        chosen = (column >= first) & (column < first + 1024)
+        held = np.zeros((n, 1024), np.float32)
+        held[row[chosen], column[chosen] - first] = 1
+        common += held @ held.T
+    pairs = np.zeros(n * n, np.float32)
+    end = np.repeat(starts + holders, holders)
+    at, step = np.flatnonzero(column < 0), 1
+    while len(at := at[at + step < end[at]]):
+        np.add.at(pairs, row[at] * n + row[at + step], np.float32(1))
+        step += 1
+    pairs = pairs.reshape(n, n)
+    return common + pairs + pairs.T
+
+
+def _spanning_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Compare all pairs of a part and link each document with the first one that links lead to."""
+    def run(part: pa.Table) -> pa.Table:
+        ids, sets = part["id"].to_numpy(), part["shingles"].combine_chunks()
+        sizes, n = sets.value_lengths().to_numpy(), len(ids)
+        common = _overlaps(np.repeat(np.arange(n), sizes), sets.flatten().to_numpy(), n).astype(np.int64)
+        linked = 100 * common >= percent * (np.add.outer(sizes, sizes) - common)
+        root = np.full(n, -1)
+        for first in range(n):
+            reached = np.array([first]) if root[first] < 0 else np.zeros(0, int)
+            while len(reached):
+                root[reached] = first
+                reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
+        other = root != np.arange(n)
+        return pa.table({"a": ids[root[other]], "b": ids[other]})
+    return run
+
+
+def _parts(tables: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Deal the documents of crowded keys into parts ``crowd, band, p, q``, so that any two that could be linked meet.
+
+    Linked documents have similar sizes, so a band has those of one step of size
+    and the step below.  A large band is cut, and each two pieces form a part.
+    """
+    crowded = tables.where(F.col("members") > FULLY_PAIRED)
+    crowds = components(crowded.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    step = F.floor(F.log("n") / (1.001 * max(math.log(100 / percent), 1e-6)))
+    placed = stored(crowds.join(sets.select("id", "n"), "id").withColumn("step", step)
+                          .select("id", "n", "step", F.col("component").alias("crowd"), F.explode(F.array("step", F.col("step") + 1)).alias("band")),
+                    "near-bands")
+    pieces = F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("n") / PART_SHINGLES)).cast("int")
+    bands = (placed.groupBy("crowd", "band").agg(pieces.alias("pieces"), F.count("*").alias("size"), F.max("step").alias("top"))
+                   .where("size > 1 and top = band").select("crowd", "band", "pieces"))
+    piece = F.pmod(F.xxhash64("id"), "pieces").cast("int")
+    return (placed.join(bands, ["crowd", "band"]).withColumn("piece", piece)
+                  .select("id", "crowd", "band", "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
+                  .select("id", "crowd", "band", F.least("piece", "other").alias("p"), F.greatest("piece", "other").alias("q")))
+
+
+def _candidates(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` of distinct sets that share a table key and look alike by their minhashes, and the tables.
+
+    Keys with more than ``FULLY_PAIRED`` members have further pairs.
+    """
     half = [F.xxhash64(F.lit(i), *(F.col("hashes")[PER_HALF * i + j] for j in range(PER_HALF))) for i in range(2 * SIDE)]
     halves = sets.select("id", F.posexplode(F.array(*half)).alias("place", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -86,7 +157,7 @@ def _candidates(sets: DataFrame, least: float) -> DataFrame:
                 .select("id", "fame", F.xxhash64("l", "r").alias("key")))
     # The document whose half keys are the most common lies nearest to the middle of its group.
     leader = keys.groupBy("key").agg(F.max(F.struct("fame", "id"))["id"].alias("leader"), F.count("*").alias("members"))
-    tables = stored(keys.join(leader.where("members > 1"), "key").select("key", "id", "leader"), "near-tables")
+    tables = stored(keys.join(leader.where("members > 1"), "key").select("key", "id", "leader", "members"), "near-tables")
     starred = tables.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     # Besides, each document is held against its neighbours in order of signature, another order in each table.
     turn = F.pmod("key", F.lit(N_HASHES)).cast("int")
@@ -98,10 +169,11 @@ def _candidates(sets: DataFrame, least: float) -> DataFrame:
     pairs = starred.union(beside).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     look = live.select("id", "n", "hashes")
     alike = F.size(F.filter(F.zip_with("x.hashes", "y.hashes", lambda p, q: p == q), lambda same: same))
-    return (pairs.join(look.alias("x"), F.col("a") == F.col("x.id")).join(look.alias("y"), F.col("b") == F.col("y.id"))
-                 .where(F.least("x.n", "y.n") >= least * F.greatest("x.n", "y.n"))
-                 .where(alike >= (least - SLACK) * N_HASHES)
-                 .select("a", "b"))
+    pairs = (pairs.join(look.alias("x"), F.col("a") == F.col("x.id")).join(look.alias("y"), F.col("b") == F.col("y.id"))
+                  .where(F.least("x.n", "y.n") >= least * F.greatest("x.n", "y.n"))
+                  .where(alike >= (least - SLACK) * N_HASHES)
+                  .select("a", "b"))
+    return pairs, tables
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -126,16 +198,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = filled.groupBy("key1", "key2", "n").agg(F.min("id").alias("first"))
     members = stored(filled.join(first, ["key1", "key2", "n"]).select("id", "n", "first", "hashes"), "near-members")
     sets = members.where("id = first").select("id", "n", "hashes").dropDuplicates(["id"])
-    pairs = stored(_candidates(sets, percent / 100), "near-pairs")
+    pairs, tables = _candidates(sets, percent / 100)
+    pairs, parts = stored(pairs, "near-pairs"), stored(_parts(tables, sets, percent), "near-parts")
 
-    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "near-wanted")
+    wanted = stored(pairs.select("a").union(pairs.select("b")).union(parts.select("id")).distinct().toDF("id"), "near-wanted")
     whole = stored(map_batches(rows.join(wanted, "id", "left_semi"), _sets(shingle_words), "id long, shingles array<long>")
                    .dropDuplicates(["id"]), "near-sets")
     both = (pairs.join(whole.toDF("a", "of_a"), "a").join(whole.toDF("b", "of_b"), "b")
                  .select("a", "b", F.size("of_a").alias("m"), F.size("of_b").alias("n"),
                          F.size(F.array_intersect("of_a", "of_b")).alias("common")))
     links = both.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("m") + F.col("n") - F.col("common")))
-    grouped = components(links.select("a", "b"))
+    crowds = parts.join(whole, "id").groupBy("crowd", "band", "p", "q").applyInArrow(_spanning_links(percent), "a long, b long")
+    grouped = components(links.select("a", "b").union(crowds))
 
     linked = (members.join(grouped, F.col("first") == grouped["id"], "left")
                      .select(members["id"], "n", F.coalesce("component", "first").alias("component_id")))

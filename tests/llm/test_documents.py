@@ -63,6 +63,23 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_copies.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_among_documents_of_one_template(spark):
+    """All documents are alike at 0.82; those of a planted pair also share some of their own words, which makes it 0.87."""
+    template, n, pairs = prose(0, 364), 2000, 150
+    own = lambda i: f"{prose(10_000 + i // 2, 16)} {prose(i + 1, 24)}" if i < 2 * pairs else prose(i + 1, 40)
+    docs = spark.createDataFrame([(i, f"{template} {own(i)}") for i in range(n)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.near_duplicates(docs, percent=85).collect()}
+    assert found == {i: i - i % 2 if i < 2 * pairs else i for i in range(n)}
+
+
+def test_overlaps_of_rare_and_common_shingles():
+    chance = np.random.default_rng(3)
+    sets = [set(chance.integers(0, 30, 12).tolist()) | set(chance.integers(100, 2000, 40).tolist()) for _ in range(90)]
+    row = np.repeat(np.arange(90), [len(s) for s in sets])
+    found = near_copies._overlaps(row, np.array([x for s in sets for x in s]), 90)
+    assert all(found[i, j] == len(sets[i] & sets[j]) for i in range(90) for j in range(90) if i != j)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(i, i + 1) for i in range(40)]
     hub = [(1000, i) for i in range(1001, 1100)]

@@ -20,10 +20,15 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
 # Kinds in order of precedence where matches could begin at the same character.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,64}(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
+    # Cards of other lengths, written in one or in their issuers' groups; only those with a valid check digit count.
+    "long": r"(?<![\w+.-])(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){3}[ -]\d{3})(?![\w-]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
+    # Without a country code: an area code in brackets, three groups of 3, 3 and 4 digits, or a leading 0 and 9 to 11 digits in all, but no date.
+    "local": r"(?<![\w+.-])(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\(0\d{1,4}\) ?\d{3,4}[ -]?\d{3,4}"
+             r"|(?!\d\d[ -]\d\d[ -]\d{4}(?!\d))0(?:[ -]?\d){8,10})(?![\w-]|\.\d)",
     "name": rf"(?=\p{{Lu}})(?<=\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 # Texts without any of these hold no entity, and looking for single characters and words is cheap.
@@ -34,15 +39,29 @@ LATIN = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo",
 CYRILLIC = ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "ра", "се", "ти", "во", "за", "лу", "пе", "ни"]
 
 
+def _check_sum(digits: Column) -> Column:
+    """The sum that decides on a check digit, of the digits before it; every other one counts double, the last one too."""
+    doubled = F.transform(F.reverse(digits), lambda d, i: F.when(i % 2 == 0, F.when(d > 4, 2 * d - 9).otherwise(2 * d)).otherwise(d))
+    return F.aggregate(doubled, F.lit(0), lambda a, b: a + b)
+
+
+def _has_check_digit(entity: Column) -> Column:
+    digits = F.split(F.regexp_replace(entity, r"\D", ""), "").cast("array<int>")
+    return (_check_sum(F.slice(digits, 1, F.size(digits) - 1)) + F.element_at(digits, -1)) % 10 == 0
+
+
 def _kind(entity: Column) -> Column:
+    """The kind of an entity, null for a long number that is no card."""
     whole = lambda name: entity.rlike(f"^(?:{PATTERNS[name]})$")
     return (F.when(entity.contains("@"), "email").when(whole("secret"), "secret").when(whole("ip"), "ip")
-             .when(entity.startswith("+"), "phone").when(entity.rlike(r"^\d"), "card").otherwise("name"))
+             .when(entity.startswith("+"), "phone").when(whole("card"), "card")
+             .when(whole("long"), F.when(_has_check_digit(entity), "card")).when(entity.rlike(r"^[\d(]"), "phone").otherwise("name"))
 
 
 def _normal(entity: Column, kind: Column) -> Column:
     """The form that all spellings of an entity share."""
-    return (F.when(kind == "email", F.lower(entity)).when(kind.isin("card", "phone"), F.regexp_replace(entity, r"[^\d+]", ""))
+    return (F.when(kind == "email", F.lower(entity)).when(kind == "secret", F.lower(entity))
+             .when(kind.isin("card", "phone"), F.regexp_replace(entity, r"[^\d+]", ""))
              .otherwise(entity))
 
 
@@ -54,15 +73,14 @@ def _digit(noise: Column, at: Column | int) -> Column:
 def _surrogate(kind: Column, value: Column, noise: Column) -> Column:
     """The normal form of a surrogate; ``noise`` holds 128 hexadecimal digits."""
     digits = F.regexp_replace(value, r"\D", "")
-    fifteen = F.transform(F.sequence(F.lit(1), F.lit(14)), lambda i: _digit(noise, i))
+    between = F.transform(F.sequence(F.lit(1), F.greatest(F.length(digits) - 2, F.lit(1))), lambda i: _digit(noise, i))
     first = F.substr(digits, F.lit(1), F.lit(1)).cast("int")
-    body = F.concat(F.array(first), fifteen)
-    doubled = F.transform(body, lambda d, i: F.when(i % 2 == 0, F.when(d > 4, 2 * d - 9).otherwise(2 * d)).otherwise(d))
-    check = (10 - F.aggregate(doubled, F.lit(0), lambda a, b: a + b) % 10) % 10
+    body = F.concat(F.array(first), between)
+    check = (10 - _check_sum(body) % 10) % 10
     card = F.concat(F.array_join(body.cast("array<string>"), ""), check.cast("string"))
     # The country code and the first digit stay; the rest of the number is new.
     kept = F.greatest(F.length(digits) - 10, F.lit(1))
-    phone = F.concat(F.lit("+"), F.substr(digits, F.lit(1), kept), F.array_join(
+    phone = F.concat(F.when(value.startswith("+"), "+").otherwise(""), F.substr(digits, F.lit(1), kept), F.array_join(
         F.transform(F.sequence(F.lit(1), F.length(digits) - kept), lambda i: _digit(noise, i).cast("string")), ""))
     octet = lambda i: (F.conv(F.substr(noise, F.lit(8 * i + 1), F.lit(8)), 16, 10).cast("long") % 254 + 1).cast("string")
     top = F.regexp_extract(value, r"\.([a-z]{2,})$", 1)
@@ -81,13 +99,15 @@ def _surrogate(kind: Column, value: Column, noise: Column) -> Column:
 
 
 def _in_format(entity: Column, kind: Column, surrogate: Column) -> Column:
-    """Write a surrogate with the original's spaces, brackets and dashes."""
+    """Write a surrogate with the original's spaces, brackets, dashes and letter case."""
     digits = F.regexp_replace(surrogate, r"\D", "")
     start = F.struct(F.lit(0).alias("used"), F.lit("").alias("text"))
     filled = F.aggregate(F.split(entity, ""), start, lambda done, c: F.when(
         c.rlike(r"^\d$"), F.struct((done["used"] + 1).alias("used"), F.concat(done["text"], F.substr(digits, done["used"] + 1, F.lit(1))).alias("text"))
     ).otherwise(F.struct(done["used"].alias("used"), F.concat(done["text"], c).alias("text"))))["text"]
-    return F.when(kind.isin("card", "phone"), filled).otherwise(surrogate)
+    mixed = F.array_join(F.zip_with(F.split(entity, ""), F.split(surrogate, ""), lambda old, new: F.when(old.rlike("[A-F]"), F.upper(new)).otherwise(new)), "")
+    secret = F.when(~entity.rlike("[A-F]"), surrogate).when(entity.rlike("[a-f]"), mixed).otherwise(F.upper(surrogate))
+    return F.when(kind.isin("card", "phone"), filled).when(kind == "secret", secret).otherwise(surrogate)
 
 
 def surrogate_dictionary(entities: DataFrame, key: str) -> DataFrame:
@@ -119,8 +139,8 @@ def surrogate_dictionary(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return ``doc_id, text, n_replaced, kinds`` with every detected entity replaced.
 
-    Detected are e-mail addresses, hexadecimal secrets, IP addresses, card and
-    phone numbers, and names after a title.  Upper and lower case, spaces and
+    Detected are e-mail addresses, hexadecimal secrets, IP addresses, card
+    numbers, phone numbers with a country or area code, and names after a title.  Upper and lower case, spaces and
     dashes don't make another entity of an address or number.
 
     * Texts without entities come back as they are, null as null.
@@ -140,14 +160,14 @@ def replace_entities(docs: DataFrame, key: str, id_column: str = "doc_id", text_
                   .withColumn("value", F.when(F.col("kind") == "name", F.concat(
                       F.when(F.array_contains("female", F.col("entity")), "f:").otherwise("m:"), "value")).otherwise(F.col("value"))))
     entity = stored(entity.select("row", "place", "entity", "kind", "value"), "entity-places")
-    named = surrogate_dictionary(entity, key)
-    new = (entity.join(named, ["kind", "value"])
-                 .select("row", F.struct("place", _in_format(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"), "kind").alias("one"))
+    named = surrogate_dictionary(entity.where("kind is not null"), key)
+    written = F.coalesce(_in_format(F.col("entity"), F.col("kind"), F.col("surrogate")), "entity")
+    new = (entity.join(named, ["kind", "value"], "left").select("row", F.struct("place", written.alias("new"), "kind").alias("one"))
                  .groupBy("row").agg(F.array_sort(F.collect_list("one")).alias("new")))
     gaps = F.split("text", ANY, -1)
     filled = F.array_join(F.zip_with(gaps, F.col("new.new"), lambda gap, word: F.concat(gap, F.coalesce(word, F.lit("")))), "")
-    replaced = hits.join(new, "row").select("doc_id", filled.alias("text"), F.size("new").alias("n_replaced"),
-                                            F.array_sort(F.array_distinct("new.kind")).alias("kinds"))
+    replaced = hits.join(new, "row").select("doc_id", filled.alias("text"), F.size(F.array_compact("new.kind")).alias("n_replaced"),
+                                            F.array_sort(F.array_distinct(F.array_compact("new.kind"))).alias("kinds"))
     rest = base.where(~F.coalesce(some, F.lit(False))).select("doc_id", "text", F.lit(0).alias("n_replaced"), F.array().cast("array<string>").alias("kinds"))
     return replaced.union(rest)
 

@@ -61,6 +61,22 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert (sum(digits[1::2]) + sum(2 * d - 9 * (d > 4) for d in digits[::2])) % 10 == 0
 
 
+def test_secrets_of_any_case_local_phones_and_cards_of_any_length(spark):
+    # All secrets and numbers here are made up for the test.
+    low = "9233a8ec01b7d45f" * 2
+    hidden = [low.upper(), low, "9233A8ec01b7D45f" * 2, "(743) 555-3824", "743-555-3824", "020 7946 0958", "371449635398431", "3714 496353 98431"]
+    kept = ["371449635398432", "on 01-02-2024", "in 1990-2000", "1234567890"]
+    rows = [(i, f"x {t} y") for i, t in enumerate(hidden + kept)]
+    found = {r["doc_id"]: r for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    new = [found[i]["text"][2:-2] for i in range(len(rows))]
+    assert new[len(hidden):] == kept and all(found[i]["n_replaced"] == (i < len(hidden)) for i in found)
+    assert all(a != b and re.sub("[0-9a-fA-F]", "0", a) == re.sub("[0-9a-fA-F]", "0", b) for a, b in zip(hidden, new, strict=False))
+    assert new[0] == new[1].upper() and new[1] == new[1].lower() == new[2].lower()
+    assert re.sub(r"\D", "", new[3]) == re.sub(r"\D", "", new[4]) and new[6] == new[7].replace(" ", "")
+    digits = [int(d) for d in new[6]]
+    assert (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+
+
 def test_contested_surrogates_are_drawn_again(spark):
     rows = spark.range(3000).selectExpr("'name' AS kind", "concat('m:Name', id) AS value")
     drawn = surrogates.surrogate_dictionary(rows, "k")

@@ -24,11 +24,11 @@ from loopwise.llm.work import map_batches, stored
 from loopwise.sources.tables import read_table
 
 STRIDE = 20  # words; a passage spans two strides
-RANK = 48
+RANK, ITEMS_PER_RANK = 48, 8  # the latent space has a dimension for so many items, and RANK at least
 BITS = 20
 COMMON = 1e-4  # words that make up more of the corpus than this say little about an item
 RAREST = 8  # words that an item keeps however common they are
-ITEMS_AT_ONCE = 5_000
+ITEMS_AT_ONCE = 1_000
 CHUNK = 1 << 15
 
 
@@ -153,9 +153,13 @@ def _searched(items: list[Item], columns: np.ndarray, space: np.ndarray, targets
     norms = np.linalg.norm(targets, axis=1)
     visible = np.minimum(1, 2 * STRIDE / np.array([item.length for item in items]))
     least = 0.4 * norms * norms * visible
+    # The words around a short item turn its passage away from it.
+    close = close * np.sqrt(np.minimum(1, np.array([item.length for item in items]) / (2 * STRIDE)))
     held_by = [columns[np.array(list(item.places), np.uint64) >> np.uint64(64 - BITS)] for item in items]
     item_marks = np.array([np.bitwise_or.reduce(_mark(c[c >= 0])) for c in held_by], np.uint64)
     enough = 0.5 * visible * np.bitwise_count(item_marks)
+    # A passage that is near an item has half of the words that every item keeps.
+    fewest = max(1, min(RAREST, *(int((c >= 0).sum()) for c in held_by), RAREST) // 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +169,7 @@ def _searched(items: list[Item], columns: np.ndarray, space: np.ndarray, targets
                 if not len(cell):
                     continue
                 passage, column = _passages(cell, column, first)
-                # A passage that is near an item has half of the words that every item keeps.
-                held = np.bincount(passage)[passage] >= RAREST // 2
+                held = np.bincount(passage)[passage] >= fewest
                 if not held.any():
                     continue
                 keys, seen = _sums(passage[held], space[column[held]])
@@ -174,9 +177,11 @@ def _searched(items: list[Item], columns: np.ndarray, space: np.ndarray, targets
                 near = likeness >= close * np.linalg.norm(seen, axis=1)[:, None] * norms
                 # A passage with a word or two of an item points its way, but holds little of it.
                 near &= likeness >= least
+                # One that may have all words of an item is read wherever it points.
+                marks = np.bitwise_or.reduceat(_mark(column[held]), np.searchsorted(passage[held], keys))
+                near |= (marks[:, None] & item_marks) == item_marks
                 row, number = np.nonzero(near)
                 # Of those that point the same way, most share too few words to be worth reading.
-                marks = np.bitwise_or.reduceat(_mark(column[held]), np.searchsorted(passage[held], keys))
                 shared = np.bitwise_count(marks[row] & item_marks[number]) >= enough[number]
                 best: dict[tuple[int, int], tuple[float, float, int]] = {}
                 for row, number in zip(row[shared].tolist(), number[shared].tolist(), strict=True):
@@ -259,7 +264,7 @@ def _leaked_block(rows: DataFrame, items: list[Item], *limits: float) -> DataFra
     weights = np.where(rare, weights, 0)
     columns[used[~rare]] = -1
 
-    rank = min(RANK, n)
+    rank = min(max(RANK, len(items) // ITEMS_PER_RANK), n)
     probe = np.random.default_rng(7).standard_normal((n, rank)).astype(np.float32)
     product = _gathered(rows, _sketch(columns, weights.astype(np.float32), probe), probe.shape)
     # Items count as passages too, as much as the whole corpus, so that none lies outside the space.

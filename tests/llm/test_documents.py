@@ -198,6 +198,19 @@ def test_leaks_exact_and_reworded(spark):
     assert decontaminate.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_leaks_among_many_items(spark):
+    chance = np.random.default_rng(4)
+    words = lambda n: [f"v{i}" for i in chance.integers(0, 5000, n)]
+    items = [words(3 if i % 10 == 0 else 8) for i in range(1200)]
+    docs = [(i, " ".join(words(70) + items[i] + words(70))) for i in range(300)]
+    docs += [(i, " ".join(words(70) + items[i][:3] + ["other"] + items[i][4:] + words(70))) for i in range(301, 600) if i % 10]
+    found = decontaminate.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    found = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert all((i, i) in found for i in range(300))
+    assert np.mean([(i, i) in found for i, _ in docs[300:]]) > 0.95
+
+
 def test_common_subsequence():
     chance = np.random.default_rng(1)
     for _ in range(50):

@@ -21,7 +21,9 @@ from loopwise.sources.tables import read_table
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"']*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"'][^\s=/>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_UNSHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _NUMBER = r"""\s*=\s*["']?\s*(\d{1,4})"""
 _START, _SPAN = re.compile(rf"(?:^|\s)start{_NUMBER}", re.I), re.compile(rf"(?:^|\s)colspan{_NUMBER}", re.I)
 
@@ -43,6 +45,17 @@ CLOSES |= {name: ({"p"}, {"td", "th", "caption", "table", "li", "div", "button"}
 WIDEST = 40
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that hides it."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or (name == "style" and _UNSHOWN.search(unescape("".join(values)))):
+            return True
+    return False
+
+
 class _Box:
     """An open block: its finished lines and the text of the current one."""
 
@@ -168,7 +181,7 @@ def render(page: str) -> str:
                 else:
                     box.end_line()
             continue
-        hidden = hidden or name in UNSEEN or (bool(attributes) and bool(_HIDDEN.search(attributes)))
+        hidden = hidden or name in UNSEEN or _hides(attributes)
         if name in RAW:
             stop = RAW[name].search(page, at)
             if not hidden:

@@ -15,6 +15,12 @@ def test_layout():
         "Head\n\nOne two\nthree\n\nA & B\n\n- a\n- b\n\n  3. x\n  4. y\n\nName  Age\nBob   7\n\n a\n   b\n\n1 < 2")
 
 
+def test_only_attributes_hide():
+    shown = ['title="a hidden gem"', 'class="nav hidden md:flex"', "data-style='display:none'", 'title="style=display:none"', "aria-hidden=false"]
+    unseen = ["hidden", 'HIDDEN=""', "class=a hidden", 'style="color: red; display : none"', "style=visibility:hidden"]
+    assert [html_text.render(f"<p {a}>text</p>") for a in shown + unseen] == ["text"] * len(shown) + [""] * len(unseen)
+
+
 def test_broken_pages(spark):
     pages = [(1, "<div>" * 5000 + "deep"), (2, "<a \"x"), (3, ""), (4, None), (None, "<td>x<!--"), (6, "</p>a</table>b")]
     found = [(r["page_id"], r["text"]) for r in html_text.visible_text(spark.createDataFrame(pages, "page_id long, html string")).collect()]

@@ -29,7 +29,12 @@ _START, _SPAN = re.compile(rf"(?:^|\s)start{_NUMBER}", re.I), re.compile(rf"(?:^
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in "script style textarea title xmp iframe noembed noframes".split()}
-UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg math select".split())
+UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas annotation annotation-xml".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title head html".split())
+# Of a drawing, only these show text, unless they lie in a part that is kept for later use.
+DRAWN, UNDRAWN = {"text", "foreignobject"}, set("defs symbol clippath mask pattern marker desc metadata".split())
+_SELECT_END = re.compile(r"</select(?=[\s/>])", re.I)
+_OPTION = re.compile(r"""<option(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>(.*?)(?=</?(?:option|optgroup|select)(?=[\s/>])|$)""", re.I | re.S)
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset".split())
 BLOCKS = APART | set("html body div section article aside header footer nav main address details summary figcaption form legend "
                      "li dt dd caption thead tbody tfoot tr td th center hgroup".split())
@@ -56,6 +61,17 @@ def _hides(attributes: str) -> bool:
     return False
 
 
+def _chosen(attributes: str, content: str) -> str:
+    """What a closed list shows: the selected option or else the first one that can be; an open list shows all."""
+    names = lambda found: {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(found)}
+    options = [(names(found), re.sub(r"<[^>]*>", "", text)) for found, text in _OPTION.findall(content)]
+    own = names(attributes)
+    if "multiple" in own or own.get("size", "1").strip() not in ("", "0", "1"):
+        return " ".join(text.strip() for _, text in options)
+    selected = [text for found, text in options if "selected" in found]
+    return selected[-1] if selected else next((text for found, text in options if "disabled" not in found), "")
+
+
 class _Box:
     """An open block: its finished lines and the text of the current one."""
 
@@ -138,6 +154,8 @@ def render(page: str) -> str:
         return 0
 
     def say(text: str) -> None:
+        if stack[-1][0] == "head" and text.strip():
+            close_to(len(stack) - 1)
         if text and not stack[-1][3]:
             stack[-1][2].inline.append(unescape(text) if "&" in text else text)
 
@@ -171,6 +189,8 @@ def render(page: str) -> str:
             if depth:
                 close_to(depth)
             continue
+        if stack[-1][0] == "head" and name not in IN_HEAD:
+            close_to(len(stack) - 1)
         if name in CLOSES and (depth := find(*CLOSES[name])):
             close_to(depth)
         _, _, box, hidden, kept = stack[-1]
@@ -181,7 +201,22 @@ def render(page: str) -> str:
                 else:
                     box.end_line()
             continue
-        hidden = hidden or name in UNSEEN or _hides(attributes)
+        if attributes.endswith("/") and (hidden == "drawing" or name in ("svg", "math")):
+            continue
+        if hidden == "drawing" and name in DRAWN:
+            hidden = False
+            box.inline.append(" ")
+        elif hidden == "drawing" and name in UNDRAWN:
+            hidden = True
+        if name in UNSEEN or _hides(attributes):
+            hidden = True
+        elif name == "svg":
+            hidden = hidden or "drawing"
+        if name == "select":
+            stop = _SELECT_END.search(page, at)
+            say(_chosen(attributes, page[at:stop.start() if stop else end]) if not hidden else "")
+            at = page.find(">", stop.start()) + 1 or end if stop else end
+            continue
         if name in RAW:
             stop = RAW[name].search(page, at)
             if not hidden:
@@ -213,7 +248,7 @@ def visible_text(pages: DataFrame, id_column: str = "page_id", html_column: str
     """Return ``page_id, text`` with all the text that a reader of each page sees.
 
     Hidden are scripts, styles, the head, templates, fallbacks for missing
-    features and elements with ``hidden``, ``display: none`` or ``visibility:
+    features, options that aren't chosen and elements with ``hidden``, ``display: none`` or ``visibility:
     hidden``.  Null gives null and an empty page an empty text; broken markup
     never fails.  Ids may be null or repeated.
     """

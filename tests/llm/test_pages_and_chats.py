@@ -21,6 +21,17 @@ def test_only_attributes_hide():
     assert [html_text.render(f"<p {a}>text</p>") for a in shown + unseen] == ["text"] * len(shown) + [""] * len(unseen)
 
 
+def test_heads_left_open_formulas_drawings_and_lists():
+    pages = {
+        "<html><head><title>T</title><p>Text": "Text", "<head><meta charset=utf-8><style>p{}</style>Text": "Text",
+        "<head><title>T</title></head><body>Text": "Text", "a <math><mi>x</mi><annotation>TeX</annotation></math> b": "a x b",
+        "<svg><title>tip</title><defs><text>no</text></defs><path d=''/><g><text x=1>One</text><text>Two</text></g></svg> end": "One Two end",
+        "<select><option>a<option selected>b</select> c": "b c", "<select><option>a</option><option>b</option></select>": "a",
+        "<select hidden><option>a</select>c": "c", "<select multiple><option>a<option>b</select>": "a b",
+    }
+    assert {page: html_text.render(page) for page in pages} == pages
+
+
 def test_broken_pages(spark):
     pages = [(1, "<div>" * 5000 + "deep"), (2, "<a \"x"), (3, ""), (4, None), (None, "<td>x<!--"), (6, "</p>a</table>b")]
     found = [(r["page_id"], r["text"]) for r in html_text.visible_text(spark.createDataFrame(pages, "page_id long, html string")).collect()]

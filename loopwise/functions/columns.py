@@ -56,12 +56,6 @@ def type_label(dtype: T.DataType) -> str:
     return dtype.simpleString().upper()
 
 
-def spark_type_name(dtype: T.DataType) -> str:
-    """Lower-case SQL type name; a timestamp without time zone is reported as ``timestamp``."""
-    name = dtype.simpleString()
-    return "timestamp" if name == "timestamp_ntz" else name
-
-
 def long_form(df: DataFrame, columns: Iterable[str], value_type: str = "double",
               ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``columns`` into ``(*ids, feature, value)`` rows, values cast to one type."""

@@ -184,12 +184,13 @@ def deployment_gate_deployed_only(scores: DataFrame, registered: DataFrame) -> D
 def gate_candidate(scores: DataFrame, candidate_version: str) -> DataFrame:
     """Decision for one candidate against every model of its pipeline (no version limit).
 
-    ``scores``: pipeline_version, data_version, model_version, rmse.
+    ``scores``: pipeline_version, data_version, model_version, rmse.  Models
+    without a known pipeline count as one pipeline.
     """
     cand = scores.where(F.col("model_version") == F.lit(candidate_version))
-    best = (scores.join(cand.select("pipeline_version").distinct(), "pipeline_version", "left_semi")
-            .groupBy("pipeline_version").agg(F.min(usable(F.col("rmse"))).alias("best_rmse")))
-    return (cand.join(best, "pipeline_version", "left")
+    rivals = scores.select(F.col("pipeline_version").alias("_pipeline"), usable(F.col("rmse")).alias("_rmse"))
+    best = rivals.groupBy("_pipeline").agg(F.min("_rmse").alias("best_rmse"))
+    return (cand.join(best, F.col("pipeline_version").eqNullSafe(F.col("_pipeline")), "left")
             .withColumn("decision", decide(F.col("rmse"), F.col("best_rmse")))
             .select("pipeline_version", "data_version", "model_version", "rmse", "best_rmse", "decision"))
 

@@ -162,18 +162,19 @@ def cut_keys(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float], coar
 
 def split_ordered(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float] = SPLIT_CUTS,
                   labels: Sequence[str] = SPLITS, split_column: str = "split", distinct_on_order: bool = False,
-                  coarse: Column | None = None) -> DataFrame:
+                  coarse: Column | None = None, keys: Sequence[list[str] | None] | None = None) -> DataFrame:
     """Contiguous, unshuffled split by position: positions below ``floor(cut * n)`` take each label in turn.
 
     Rows are compared with the keys at the cuts, so the table is neither sorted
     nor copied.  ``order_by`` must be unique per row; with ``distinct_on_order``
-    repeated keys are collapsed first.  See :func:`cut_keys` for ``coarse``.
+    repeated keys are collapsed first.  See :func:`cut_keys` for ``coarse``;
+    ``keys`` are its result for these rows, if it is known.
     """
     if len(labels) != len(cuts) + 1:
         raise ValueError("need one more label than cuts")
     types = dict(df.dtypes)
     expr = F.lit(labels[-1])
-    for key, label in reversed(list(zip(cut_keys(df, order_by, cuts, coarse), labels))):
+    for key, label in reversed(list(zip(cut_keys(df, order_by, cuts, coarse) if keys is None else keys, labels))):
         if key is None:
             expr = F.lit(label)
             continue
@@ -217,14 +218,20 @@ def prepared_values(raw: DataFrame) -> DataFrame:
     return derive_daytype(recode_demand(raw)).select("row_id", *PREPARED_COLUMNS)
 
 
-def prepare_demand(raw: DataFrame) -> DataFrame:
+def demand_cuts(raw: DataFrame) -> list[list[str] | None]:
+    """The (datetime, row_id) at which the validation and the test rows begin."""
+    return cut_keys(raw, ["datetime", "row_id"], SPLIT_CUTS)
+
+
+def prepare_demand(raw: DataFrame, keys: Sequence[list[str] | None] | None = None) -> DataFrame:
     """Raw hourly demand rows to the prepared, split table.
 
     Re-delivered copies share ``row_id`` and ``datetime`` and are collapsed
     before the split.  Output columns: row_id,
-    the prepared columns in their fixed order, and split.
+    the prepared columns in their fixed order, and split.  ``keys`` are the
+    rows' :func:`demand_cuts`, if known.
     """
-    return split_ordered(prepared_values(raw), ["datetime", "row_id"], distinct_on_order=True).select("row_id", *PREPARED_COLUMNS, "split")
+    return split_ordered(prepared_values(raw), ["datetime", "row_id"], distinct_on_order=True, keys=keys).select("row_id", *PREPARED_COLUMNS, "split")
 
 
 def serving_form(prepared: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwise.functions.columns import long_form, names_frame, spark_type_name, valid_double
+from loopwise.functions.columns import long_form, names_frame, valid_double
 
 APPROX_ACCURACY = 10000  # rank error of percentile_approx is at most 1/accuracy of the count
 
@@ -87,7 +87,7 @@ def profile_presence(df: DataFrame) -> DataFrame:
     cols = df.columns
     wide = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count(F.col(f"`{c}`")).alias(f"{c}__n_present") for c in cols])
     wide = wide.select("*", *[F.col("_n").alias(f"{c}__n_rows") for c in cols],
-                       *[F.lit(spark_type_name(df.schema[c].dataType)).alias(f"{c}__type") for c in cols])
+                       *[F.lit(df.schema[c].dataType.simpleString()).alias(f"{c}__type") for c in cols])
     long = _wide_to_long(wide, cols, {"type": "string", "n_rows": "long", "n_present": "long"})
     return long.withColumn("n_missing", F.col("n_rows") - F.col("n_present"))
 

@@ -9,6 +9,8 @@ unreferenced baseline row, never a registration without its baseline.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,13 +115,22 @@ class Registry:
         """
         return read_written(self.spark, f"{self.root}/baselines", BASELINES_SCHEMA).dropDuplicates(["sequence"])
 
-    def promote(self, decisions: DataFrame) -> DataFrame:
-        """Apply gate decisions; returns every registration with its default flag."""
+    def promote(self, decisions: DataFrame, freeze: Callable[[str, str], None] | None = None) -> DataFrame:
+        """Apply gate decisions; returns every registration with its default flag.
+
+        ``freeze(pipeline_version, data_version)`` stores the schema and
+        statistics of each pipeline's new baseline.  It is called before the
+        registrations are written, and not for runs that another one of the
+        same call has already replaced.
+        """
         existing = self.promotions()
         # Registrations are one row per promoted model; the cache only saves a recomputation,
         # which would give the same rows because ``existing`` is unchanged until the last write.
         added = new_registrations(decisions, existing).cache()
         if added.take(1):
+            latest = added.groupBy("pipeline_version").agg(F.max_by("data_version", "sequence"))
+            for pipeline, version in latest.collect() if freeze else []:  # one row per pipeline
+                freeze(pipeline, version)
             # Baselines first, promotion rows last: the pointer is written after what it points to.
             (added.select("sequence", "pipeline_version",
                           F.col("data_version").alias("baseline_data_version"),

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.operators import contract as C
-from loopwise.operators.prepare import prepare_demand
+from loopwise.operators.baselines import FrozenBaselines
+from loopwise.operators.prepare import demand_cuts, prepare_demand
 from loopwise.roles import DRIFT_FEATURES, DRIFT_THRESHOLD, PREPARED_COLUMNS, SERVING_EXCLUDED
-from loopwise.session import small_table
+from loopwise.session import checkpoint_root, small_table, written
+from loopwise.sources.cut_points import stored_cuts, table_state
 from loopwise.sources.tables import read_table
 
 
@@ -16,18 +18,26 @@ def demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_hourly")
 
 
-def prepared_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared, split demand table (one row per distinct row_id)."""
-    return prepare_demand(demand(spark, data_dir))
+def prepared_demand(spark: SparkSession, data_dir: str, data_version: str | None = None) -> DataFrame:
+    """The prepared, split demand table (one row per distinct row_id).
+
+    With ``data_version``, as it was when that was the newest load.  Where the
+    splits meet is searched once for each state of the table and version.
+    """
+    rows = demand(spark, data_dir)
+    if data_version is not None:
+        rows = rows.where(F.col("data_version") <= data_version)
+    path = f"{data_dir.rstrip('/')}/demand_hourly.parquet"
+    return prepare_demand(rows, stored_cuts(spark, path, data_version or "newest", lambda: demand_cuts(rows)))
 
 
 def split_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return prepared_demand(spark, data_dir).where(F.col("split") == split)
 
 
-def training_rows(demand: DataFrame, data_version: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, data_version: str) -> DataFrame:
     """The training rows as they were when ``data_version`` was the newest load."""
-    return prepare_demand(demand.where(F.col("data_version") <= data_version)).where(F.col("split") == "train")
+    return prepared_demand(spark, data_dir, data_version).where(F.col("split") == "train")
 
 
 def annotated(contract: DataFrame) -> DataFrame:
@@ -40,6 +50,24 @@ def amended_contract(train: DataFrame) -> DataFrame:
     return small_table(annotated(C.infer_contract(train, PREPARED_COLUMNS, max_domain=100)))
 
 
+def baseline_store(spark: SparkSession, data_dir: str, root: str | None = None) -> FrozenBaselines:
+    """Where promotion freezes baselines and validation looks for them.
+
+    Without ``root`` they are kept for the present state of the demand table
+    only; name a folder to keep them while new loads arrive.
+    """
+    state = table_state(spark, f"{data_dir.rstrip('/')}/demand_hourly.parquet")
+    return FrozenBaselines(spark, root or f"{checkpoint_root(spark)}/loopwise/baselines/{state}")
+
+
+def frozen_baseline(store: FrozenBaselines, pipeline_version: str, data_version: str, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Contract and shares of a baseline; frozen from the demand rows of its time when it wasn't yet."""
+    if not store.is_frozen(pipeline_version, data_version):
+        train = written(training_rows(store.spark, data_dir, data_version), "baseline-rows")
+        store.freeze(pipeline_version, data_version, train, amended_contract(train))
+    return small_table(store.contract(pipeline_version, data_version)), store.shares_of(pipeline_version, data_version)
+
+
 # DuckDB text of the prepared, split demand table, shared by the DuckDB check SQL of the jobs.
 PREPARED_DEMAND_SQL = """
 WITH dedup AS (

@@ -26,12 +26,12 @@ from loopwise.operators import tuning as TU
 from loopwise.operators import validate as V
 from loopwise.operators.baselines import FrozenBaselines
 from loopwise.operators.features import FittedTransform
-from loopwise.operators.prepare import prepare_demand
-from loopwise.plans.common import amended_contract, training_rows
+from loopwise.plans.common import amended_contract, frozen_baseline, prepared_demand
 from loopwise.roles import DEMAND_ROLES, RAW_NUMERIC, RAW_RANGES
 from loopwise.session import small_table
 from loopwise.sources.run_tables import RunTables
-from loopwise.sources.tables import read_examples, read_table, read_written, write_examples
+from loopwise.sources.splits import read_examples, read_transform, write_examples
+from loopwise.sources.tables import read_table, read_written
 
 STAGES = ("validate", "transform", "train", "analyse", "promote")
 STAGES_SCHEMA = ("pipeline_version string, data_version string, model_version string, step int, stage string, "
@@ -82,14 +82,6 @@ def validate_against(train: DataFrame, contract: DataFrame, shares: DataFrame, s
         skew=skew)
 
 
-def frozen_baseline(store: FrozenBaselines, pipeline_version: str, data_version: str, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Contract and shares of a baseline; frozen from the demand rows of its time when it wasn't yet."""
-    if not store.is_frozen(pipeline_version, data_version):
-        train = training_rows(demand, data_version)
-        store.freeze(pipeline_version, data_version, train, amended_contract(train))
-    return small_table(store.contract(pipeline_version, data_version)), store.shares_of(pipeline_version, data_version)
-
-
 @dataclass
 class TrainingCycle:
     """A cycle over the demand tables of ``data_dir``, storing its outputs under ``root``."""
@@ -151,8 +143,7 @@ class TrainingCycle:
     def validate(self) -> tuple[str, float]:
         """Prepare the data as of this version, profile and check it against the frozen baseline."""
         spark = self.spark
-        demand = read_table(spark, self.data_dir, "demand_hourly")
-        prepared = prepare_demand(demand.where(F.col("data_version") <= self.data_version))
+        prepared = prepared_demand(spark, self.data_dir, self.data_version)
         prepared.write.mode("overwrite").parquet(f"{self.run_dir}/prepared")
         prepared = spark.read.parquet(f"{self.run_dir}/prepared")
         train = prepared.where(F.col("split") == "train")
@@ -165,7 +156,7 @@ class TrainingCycle:
         base = (R.resolve_baseline(trials, self.registry.promotions())
                 .where(F.col("pipeline_version") == self.pipeline_version).first())
         baseline_version = base["baseline_data_version"] if base else self.data_version
-        contract, shares = frozen_baseline(self.baselines, self.pipeline_version, baseline_version, demand)
+        contract, shares = frozen_baseline(self.baselines, self.pipeline_version, baseline_version, self.data_dir)
         report = validate_against(train, contract, shares)
         self.run_tables.write(report, "anomalies", self._versions())
         self.run_tables.write(spark.read.parquet(f"{self.run_dir}/statistics"), "statistics", self._versions())
@@ -179,18 +170,17 @@ class TrainingCycle:
         """Fit scaling and vocabularies on train only; write transformed examples of every split."""
         prepared = self.spark.read.parquet(f"{self.run_dir}/prepared")
         fitted = FittedTransform.fit(prepared.where(F.col("split") == "train"), NUMERIC, CATEGORICAL)
-        fitted.to_frame(self.spark, "pending").write.mode("overwrite").parquet(f"{self.run_dir}/transform")
         examples = prepared.select("row_id", "split", fitted.feature_vector().alias("features"),
                                    F.col("count").alias("label"))
-        write_examples(examples, f"{self.run_dir}/examples")
+        write_examples(examples, f"{self.run_dir}/transformed", fitted.to_frame(self.spark, "pending"))
         return f"feature width {fitted.width}", float(fitted.width)
 
     def train(self) -> tuple[str, float, str]:
         """Tune over parallel trials, keep the best trial's network as the new model."""
         spark = self.spark
         cfg = self.config
-        fitted = FittedTransform.load(spark.read.parquet(f"{self.run_dir}/transform"), "pending")
-        rows = read_examples(spark, f"{self.run_dir}/examples", "train", ["row_id", "features", "label"])
+        fitted = FittedTransform.load(read_transform(spark, f"{self.run_dir}/transformed"), "pending")
+        rows = read_examples(spark, f"{self.run_dir}/transformed", TR.EXAMPLES, "train")
         prepared = spark.read.parquet(f"{self.run_dir}/prepared")
         val = prepared.where(F.col("split") == "val")
         base = TR.TrainConfig(epochs=cfg.epochs, learning_rate=cfg.learning_rate, seed=cfg.seed)

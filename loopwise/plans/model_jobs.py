@@ -11,7 +11,8 @@ from loopwise.operators import model as M
 from loopwise.plans.common import PREPARED_DEMAND_SQL, prepared_demand
 from loopwise.roles import DEMAND_ROLES
 from loopwise.session import checkpoint_root, new_work_folder
-from loopwise.sources.tables import read_table, write_examples
+from loopwise.sources.splits import read_examples, write_examples
+from loopwise.sources.tables import read_table
 
 NUMERIC = list(DEMAND_ROLES.numeric)
 CATEGORICAL = list(DEMAND_ROLES.categorical)
@@ -61,15 +62,14 @@ def transform_demand_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     Numeric features become z-scores; categories stay strings; key, label and
     split pass through (the label parts are dropped).  The fitted transform and
     the rows of each split are written under the newest data version, in place
-    of earlier output.
+    of earlier output; a result returned earlier keeps its own files.
     """
     prepared, fitted = fitted_transform(spark, data_dir)
     version = read_table(spark, data_dir, "demand_hourly").agg(F.max("data_version")).first()[0]
     root = f"{checkpoint_root(spark)}/loopwise/transformed/{version}"
-    fitted.to_frame(spark, version).write.mode("overwrite").parquet(f"{root}/transform")
     rows = fitted.transform(prepared).select("row_id", "split", "datetime", *CATEGORICAL, *NUMERIC, "count")
-    write_examples(rows, f"{root}/examples")
-    return spark.read.schema(rows.schema).parquet(f"{root}/examples").select(rows.columns)
+    write_examples(rows, root, fitted.to_frame(spark, version))
+    return read_examples(spark, root, rows.schema)
 
 
 def lookup_vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from loopwise.operators import prepare as P
 from loopwise.plans.common import PREPARED_DEMAND_SQL, demand, prepared_demand
 from loopwise.roles import PREPARED_COLUMNS, SPLITS
-from loopwise.session import new_work_folder
-from loopwise.sources.tables import read_table, write_csv_splits
+from loopwise.session import checkpoint_root
+from loopwise.sources.splits import write_csv_splits
+from loopwise.sources.tables import read_table
 
 
 def prepare_demand_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepared labelled rows, one per distinct row_id, split 60/20/20 by (datetime, row_id).
 
-    Each split is also written as header CSV in prepared column order under
-    ``<out_dir>/<data_version>/split=<name>/``, replacing earlier output of the
-    same data version (the newest version present in the input).
+    Each split is also written as header CSV of the prepared columns under
+    ``<out_dir>/<data_version>``, replacing earlier output of the same data
+    version (the newest one in the input); ``read_csv_splits`` reads it.
     """
     prepared = prepared_demand(spark, data_dir)
     version = demand(spark, data_dir).agg(F.max("data_version")).first()[0]
-    root = out_dir or new_work_folder(spark, "prepared-csv")
-    write_csv_splits(prepared, f"{root}/{version}", ["row_id", *PREPARED_COLUMNS])
+    root = out_dir or f"{checkpoint_root(spark)}/loopwise/prepared"
+    write_csv_splits(prepared, f"{root}/{version}", PREPARED_COLUMNS)
     return prepared
 
 

@@ -46,7 +46,7 @@ _DEMAND_COLUMNS = ("row_id", "system_code", "station_id", "datetime", "season",
 PROFILE_PRESENCE_SQL = "\nUNION ALL ".join(
     f"""SELECT '{c}' AS feature,
   CASE any_value(typeof("{c}")) WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
-       WHEN 'TIMESTAMP' THEN 'timestamp' ELSE lower(any_value(typeof("{c}"))) END AS type,
+       WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(any_value(typeof("{c}"))) END AS type,
   count(*) AS n_rows, count("{c}") AS n_present, count(*) - count("{c}") AS n_missing FROM demand_hourly"""
     for c in _DEMAND_COLUMNS)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loopwise.operators import evaluate as E
 from loopwise.operators import registry as R
+from loopwise.plans.common import baseline_store, frozen_baseline
 from loopwise.session import new_work_folder
 from loopwise.sources.tables import read_table
 
@@ -41,16 +42,20 @@ QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY rmse, trial_id) =
 """
 
 
-def promote_approved_models(spark: SparkSession, data_dir: str, registry_root: str | None = None) -> DataFrame:
+def promote_approved_models(spark: SparkSession, data_dir: str, registry_root: str | None = None,
+                            baseline_root: str | None = None) -> DataFrame:
     """Apply the gate decisions to a model registry and return its registrations.
 
-    Each new OK registers its version name once; the baseline of its
-    pipeline is refrozen to the promoted run before the registration row is
-    appended.  Applying the decisions again changes nothing.
+    Each new OK registers its version name once.  The schema and statistics of
+    its data are frozen as its pipeline's baseline, where validation reads
+    them, before the registration is written.  Applying the decisions again
+    changes nothing.
     """
     root = registry_root or new_work_folder(spark, "registry")
     registry = R.Registry(spark, root)
-    return registry.promote(read_table(spark, data_dir, "gate_decisions"))
+    store = baseline_store(spark, data_dir, baseline_root)
+    return registry.promote(read_table(spark, data_dir, "gate_decisions"),
+                            lambda pipeline, version: frozen_baseline(store, pipeline, version, data_dir))
 
 
 PROMOTE_APPROVED_MODELS_SQL = """

@@ -82,6 +82,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/loopwise/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df, purpose: str):
+    """``df`` as a table in the shared work folder: computed once, however many jobs read it."""
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the checkpoint folder and cut its lineage.
 

@@ -1,13 +1,9 @@
-"""Parquet tables of a data folder, header CSV and per-split example shards."""
+"""Parquet tables of a data folder and header CSV."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,42 +36,3 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path))
-
-
-def write_csv_splits(df: DataFrame, out_dir: str, columns: Sequence[str],
-                     split_column: str = "split") -> None:
-    """One header CSV output per split, columns in the given order.
-
-    Output for the same folder is replaced.  ``partitionBy`` writes every split
-    in a single pass over the rows instead of one filtered job per split.
-    """
-    (df.select(*columns, split_column).write.mode("overwrite")
-       .partitionBy(split_column)
-       .option("header", True).option("nullValue", "")
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(out_dir))
-
-
-def read_csv_splits(spark: SparkSession, out_dir: str, schema: T.StructType,
-                    split_column: str = "split") -> DataFrame:
-    """Read what :func:`write_csv_splits` wrote, with an explicit schema."""
-    full = T.StructType(list(schema.fields) + [T.StructField(split_column, T.StringType())])
-    return (spark.read.option("header", True).option("nullValue", "")
-            .schema(full).csv(out_dir))
-
-
-def write_examples(df: DataFrame, out_dir: str, split_column: str = "split") -> None:
-    """Write transformed rows as compressed Parquet shards, one folder per split.
-
-    Earlier output of the same splits is replaced (dynamic partition overwrite).
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .option("compression", "zstd")
-       .partitionBy(split_column).parquet(out_dir))
-
-
-def read_examples(spark: SparkSession, out_dir: str, split: str,
-                  columns: Sequence[str] | None = None, split_column: str = "split") -> DataFrame:
-    """Read one split's shards, parsing only the requested columns (partition pruning)."""
-    df = spark.read.parquet(out_dir).where(F.col(split_column) == split)
-    return df.select(*columns) if columns else df

@@ -19,6 +19,7 @@ from loopwise.functions.columns import is_missing
 from loopwise.operators import model as M
 from loopwise.operators.prepare import derive_daytype, recode_demand
 from loopwise.roles import DRIFT_FEATURES, DRIFT_THRESHOLD
+from loopwise.sources.tables import read_written
 
 
 def demand_rules() -> list[tuple[str, Column]]:
@@ -65,9 +66,9 @@ def start_quarantine(stream: DataFrame, out_dir: str, checkpoint: str,
 def read_quarantine_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
     """``row_id, data_version, status, reason`` of every row so far; copies that came in several batches count once."""
     keys = "row_id long, data_version string"
-    clean = spark.read.schema(keys).parquet(f"{out_dir}/clean").select(
+    clean = read_written(spark, f"{out_dir}/clean", keys).select(
         "row_id", "data_version", F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason"))
-    held = spark.read.schema(f"{keys}, rule string").parquet(f"{out_dir}/quarantine").select(
+    held = read_written(spark, f"{out_dir}/quarantine", f"{keys}, rule string").select(
         "row_id", "data_version", F.lit("quarantined").alias("status"), F.col("rule").alias("reason"))
     return clean.union(held).dropDuplicates(["row_id"])
 
@@ -153,13 +154,18 @@ def start_drift_monitor(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_drift(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest drift row of every load and feature."""
-    rows = spark.read.schema(DRIFT_SCHEMA).parquet(f"{out_dir}/drift")
+    """The latest drift row of every load and feature; none while there is a single load."""
+    rows = read_written(spark, f"{out_dir}/drift", DRIFT_SCHEMA)
     w = Window.partitionBy("data_version", "feature").orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
         "data_version", "feature", "previous_version", "distance", "anomaly")
 
 
+def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``request_id, received_at, model_version, prediction`` of every request scored so far."""
+    return read_written(spark, out_dir, SCORED_SCHEMA).drop("batch_id")
+
+
 SCORED_SCHEMA = "request_id long, received_at timestamp_ntz, model_version string, prediction double, batch_id long"
 
 

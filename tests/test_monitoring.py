@@ -55,7 +55,7 @@ def test_a_baseline_is_frozen_once(spark, sf0001):
     assert sorted(cycle_jobs.freeze_promoted_baseline(spark, sf0001, root).collect(), key=str) == sorted(first, key=str)
     assert sorted(store.features().inputFiles()) == files
     row = next(r for r in first if r["feature"] == "temp")
-    train = training_rows(read_table(spark, sf0001, "demand_hourly"), row["baseline_data_version"])
+    train = training_rows(spark, sf0001, row["baseline_data_version"])
     expected = train.selectExpr("count(*)", "count(temp)", "avg(nullif(temp, double('NaN')))").first()
     assert (row["n_rows"], row["n_present"]) == tuple(expected)[:2] and row["mean"] == pytest.approx(expected[2])
 

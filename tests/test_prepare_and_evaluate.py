@@ -6,6 +6,8 @@ import pytest
 
 from loopwise.plans import evaluation_jobs as EJ
 from loopwise.plans import prepare_jobs as PJ
+from loopwise.roles import PREPARED_COLUMNS
+from loopwise.sources.splits import read_csv_splits
 from tests.oracle import assert_same
 
 CASES = [
@@ -49,8 +51,10 @@ def test_prepare_writes_each_split_as_csv(spark, sf0001, tmp_path):
     prepared = PJ.prepare_demand_splits(spark, sf0001, out_dir=out)
     version = spark.read.parquet(f"{sf0001}/demand_hourly.parquet").agg(F.max("data_version")).first()[0]
     again = PJ.prepare_demand_splits(spark, sf0001, out_dir=out)  # replaces, never appends
-    written = spark.read.option("header", True).csv(f"{out}/{version}")
-    assert written.columns[:2] == ["row_id", "datetime"] and "split" in written.columns
+    schema = prepared.select(*PREPARED_COLUMNS).schema
+    written = read_csv_splits(spark, f"{out}/{version}", schema)
+    first = next(f for f in written.inputFiles() if "split=test" in f)
+    assert spark.read.text(first).first()[0] == ",".join(PREPARED_COLUMNS)
     assert written.count() == prepared.count() == again.count()
     per_split = {r["split"]: r["count"] for r in written.groupBy("split").count().collect()}
     assert set(per_split) == {"train", "val", "test"}

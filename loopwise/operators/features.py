@@ -11,13 +11,14 @@ instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.columns import valid_double
+from loopwise.session import written
 
 MAX_LITERAL_VOCABULARY = 10_000
 
@@ -58,6 +59,7 @@ class FittedTransform:
     vocabularies: list[tuple[str, list[str]]] = field(default_factory=list)
     layout: list[str] | None = None  # feature names in vector order when not numerics first
     large: dict[str, DataFrame] = field(default_factory=dict)  # vocabularies that are joined, not inlined
+    sizes: dict[str, int] = field(default_factory=dict)  # entries of those
 
     # ---- fitting and persistence -------------------------------------------------
     @classmethod
@@ -67,21 +69,32 @@ class FittedTransform:
             if numeric else {}
         if not categorical:
             return cls(numeric=[(c, *moments[c]) for c in numeric], vocabularies=[])
-        vocab = fit_vocabulary(train, categorical)
+        vocab = written(fit_vocabulary(train, categorical), "vocabulary")
         sizes = {r["feature"]: r["n"] for r in vocab.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
         large = {f: vocab for f, n in sizes.items() if n > max_vocabulary}
         lists = {r["feature"]: r["values"] for r in vocab.where(~F.col("feature").isin(list(large))).groupBy("feature").agg(
             F.sort_array(F.collect_list(F.struct("index", "value"))).alias("pairs"))
             .select("feature", F.col("pairs.value").alias("values")).collect()}
         return cls(numeric=[(c, *moments[c]) for c in numeric],
-                   vocabularies=[(c, list(lists.get(c, []))) for c in categorical if c not in large], large=large)
+                   vocabularies=[(c, list(lists.get(c, []))) for c in categorical if c not in large],
+                   layout=[*numeric, *categorical], large=large, sizes={f: sizes[f] for f in large})
+
+    def gathered(self) -> "FittedTransform":
+        """The transform with every vocabulary as a list.
+
+        A network has a row of weights for each entry, so its vocabularies fit
+        wherever the network does.
+        """
+        lists = dict(self.vocabularies)
+        for f, table in self.large.items():
+            if f not in lists:
+                lists[f] = table.where(F.col("feature") == f).orderBy("index").select("value").toArrow()["value"].to_pylist()
+        return replace(self, vocabularies=[(f, lists[f]) for f in self._names() if f in lists])
 
     def to_frame(self, spark: SparkSession, model_version: str) -> DataFrame:
         """Rows in the model store's transform layout (one per feature, ``position`` = vector order)."""
-        self._all_inlined()
-        rows = [(model_version, f, "zscore", i, m, s, None) for i, (f, m, s) in enumerate(self.numeric)]
-        off = len(rows)
-        rows += [(model_version, f, "vocabulary", off + i, None, None, v) for i, (f, v) in enumerate(self.vocabularies)]
+        rows = [(model_version, f, kind, i, *(spec if kind == "zscore" else (None, None)), None if kind == "zscore" else spec)
+                for i, (kind, f, spec) in enumerate(self.gathered().ordered())]
         return spark.createDataFrame(rows, TRANSFORM_SCHEMA)
 
     @classmethod
@@ -93,24 +106,27 @@ class FittedTransform:
                                  if r["kind"] == "vocabulary"],
                    layout=[r["feature"] for r in ordered])
 
+    def _names(self) -> list[str]:
+        return self.layout or [f for f, _, _ in self.numeric] + [f for f, _ in self.vocabularies]
+
     def ordered(self) -> list[tuple[str, str, object]]:
         """``(kind, feature, spec)`` in vector order; spec is (mean, std) or the vocabulary list."""
         by_name = {f: ("zscore", f, (m, s)) for f, m, s in self.numeric}
         by_name.update({f: ("vocabulary", f, v) for f, v in self.vocabularies})
-        names = self.layout or [f for f, _, _ in self.numeric] + [f for f, _ in self.vocabularies]
-        return [by_name[n] for n in names]
+        return [by_name[n] for n in self._names()]
 
     @classmethod
     def load(cls, transforms: DataFrame, model_version: str) -> "FittedTransform":
         return cls.from_rows(transforms.where(F.col("model_version") == model_version).collect())
 
-    def _all_inlined(self) -> None:
-        if self.large:
-            raise ValueError(f"the vocabularies of {sorted(self.large)} are too large for a dense vector; use their indices")
+    def categorical(self) -> list[tuple[str, int]]:
+        """Each categorical feature and its number of entries, in vector order."""
+        sizes = {**self.sizes, **{f: len(v) for f, v in self.vocabularies}}
+        return [(f, sizes[f]) for f in self._names() if f in sizes]
 
     @property
     def width(self) -> int:
-        return len(self.numeric) + sum(len(v) for _, v in self.vocabularies)
+        return len(self.numeric) + sum(n for _, n in self.categorical())
 
     # ---- application ---------------------------------------------------------------
     def zscore(self, feature: str) -> Column:
@@ -155,18 +171,54 @@ class FittedTransform:
 
     def indices(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
         """Add each category's vocabulary index; large vocabularies are joined."""
-        out = df.withColumns({f"{f}{suffix}": self.index(f).cast("int") for f, _ in self.vocabularies})
-        for f, vocab in self.large.items():
-            out = vocabulary_index_join(out, vocab, f, f"{f}{suffix}")
+        lists = dict(self.vocabularies)
+        inlined = [f for f, v in lists.items() if f not in self.large and len(v) <= MAX_LITERAL_VOCABULARY]
+        out = df.withColumns({f"{f}{suffix}": self.index(f).cast("int") for f in inlined})
+        for f, _ in self.categorical():
+            if f not in inlined:
+                table = self.large.get(f)
+                if table is None:
+                    table = df.sparkSession.createDataFrame([(f, v, i) for i, v in enumerate(lists[f])], "feature string, value string, index int")
+                out = vocabulary_index_join(out, table, f, f"{f}{suffix}")
         return out
 
+    def encoded(self, df: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+        """``*keep, numbers, categories``: the feature vector without its zeros.
+
+        ``numbers`` are the z-scores.  ``categories`` has, for each categorical
+        feature, the place of its value among the entries of all vocabularies
+        in vector order, -1 for an unknown value.
+        """
+        places, first = [], 0
+        for f, n in self.categorical():
+            places.append(F.when(F.col(f"{f}__at") >= 0, F.col(f"{f}__at") + first).otherwise(-1))
+            first += n
+        numbers = [self.zscore(f) for f in self._names() if f in {name for name, _, _ in self.numeric}]
+        return self.indices(df, "__at").select(*keep, F.array(*numbers).cast("array<double>").alias("numbers"),
+                                               F.array(*places).cast("array<int>").alias("categories"))
+
     def feature_vector(self) -> Column:
-        """Scaled numerics, then one-hot indicators, in vector order (NULL z-scores kept as NULL elements)."""
-        self._all_inlined()
+        """Scaled numerics, then one-hot indicators, in vector order (NULL z-scores kept as NULL elements).
+
+        For vocabularies that are inlined; :meth:`with_vector` takes any.
+        """
         parts = [F.array(self.zscore(f)) if kind == "zscore" else self.one_hot(f)
                  for kind, f, _ in self.ordered()]
         return F.concat(*parts) if parts else F.array().cast("array<double>")
 
+    def with_vector(self, df: DataFrame, name: str = "features") -> DataFrame:
+        """Add the dense feature vector."""
+        if all(n <= MAX_LITERAL_VOCABULARY and f not in self.large for f, n in self.categorical()):
+            return df.withColumn(name, self.feature_vector())
+        numeric, sizes = {f for f, _, _ in self.numeric}, dict(self.categorical())
+        parts = [F.array(self.zscore(f)) if f in numeric else _indicators(F.col(f"{f}__at"), sizes[f]) for f in self._names()]
+        return self.indices(df, "__at").withColumn(name, F.concat(*parts)).drop(*[f"{f}__at" for f in sizes])
+
+
+def _indicators(index: Column, n: int) -> Column:
+    """``n`` zeros with a one at ``index``, if that is among them."""
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: (i == index).cast("double")) if n else F.array().cast("array<double>")
+
 
 def vocabulary_index_join(df: DataFrame, vocab: DataFrame, feature: str, out: str) -> DataFrame:
     """Index lookup for vocabularies too large to inline: a left join on the exact value."""
@@ -196,5 +248,4 @@ class FeatureScalerModel(Model):
         self.output = output
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        with_vec = dataset.withColumn(self.output, self.fitted.feature_vector())
-        return self.fitted.indices(self.fitted.transform(with_vec))
+        return self.fitted.indices(self.fitted.transform(self.fitted.with_vector(dataset, self.output)))

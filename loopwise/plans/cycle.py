@@ -170,8 +170,7 @@ class TrainingCycle:
         """Fit scaling and vocabularies on train only; write transformed examples of every split."""
         prepared = self.spark.read.parquet(f"{self.run_dir}/prepared")
         fitted = FittedTransform.fit(prepared.where(F.col("split") == "train"), NUMERIC, CATEGORICAL)
-        examples = prepared.select("row_id", "split", fitted.feature_vector().alias("features"),
-                                   F.col("count").alias("label"))
+        examples = fitted.encoded(prepared, ["row_id", "split", F.col("count").alias("label")])
         write_examples(examples, f"{self.run_dir}/transformed", fitted.to_frame(self.spark, "pending"))
         return f"feature width {fitted.width}", float(fitted.width)
 

@@ -93,7 +93,7 @@ LEFT JOIN vocab d ON d.feature = 'daytype' AND d.value = p.daytype
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's feature vector: z-scored numerics then one-hot categories."""
     prepared, fitted = fitted_transform(spark, data_dir)
-    return prepared.select("row_id", "split", fitted.feature_vector().alias("features"), "count")
+    return fitted.with_vector(prepared).select("row_id", "split", "features", "count")
 
 
 _Z = " ".join(f"""
@@ -218,9 +218,8 @@ SELECT k AS request_id, model_version, prediction FROM scored
 def score_test_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared test rows scored by every stored network through its own transform."""
     test = prepared_demand(spark, data_dir).where(F.col("split") == "test")
-    nets = M.load_networks(read_table(spark, data_dir, "model_weights"),
-                           read_table(spark, data_dir, "model_transforms"))
-    scored = M.score(test, nets, ["row_id", "season", "weather", "daytype", "count"])
+    scored = M.score_stored(test, read_table(spark, data_dir, "model_weights"), read_table(spark, data_dir, "model_transforms"),
+                            ["row_id", "season", "weather", "daytype", "count"])
     return scored.select("row_id", "model_version", "season", "weather", "daytype", "count", "prediction")
 
 

@@ -11,7 +11,7 @@ from loopwise.operators import tuning as TU
 from loopwise.plans.model_jobs import CATEGORICAL, NUMERIC
 from loopwise.plans.common import prepared_demand
 from loopwise.operators.features import FittedTransform
-from loopwise.session import new_work_folder
+from loopwise.session import new_work_folder, written
 
 DEFAULT_TRAINING = TR.TrainConfig(hidden=(16, 16, 16), batch_size=16, epochs=10, learning_rate=0.001,
                                   optimizer="adam", seed=1)
@@ -22,7 +22,7 @@ def training_inputs(spark: SparkSession, data_dir: str):
     prepared = prepared_demand(spark, data_dir)
     train = prepared.where(F.col("split") == "train")
     fitted = FittedTransform.fit(train, NUMERIC, CATEGORICAL)
-    rows = train.select("row_id", fitted.feature_vector().alias("features"), F.col("count").alias("label"))
+    rows = fitted.encoded(train, ["row_id", F.col("count").alias("label")])
     return prepared, fitted, rows
 
 
@@ -39,7 +39,7 @@ def train_demand_regressor(spark: SparkSession, data_dir: str, cfg: TR.TrainConf
     together with its transform.
     """
     prepared, fitted, rows = training_inputs(spark, data_dir)
-    val = prepared.where(F.col("split") == "val")
+    val = written(prepared.where(F.col("split") == "val"), "validation-rows")
     folder = new_work_folder(spark, "train")
     trained = TR.Trainer(cfg, folder).fit(rows, fitted, validation=val, model_version="trained")
     TR.MLPRegressionModel(trained.network).save(f"{folder}/model")
@@ -52,10 +52,11 @@ def training_history(spark: SparkSession, data_dir: str, cfg: TR.TrainConfig = D
                      stop_after: int = 2) -> DataFrame:
     """Validation RMSE after every round; the run stops after ``stop_after`` rounds and resumes."""
     prepared, fitted, rows = training_inputs(spark, data_dir)
-    val = prepared.where(F.col("split") == "val")
+    val = written(prepared.where(F.col("split") == "val"), "validation-rows")
     trainer = TR.Trainer(cfg, new_work_folder(spark, "history"))
-    trainer.fit(rows, fitted, validation=val, max_rounds=stop_after)
-    done = trainer.fit(rows, fitted, validation=val)
+    shards = TR.shard_rows(rows, cfg=cfg)
+    trainer.fit(shards, fitted, validation=val, max_rounds=stop_after)
+    done = trainer.fit(shards, fitted, validation=val)
     return spark.createDataFrame([(h["round"], h["n_rows"], h["train_loss"], h["val_rmse"]) for h in done.history],
                                  "round int, n_rows long, train_loss double, val_rmse double")
 
@@ -64,7 +65,7 @@ def tune_demand_regressor(spark: SparkSession, data_dir: str, max_trials: int =
                           epochs: int = 3) -> DataFrame:
     """Search layer widths and batch size over parallel trials with median early stopping."""
     prepared, fitted, rows = training_inputs(spark, data_dir)
-    val = prepared.where(F.col("split") == "val")
+    val = written(prepared.where(F.col("split") == "val"), "validation-rows")
     base = TR.TrainConfig(epochs=epochs, learning_rate=DEFAULT_TRAINING.learning_rate, seed=1)
     table, _ = TU.tune(rows, fitted, val, base, new_work_folder(spark, "tune"), max_trials=max_trials,
                        parallel=parallel)

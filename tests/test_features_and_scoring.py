@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loopwise.operators import features as FT
 from loopwise.operators import model as M
@@ -73,12 +74,26 @@ def test_network_forward_matches_hand_computation():
     assert np.isnan(pred[1])
 
 
-def test_one_hot_is_exact_and_handles_duplicates():
+def test_categories_match_exactly_and_repeated_entries_add_up():
     values = np.array(["a", "A", None, " a", "b"], dtype=object)
-    got = M.one_hot(values, ["a", "b"])
-    assert got.tolist() == [[1, 0], [0, 0], [0, 0], [0, 0], [0, 1]]
-    dup = M.one_hot(values, ["a", "a"])
-    assert dup.tolist() == [[1, 1], [0, 0], [0, 0], [0, 0], [0, 0]]
+    for vocabulary, expected in ((["a", "b"], [2, 0, 0, 0, 3]), (["a", "a"], [5, 0, 0, 0, 0])):
+        net = M.Network("v", FT.FittedTransform(vocabularies=[("c", vocabulary)]), [(np.array([[2.0, 3.0]]), np.zeros(1))])
+        assert net.predict({"c": values}).tolist() == expected
+
+
+def test_any_number_of_models_is_scored(spark):
+    """Model i predicts i + x, or i + x + 1 for a known category."""
+    n = 50_000
+    ids = spark.range(n).select(F.format_string("m%05d", "id").alias("model_version"), "id")
+    weights = ids.select("model_version", F.lit(1).alias("layer"), F.lit(0).alias("unit"), F.array(F.lit(1.0), F.lit(1.0)).alias("weights"),
+                         F.col("id").cast("double").alias("bias"))
+    number = ids.selectExpr("model_version", "'x' AS feature", "'zscore' AS kind", "0 AS position", "0D AS mean", "1D AS std", "CAST(NULL AS array<string>) AS vocabulary")
+    category = ids.selectExpr("model_version", "'c'", "'vocabulary'", "1", "CAST(NULL AS double)", "CAST(NULL AS double)", "array('known')")
+    rows = spark.createDataFrame([(1, 0.5, "known"), (2, 0.25, "new"), (3, None, "known")], "row_id long, x double, c string")
+    scored = M.score_stored(rows, weights, number.union(category), ["row_id"], parameters_at_once=60_000)
+    wrong = F.when(F.col("row_id") == 3, F.col("prediction").isNotNull()).otherwise(
+        ~F.col("prediction").eqNullSafe(F.substring("model_version", 2, 5).cast("double") + F.when(F.col("row_id") == 1, 1.5).otherwise(0.25)))
+    assert scored.agg(F.count("*"), F.count_distinct("model_version"), F.count_if(wrong)).first()[:] == (3 * n, n, 0)
 
 
 def test_a_large_vocabulary_is_joined(spark):
@@ -90,3 +105,13 @@ def test_a_large_vocabulary_is_joined(spark):
     assert known.select("word_index").distinct().count() == 20_000
     assert known.selectExpr("min(word_index)", "max(word_index)").first()[:] == (0, 19_999)
     assert indexed.where("word = 'new'").select("word_index", "parity_index").first()[:] == (-1, -1)
+
+
+def test_vectors_of_a_large_vocabulary(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("b", None), (None, 2.0)], "word string, x double")
+    small, large = FT.FittedTransform.fit(rows, ["x"], ["word"]), FT.FittedTransform.fit(rows, ["x"], ["word"], max_vocabulary=1)
+    assert large.large and not small.large and large.width == small.width == 3
+    vectors = lambda fitted: sorted(map(str, fitted.with_vector(rows).select("word", "x", "features").collect()))
+    assert vectors(large) == vectors(small)
+    assert [tuple(r) for r in large.encoded(rows, ["word"]).where("word = 'a'").collect()] == [("a", [(1 - 2) / small.numeric[0][2]], [1])]
+    assert [r["vocabulary"] for r in large.to_frame(spark, "m").where("kind = 'vocabulary'").collect()] == [["b", "a"]]

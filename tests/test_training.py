@@ -8,26 +8,59 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loopwise.functions.permute import permuted
 from loopwise.operators import evaluate as E
 from loopwise.operators import training as TR
 from loopwise.operators import tuning as TU
 from loopwise.operators import model as M
+from loopwise.operators.features import FittedTransform
 from loopwise.plans import evaluation_jobs as EJ
 from loopwise.plans import training_jobs as J
 
 
 def test_gradient_matches_finite_differences():
-    shapes = TR.Shapes([3, 4, 2, 1])
+    shapes = TR.Shapes(3, 5, (4, 2))
     params = TR.init_params(shapes, 0) + 0.01
     rng = np.random.default_rng(1)
-    x, y = rng.normal(size=(5, 3)), rng.normal(size=5)
-    loss, grad = TR._loss_and_grad(shapes.unflatten(params), x, y)
+    x, y, c = rng.normal(size=(5, 3)), rng.normal(size=5), np.array([[0, 3], [1, -1], [-1, -1], [0, 4], [1, 3]])
+    loss, dense, used, rows = TR.gradient(shapes, params, x, c, y)
+    grad = np.concatenate([dense, np.zeros(shapes.n_params - shapes.n_dense)])
+    shapes.rows(grad)[used] = rows
     eps = 1e-6
-    for i in range(0, shapes.n_params, 3):
+    for i in range(shapes.n_params):
         p2 = params.copy()
         p2[i] += eps
-        l2, _ = TR._loss_and_grad(shapes.unflatten(p2), x, y)
-        assert (l2 - loss) / eps == pytest.approx(grad[i], rel=1e-3, abs=1e-5)
+        assert (TR.gradient(shapes, p2, x, c, y)[0] - loss) / eps == pytest.approx(grad[i], rel=1e-3, abs=1e-5)
+
+
+def test_permutation_is_complete_and_shuffles():
+    for n in (1, 2, 3, 7, 16, 1000, 65_537):
+        moved = permuted(np.arange(n), n, 5)
+        assert sorted(moved.tolist()) == list(range(n))
+    assert (permuted(np.arange(1000), 1000, 5) != permuted(np.arange(1000), 1000, 6)).mean() > 0.9
+    moved = permuted(np.arange(65_536), 65_536, 1)
+    # Neighbours land anywhere: their mean distance is that of random pairs, a third of the range.
+    assert np.abs(np.diff(moved)).mean() == pytest.approx(65_536 / 3, rel=0.02)
+
+
+def test_one_vector_is_left_of_any_number_of_shards(spark):
+    vectors = np.random.default_rng(0).normal(size=(300, 5))
+    parts = spark.createDataFrame([(p, s, s, 1.0, vectors[s, 3 * p:3 * p + 3].tobytes()) for s in range(300) for p in range(2)], TR.SUMS)
+    total, n, loss = TR.summed(parts, 300)
+    np.testing.assert_allclose(total, vectors.sum(axis=0))
+    assert (n, loss) == (sum(range(300)), 300.0)
+    again, _, _ = TR.summed(parts.repartition(7), 300)
+    assert (again == total).all()
+
+
+def test_a_large_vocabulary_trains_and_scores(spark, tmp_path):
+    """Made-up words: the label is the word's number modulo 2, and each of 20,000 words comes three times."""
+    rows = spark.range(60_000).selectExpr("id AS row_id", "concat('w', id % 20000) AS word", "id % 2 AS count", "rand(1) AS x")
+    fitted = FittedTransform.fit(rows, ["x"], ["word"])
+    cfg = TR.TrainConfig(hidden=(8, 8, 8), batch_size=64, epochs=6, learning_rate=0.03, shards=1)
+    trained = TR.Trainer(cfg, str(tmp_path)).fit(fitted.encoded(rows, ["row_id", F.col("count").alias("label")]), fitted)
+    error = M.score(rows, {"t": trained.network}, ["count"]).selectExpr("sqrt(avg(pow(prediction - count, 2)))").first()[0]
+    assert trained.network.transform.width == 20_001 and error < 0.1
 
 
 def test_batches_are_complete_and_repeatable(spark, sf0001):
@@ -90,6 +123,36 @@ def test_bayesian_tuning_runs_every_trial(spark, sf0001):
     assert set(results) == {1, 2, 3, 4}
 
 
+@pytest.mark.parametrize("after", [1, 3, 5])
+def test_a_search_stopped_at_any_point_ends_with_the_same_trials(spark, sf0001, tmp_path, monkeypatch, after):
+    prepared, fitted, rows = J.training_inputs(spark, sf0001)
+    val = prepared.where(F.col("split") == "val")
+    shards = TR.shard_rows(rows)
+    search = lambda folder: sorted(map(tuple, TU.tune(shards, fitted, val, TR.TrainConfig(epochs=3, learning_rate=0.003), str(tmp_path / folder),
+                                                     max_trials=3, parallel=1)[0].collect()))
+    whole = search("whole")
+    done, one_round = [], TR.Trainer._round
+
+    def failing(*args):
+        if len(done) == after:
+            raise RuntimeError("stopped for the test")
+        done.append(1)
+        return one_round(*args)
+
+    monkeypatch.setattr(TR.Trainer, "_round", failing)
+    with pytest.raises(RuntimeError):
+        search("stopped")
+    monkeypatch.undo()
+    assert search("stopped") == whole == search("stopped")
+
+
+def test_a_run_stopped_for_good_stays_stopped(spark, sf0001, tmp_path):
+    _, fitted, rows = J.training_inputs(spark, sf0001)
+    trainer = TR.Trainer(TR.TrainConfig(epochs=3), str(tmp_path))
+    assert len(trainer.fit(rows, fitted, on_round=lambda rnd, score: rnd < 1).history) == 2
+    assert len(trainer.fit(rows, fitted).history) == 2
+
+
 def test_regressor_estimator_save_and_load(spark, sf0001, tmp_path):
     prepared = J.prepared_demand(spark, sf0001)
     train = prepared.where((F.col("split") == "train") & F.col("count").isNotNull())

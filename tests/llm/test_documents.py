@@ -138,14 +138,41 @@ def test_line_counts_can_be_undone(spark):
                                  "doc_id long, text string")
     lines = line_dedup.document_lines(docs)
     index = line_dedup.LineIndex(spark, new_work_folder(spark, "test-lines"), 4)
-    counts = lambda: sorted((r["holders"], r["first"]) for r in index.holders().collect())
+    counts = lambda: sorted((r["holders"], r["first"]) for r in index.shared().collect())
     index.add(lines.where("id > 1"))
     before = counts()
     index.add(lines.where("id = 1"))
-    assert counts() == [(1, 1), (1, 2), (3, 1)]
+    assert counts() == [(3, 1)]
     index.remove(spark.createDataFrame([(1,), (99,)], "id long"))
-    assert counts() == before == [(1, 2), (2, 2)]
-    assert line_dedup.LineIndex(spark, index.folder, 4).steps == 3
+    assert counts() == before == [(2, 2)]
+    index.remove(spark.createDataFrame([(2,), (3,)], "id long"))
+    index.add(lines.where("id = 1"))
+    assert counts() == []
+    index.add(lines.where("id = 2"))
+    assert counts() == [(2, 1)]
+    assert line_dedup.LineIndex(spark, index.folder, 4).steps == 6
+
+
+def test_only_lines_that_a_filter_knows_are_counted(spark):
+    texts = spark.range(2000).selectExpr("id AS doc_id", "concat('a line of its own ', id, '\n', 'one of fifty lines ', id % 50) AS text")
+    lines = line_dedup.document_lines(texts)
+    index = line_dedup.LineIndex(spark, new_work_folder(spark, "test-lines"), 4)
+    index.add(lines.where("id < 1000"))
+    index.add(lines.where("id >= 1000"))
+    suspects = index.suspects()
+    assert 50 <= suspects.count() < 60 and index.shared().count() == 50
+    assert index.references().join(suspects, "key", "left_semi").count() < 2100 < index.references().count() == 4000
+
+
+def test_rows_that_share_an_id_lose_their_own_repeated_lines_only(spark):
+    rows = [(1, "first of the lines\nonly in document one"), (2, "only in the one row\nfirst of the lines"), (2, "first of the lines\nonly in the other row"),
+            (2, "twice under one id"), (2, "twice under one id\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lines = line_dedup.document_lines(docs)
+    index = line_dedup.LineIndex(spark, new_work_folder(spark, "test-lines"), 4)
+    index.add(lines)
+    left = sorted(r["text"] for r in line_dedup.drop_repeated_lines(docs, index, lines).collect())
+    assert left == sorted([rows[0][1], "only in the one row", "only in the other row", rows[3][1], rows[4][1]])
 
 
 def test_shards_are_even_and_gapless(spark, sf001, texts):

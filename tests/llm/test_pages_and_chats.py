@@ -95,6 +95,27 @@ def test_secrets_of_any_case_local_phones_and_cards_of_any_length(spark):
 
 
 def test_contested_surrogates_are_drawn_again(spark):
-    rows = spark.range(3000).selectExpr("'name' AS kind", "concat('m:Name', id) AS value")
+    rows = spark.range(3000).selectExpr("'name' AS kind", "concat('Name', id) AS value", "id % 2 = 0 AS female")
     drawn = surrogates.surrogate_dictionary(rows, "k")
     assert drawn.select("surrogate").distinct().count() == drawn.count() == 3000
+
+
+def test_a_format_without_free_values_comes_to_an_end(spark):
+    """All 10,000 numbers of the form +1dddd, and all but one of those of the form +2dddd, are in use."""
+    rows = spark.range(19_999).selectExpr("'phone' AS kind", "concat('+', 1 + id div 10000, lpad(id % 10000, 4, '0')) AS value", "false AS female")
+    drawn = surrogates.surrogate_dictionary(rows, "k").collect()
+    assert len({r["surrogate"] for r in drawn}) == len({r["value"] for r in drawn}) == len(drawn) == 19_999
+    assert all(r["surrogate"] != r["value"] and r["surrogate"][:2] == r["value"][:2] and len(r["surrogate"]) == 6 for r in drawn)
+
+
+def test_long_and_short_forms_of_a_name_agree(spark):
+    # People made up for the test.
+    rows = [(1, "Mr John Smith came. John Smith said so. Mr Smith left, then Smith slept."), (2, "Mrs Rose Baker saw a rose. Rose saw Baker. Smithson, Smith."),
+            (3, ""), (4, "Mr Smith " + "and so on " * 200_000)]
+    found = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    first, last = re.match(r"Mr (\w+) (\w+) came", found[1]).groups()
+    assert found[1] == f"Mr {first} {last} came. {first} {last} said so. Mr {last} left, then {last} slept." and "John" not in found[1]
+    rose, baker = re.match(r"Mrs (\w+na) (\w+) saw a rose", found[2]).groups()
+    assert found[2] == f"Mrs {rose} {baker} saw a rose. Rose saw {baker}. Smithson, Smith."
+    assert found[3] == "" and found[4] == f"Mr {last} " + "and so on " * 200_000
+    assert surrogates.replace_entities(spark.createDataFrame([], "doc_id long, text string, kind string"), "k").count() == 0

@@ -8,6 +8,7 @@ get their mark and indent, and the cells of a table line up.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -138,14 +139,23 @@ def render(page: str) -> str:
     """The visible text of one page."""
     root = _Box()
     stack = [("", "", root, False, False)]  # name, attributes, box, hidden, preformatted
+    opened = Counter()
+
+    def open_(name: str, *rest) -> None:
+        opened[name] += 1
+        stack.append((name, *rest))
 
     def close_to(depth: int) -> None:
         while len(stack) > depth:
             name, attributes, box, hidden, _ = stack.pop()
+            opened[name] -= 1
             if name in BLOCKS and not hidden:
                 _close(name, attributes, box, stack[-1][2])
 
     def find(names: set[str], limits: set[str]) -> int:
+        # Most end tags without a start are told by the counts, however deep the page is.
+        if not any(opened[name] for name in names):
+            return 0
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] in names:
                 return depth
@@ -226,13 +236,13 @@ def render(page: str) -> str:
         if name in ("tr", "td", "th", "thead", "tbody", "tfoot") and not find({"table"}, set()):
             name = "div"
         elif name in ("td", "th") and stack[-1][0] != "tr":
-            stack.append(("tr", "", _Box(), hidden, kept))
+            open_("tr", "", _Box(), hidden, kept)
         if name in BLOCKS:
             box = _Box()
             if name == "ol":
                 first = _START.search(attributes)
                 box.count = int(first[1]) if first else 1
-        stack.append((name, attributes, box, hidden, kept or name == "pre"))
+        open_(name, attributes, box, hidden, kept or name == "pre")
     close_to(1)
     root.end_line()
     return "\n".join(root.lines)

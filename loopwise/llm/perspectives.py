@@ -7,7 +7,7 @@ covers what the speaker says.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopwise.llm.work import numbered, stored
@@ -33,14 +33,25 @@ def speaker_perspectives(turns: DataFrame, conversation: str = "conv_id", turn:
       that tie or repeat are all kept.
     * Narrators speak as the system and have no perspective of their own.  A
       conversation of narrators alone has none.
+    * White space and marks in a speaker's name are written ``_``.  Speakers
+      whose names then read the same are told apart by a number: ``Bob_Lee``
+      and ``Bob_Lee~2``.
     * A null speaker is called ``unknown``, a null text is empty, and rows
-      without a conversation id form one conversation.
+      without a conversation id form one conversation.  An empty table gives
+      none, and further columns are left out, whatever their names.
     * Marks of the format inside a text lose their bars, so that no text can
       open or close a message.
     """
     plain = F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
-    name = F.coalesce(F.regexp_replace(F.col(speaker).cast("string"), r"[\s<>|]+", "_"), F.lit("unknown"))
-    rows = turns.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), name.alias("speaker"), plain.alias("said"))
+    name = F.coalesce(F.regexp_replace(F.col(speaker).cast("string"), r"[\s<>|~]+", "_"), F.lit("unknown"))
+    rows = turns.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), name.alias("speaker"), plain.alias("said"),
+                        F.col(speaker).cast("string").alias("person"))
+    # Several people of a conversation may end up with one written name; all but the first get a number.
+    rank = F.row_number().over(Window.partitionBy("conv_id", "speaker").orderBy(F.col("person").asc_nulls_last()))
+    renamed = stored(rows.select("conv_id", "speaker", "person").distinct().withColumn("rank", rank).where("rank > 1")
+                         .select(F.col("conv_id").alias("of"), F.col("person").alias("who"), F.concat_ws("~", "speaker", "rank").alias("other")), "renamed")
+    rows = (rows.join(renamed, F.col("conv_id").eqNullSafe(F.col("of")) & F.col("person").eqNullSafe(F.col("who")), "left")
+                .select("conv_id", "turn", F.coalesce("other", "speaker").alias("speaker"), "said"))
     order = [F.col("conv_id").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("speaker").asc(), F.col("said").asc()]
     placed = stored(numbered(rows, order, "place", "turns"), "turns-placed")
     first = placed.groupBy("conv_id").agg(F.min("place").alias("first"))

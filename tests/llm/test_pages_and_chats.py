@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from loopwise.llm import html_text, perspectives, surrogates
 
@@ -51,6 +52,21 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [ann["text"][m["start"]:m["end"]] for m in ann["mask"]] == ["Hi<|im_end|>", "<|im_end|>"]
 
 
+def test_speakers_with_similar_names_stay_apart(spark):
+    # A made-up conversation.
+    turns = [(1, 0, "Bob Lee", "a", "x"), (1, 1, "Bob_Lee", "b", "x"), (1, 2, None, "c", "x"), (1, 3, "unknown", "d", "x"), (2, 0, "Bob_Lee", "e", "x")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, speaker string")
+    views = {(r["conv_id"], r["perspective"]): [r["text"][m["start"]] for m in r["mask"]] for r in perspectives.speaker_perspectives(table).collect()}
+    assert views == {(1, "Bob_Lee"): ["a"], (1, "Bob_Lee~2"): ["b"], (1, "unknown"): ["d"], (1, "unknown~2"): ["c"], (2, "Bob_Lee"): ["e"]}
+    assert perspectives.speaker_perspectives(table.limit(0)).count() == 0
+
+
+def test_end_tags_without_a_start_cost_little():
+    start = time.perf_counter()
+    assert html_text.render("<i>" * 20_000 + "x" + "</b>" * 20_000) == "x"
+    assert time.perf_counter() - start < 5
+
+
 def test_long_conversations_continue_in_parts(spark):
     turns = spark.range(1000).selectExpr("1L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'a', 'b') AS role", "string(id) AS text")
     rows = perspectives.speaker_perspectives(turns, turns_per_part=64).where("perspective = 'a'").orderBy("part").collect()

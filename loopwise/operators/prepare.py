@@ -109,32 +109,6 @@ def with_positions(df: DataFrame, order_by: Sequence[str], partitions: int | Non
     return positioned.drop("_pid", "_idx"), total
 
 
-def with_cumulative_weight(df: DataFrame, order_by: Sequence[str], weight: str,
-                           partitions: int | None = None) -> DataFrame:
-    """Add ``cum_before``: the sum of ``weight`` over all rows before this one in ``order_by`` order.
-
-    Like :func:`with_positions` but weighted: rows are range partitioned and
-    numbered inside their partition, written once, summed per partition
-    (offsets collected from one row per partition), and each row adds the
-    weights before it inside its own range slice.
-    """
-    spark = df.sparkSession
-    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
-    ranged = (ranged.sortWithinPartitions(*order_by)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    folder = new_work_folder(spark, "cumulative")
-    ranged.write.mode("overwrite").parquet(folder)
-    stored = spark.read.parquet(folder)
-    sums = {r["_pid"]: r["w"] for r in stored.groupBy("_pid").agg(F.sum(weight).alias("w")).collect()}
-    offsets = _offsets(sums, max(sums, default=-1) + 1)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1) \
-        if offsets else F.lit(0).cast("long")
-    w = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long")
-    return stored.withColumn("cum_before", offset + before).drop("_pid", "_idx")
-
-
 def cut_keys(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float], coarse: Column | None = None) -> list[list[str] | None]:
     """The order key, as text, of the first row at or beyond each cut of the distinct keys; None past the last row.
 

@@ -9,14 +9,19 @@ only per-feature summaries are combined afterwards.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.columns import long_form, names_frame, valid_double
 
-APPROX_ACCURACY = 10000  # rank error of percentile_approx is at most 1/accuracy of the count
+# A sketch of this size places a value within 0.13 percent of its rank; three times that is allowed for.
+SKETCH_SIZE = 4096
+RANK_ERROR = 0.004
+# Values that a feature's brackets may hold when they are counted one by one.
+MOST_VALUES = 5_000_000
 
 
 def _wide_to_long(wide: DataFrame, features: Sequence[str], fields: dict[str, str]) -> DataFrame:
@@ -27,59 +32,119 @@ def _wide_to_long(wide: DataFrame, features: Sequence[str], fields: dict[str, st
     return wide.select(F.inline(F.array(*structs)))
 
 
-def numeric_value_counts(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature, value, c`` over every value of each feature, NULL and NaN included.
+def _cut(v: Column, brackets: list[tuple[float, float]]) -> tuple[Column, Column]:
+    """Which bracket, or which gap before, between or after them, a value lies in; and the value if in a bracket."""
+    place, kept = F.lit(2 * len(brackets)), F.lit(None).cast("double")
+    for i, (low, high) in reversed(list(enumerate(brackets))):
+        place = F.when(v < low, 2 * i).when(v <= high, 2 * i + 1).otherwise(place)
+        kept = F.when(v < low, F.lit(None)).when(v <= high, v).otherwise(kept)
+    return place, kept
 
-    The one scan of the rows behind the exact numeric profiles: partial
-    aggregation folds repeated values before the shuffle, the table is
-    written once to the work folder, and every statistic afterwards reads
-    this table of distinct values.
-    """
-    from loopwise.session import new_work_folder
 
-    long = long_form(df, features, "double")
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    folder = new_work_folder(df.sparkSession, "value-counts")
-    counts.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+def _joined(brackets: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """The same values in brackets that don't overlap."""
+    out: list[tuple[float, float]] = []
+    for low, high in sorted(brackets):
+        if out and low <= out[-1][1]:
+            out[-1] = (out[-1][0], max(high, out[-1][1]))
+        else:
+            out.append((low, high))
+    return out
 
 
-def summary_from_counts(counts: DataFrame, features: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
-    """Per feature: present, NaN and zero counts, and moments, extremes and exact quantiles of valid values.
+def _values_at(df: DataFrame, ranks: dict[str, list[int]], brackets: dict[str, list[tuple[float, float]]]) -> dict[tuple[str, int], float | None]:
+    """The value at each 0-based rank of each feature, None where it lies outside the brackets.
 
-    The variance is a second pass over the distinct values around the mean
-    (numerically stable), joined to a per-feature table that is bounded by
-    the feature list.
+    One scan counts the values in the brackets one by one, those between them together.
+    """
+    parts = []
+    for f in ranks:
+        v = valid_double(f)
+        place, kept = _cut(v, brackets[f])
+        parts.append(F.struct(F.lit(f).alias("feature"), v.isNotNull().alias("some"), place.alias("place"), kept.alias("value")))
+    counts = df.select(F.inline(F.array(*parts))).where("some").groupBy("feature", "place", "value").agg(F.count(F.lit(1)).alias("n"))
+    wanted = F.create_map(*[x for f, r in ranks.items() for x in (F.lit(f), F.array(*[F.lit(k).cast("long") for k in r]))])
+    # A feature has no more rows here than its brackets have values, which is bounded.
+    upto = F.sum("n").over(Window.partitionBy("feature").orderBy("place", "value"))
+    hits = F.filter(wanted[F.col("feature")], lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
+    found = counts.withColumn("upto", upto).select("feature", "value", F.explode(hits).alias("rank"))
+    return {(r["feature"], r["rank"]): r["value"] for r in found.collect()}
+
+
+def _quantiles(df: DataFrame, features: Sequence[str], qs: Sequence[float], also: Sequence[Column] = (),
+               most_values: int = MOST_VALUES) -> tuple[dict[str, list[float]], Row]:
+    """Exact quantiles of each feature that has values, and the result of the aggregates ``also``.
+
+    Quantile q is the value at position q (n - 1), interpolated linearly.  A
+    sketch of all values brackets each position; while too many values are
+    left in the brackets, they are sketched in turn.  A last scan counts what
+    the brackets hold, so the result is exact, and nothing is sorted but that.
     """
-    spark = counts.sparkSession
-    valid = counts.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    v, c = F.col("value"), F.col("c")
-    first = counts.groupBy("feature").agg(
-        F.sum(F.when(v.isNotNull(), c).otherwise(0)).alias("n_present"),
-        F.sum(F.when(F.isnan(v), c).otherwise(0)).alias("n_nan"),
-        F.sum(F.when(v == 0, c).otherwise(0)).alias("n_zero"),
-        F.sum(F.when(v.isNotNull() & ~F.isnan(v), c).otherwise(0)).alias("n"),
-        F.sum(F.when(v.isNotNull() & ~F.isnan(v), c * v)).alias("_sum"),
-        F.min(F.when(~F.isnan(v), v)).alias("min"), F.max(F.when(~F.isnan(v), v)).alias("max"))
-    first = first.withColumn("mean", F.when(F.col("n") > 0, F.col("_sum") / F.col("n")))
-    sq = (valid.join(F.broadcast(first.select("feature", "mean")), "feature")
-          .groupBy("feature").agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss")))
-    quant = quantiles_from_counts(valid, list(quantiles.values()))
-    qcols = [F.max(F.when(F.col("i") == k, F.col("value"))).alias(name) for k, name in enumerate(quantiles)]
-    base = names_frame(spark, list(features), with_order=True)
-    return (base.join(first, "feature", "left").join(sq, "feature", "left")
-            .join(quant.groupBy("feature").agg(*qcols), "feature", "left").orderBy("ordinal"))
+    spark = df.sparkSession
+    everything = [(-math.inf, math.inf)]
+    brackets = {f: everything for f in features}
+    ranks: dict[str, list[int]] = {}
+    first = None
+    while True:
+        aggs = []
+        for f in brackets:
+            v = valid_double(f)
+            for i, (low, high) in enumerate(brackets[f]):
+                inside = F.when((v >= low) & (v <= high), v)
+                aggs += [F.count_if(v < low).alias(f"{f}__{i}__below"), F.count(inside).alias(f"{f}__{i}__inside"),
+                         F.kll_sketch_agg_double(inside, F.lit(SKETCH_SIZE)).alias(f"{f}__{i}__sketch")]
+        found = df.agg(*aggs, *(also if first is None else ())).first()
+        if first is None:
+            first = found
+            sizes = {f: found[f"{f}__0__inside"] for f in features}
+            ranks = {f: sorted({r for q in qs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))}) for f, n in sizes.items() if n}
+            brackets = {f: everything for f in ranks}
+            if not ranks:
+                return {}, first
+        asked, wide = [], {}
+        for f in ranks:
+            wide[f] = 0.0
+            for i in range(len(brackets[f])):
+                below, n, sketch = (found[f"{f}__{i}__{x}"] for x in ("below", "inside", "sketch"))
+                near = RANK_ERROR + 2 / max(n, 1)
+                for r in ranks[f]:
+                    if below <= r < below + n:
+                        at = (r - below + 0.5) / n
+                        asked.append((f, F.kll_sketch_get_quantile_double(F.lit(bytes(sketch)), F.array(
+                            F.lit(max(0.0, at - near)), F.lit(min(1.0, at + near))))))
+                        wide[f] += 2 * near * n
+        edges = spark.range(1).select(*[c.alias(str(i)) for i, (_, c) in enumerate(asked)]).first()
+        brackets = {f: _joined([tuple(edges[i]) for i, (g, _) in enumerate(asked) if g == f]) for f in ranks}
+        if max(wide.values()) <= most_values or all(low == high for b in brackets.values() for low, high in b):
+            break
+        most_values *= 2  # so that a bracket full of repeated values doesn't go on for ever
+    values = _values_at(df, ranks, brackets)
+    missed = [f for f, wanted in ranks.items() if any(values.get((f, r)) is None for r in wanted)]
+    if missed:  # a sketch may err by more than its margin, if rarely
+        values |= _values_at(df, {f: ranks[f] for f in missed}, {f: everything for f in missed})
+    out = {}
+    for f in ranks:
+        places = [q * (sizes[f] - 1) for q in qs]
+        ends = [(values[f, math.floor(p)], values[f, math.ceil(p)], p - math.floor(p)) for p in places]
+        out[f] = [low if part == 0 or low == high else (1 - part) * low + part * high for low, high, part in ends]
+    return out, first
+
+
+def exact_quantiles(df: DataFrame, features: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """``feature, i, q, value``: exact quantiles of the values neither NULL nor NaN, interpolated linearly."""
+    found, _ = _quantiles(df, features, qs)
+    return df.sparkSession.createDataFrame([(f, i, float(q), float(v)) for f, values in found.items() for i, (q, v) in enumerate(zip(qs, values))],
+                                           "feature string, i int, q double, value double")
 
 
 def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max over values neither NULL nor NaN.
-
-    Everything comes from one scan: the distinct-value counts of every column.
-    """
-    out = summary_from_counts(numeric_value_counts(df, features), features, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    std = F.when(n >= 2, F.sqrt(F.col("_ss") / (n - 1)))
-    return out.select("feature", n.alias("count"), "mean", std.alias("std"), "min", "p25", "p50", "p75", "max")
+    """Count, mean, sample std, min, interpolated quartiles and max over values neither NULL nor NaN."""
+    aggs = [agg(valid_double(f)).alias(f"{f}__{name}") for f in features for name, agg in
+            (("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))]
+    quartiles, row = _quantiles(df, features, (0.25, 0.5, 0.75), aggs)
+    return df.sparkSession.createDataFrame(
+        [(f, row[f"{f}__0__inside"], row[f"{f}__mean"], row[f"{f}__std"], row[f"{f}__min"], *quartiles.get(f, (None,) * 3), row[f"{f}__max"])
+         for f in features], "feature string, count long, mean double, std double, min double, p25 double, p50 double, p75 double, max double")
 
 
 def profile_presence(df: DataFrame) -> DataFrame:
@@ -95,30 +160,27 @@ def profile_presence(df: DataFrame) -> DataFrame:
 def profile_numeric(df: DataFrame, features: Sequence[str], exact: bool = True) -> DataFrame:
     """Present, NaN and zero counts; mean, population std, min, median and max of valid values.
 
-    The exact profile reads the rows once, into distinct-value counts, and
-    derives everything from them (the median from distributed cumulative
-    counts).  With ``exact=False`` a single wide aggregate computes the
-    moments with a quantile sketch for the median (rank error at most
-    1/APPROX_ACCURACY of the count).
+    One wide aggregate yields everything but the exact median, which takes a
+    second scan.  With ``exact=False`` the median comes from a sketch: it is one
+    of the values, and its rank is off by at most 0.4 percent of their number.
     """
-    if exact:
-        out = summary_from_counts(numeric_value_counts(df, features), features, {"median": 0.5})
-        n = F.coalesce(F.col("n"), F.lit(0))
-        return out.select("feature", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k)
-                                       for k in ("n_present", "n_nan", "n_zero")],
-                          "mean", F.when(n > 0, F.sqrt(F.col("_ss") / n)).alias("std"), "min", "median", "max")
     aggs: list[Column] = []
     for c in features:
         x = F.col(c).cast("double")
         v = valid_double(c)
         aggs += [F.count(x).alias(f"{c}__n_present"), F.count_if(F.isnan(x)).alias(f"{c}__n_nan"),
                  F.count_if(x == 0).alias(f"{c}__n_zero"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_pop(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-                 F.percentile_approx(v, 0.5, APPROX_ACCURACY).alias(f"{c}__median")]
-    stats = _wide_to_long(df.agg(*aggs), features,
-                          {"n_present": "long", "n_nan": "long", "n_zero": "long", "mean": "double",
-                           "std": "double", "min": "double", "max": "double", "median": "double"})
-    return stats.select("feature", "n_present", "n_nan", "n_zero", "mean", "std", "min", "median", "max")
+                 F.stddev_pop(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
+    fields = {"n_present": "long", "n_nan": "long", "n_zero": "long", "mean": "double", "std": "double", "min": "double",
+              "median": "double", "max": "double"}
+    if not exact:
+        sketches = [F.kll_sketch_agg_double(valid_double(c), F.lit(SKETCH_SIZE)).alias(f"{c}__sketch") for c in features]
+        medians = [F.when(F.col(f"{c}__min").isNotNull(), F.kll_sketch_get_quantile_double(f"{c}__sketch", F.lit(0.5))).alias(f"{c}__median") for c in features]
+        return _wide_to_long(df.agg(*aggs, *sketches).select("*", *medians), features, fields)
+    medians, row = _quantiles(df, features, (0.5,), aggs)
+    return df.sparkSession.createDataFrame(
+        [(f, *[medians.get(f, (None,))[0] if k == "median" else row[f"{f}__{k}"] for k in fields]) for f in features],
+        "feature string, " + ", ".join(f"{k} {t}" for k, t in fields.items()))
 
 
 def value_counts(df: DataFrame, features: Sequence[str], keep_null: bool = False) -> DataFrame:
@@ -193,58 +255,22 @@ def histogram_equal_width(df: DataFrame, features: Sequence[str], buckets: int =
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def exact_quantiles(long: DataFrame, qs: Sequence[float]) -> DataFrame:
-    """Exact quantiles of ``value`` per ``feature`` (see :func:`quantiles_from_counts`)."""
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    return quantiles_from_counts(counts, qs)
-
-
-def quantiles_from_counts(counts: DataFrame, qs: Sequence[float]) -> DataFrame:
-    """Exact quantiles from ``feature, value, c`` (valid values and their counts).
-
-    Linear interpolation at position q (n - 1).
-
-    No task ever holds a feature's values: distinct values are counted with
-    partial aggregation, their cumulative counts come from range partitions
-    plus per-partition offsets, and the values at the needed ranks are found
-    by joining the small table of target ranks (two per quantile and
-    feature, so broadcasting it is bounded).  Output: feature, i, q, value.
-    """
-    from loopwise.operators.prepare import with_cumulative_weight
-
-    ranked = with_cumulative_weight(counts, ["feature", "value"], "c")
-    starts = ranked.groupBy("feature").agg(F.min("cum_before").alias("_start"), F.sum("c").alias("_n"))
-    ranked = ranked.join(F.broadcast(starts), "feature").withColumn("lo_rank", F.col("cum_before") - F.col("_start"))
-    targets = starts.select("feature", "_n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("i", "q")) \
-        .withColumn("pos", F.col("q") * (F.col("_n") - 1))
-    need = targets.select("feature", "i", "q", "pos",
-                          F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("rank"))
-    hit = (ranked.join(F.broadcast(need), "feature")
-           .where((F.col("rank") >= F.col("lo_rank")) & (F.col("rank") < F.col("lo_rank") + F.col("c")))
-           .select("feature", "i", "q", "pos", "rank", "value"))
-    lower = F.min_by("value", "rank")
-    upper = F.max_by("value", "rank")
-    frac = F.col("pos") - F.floor("pos")
-    out = hit.groupBy("feature", "i", "q", "pos").agg(lower.alias("_lo"), upper.alias("_hi"))
-    return out.select("feature", F.col("i").cast("int").alias("i"), "q",
-                      F.when(frac == 0, F.col("_lo")).otherwise(
-                          (1 - frac) * F.col("_lo") + frac * F.col("_hi")).alias("value"))
-
-
 def histogram_quantiles(df: DataFrame, features: Sequence[str], buckets: int = 10, exact: bool = True) -> DataFrame:
     """``buckets + 1`` equal-frequency boundaries per feature (deciles by default).
 
     Exact boundaries interpolate linearly at position q (n - 1); approximate
-    ones are sketch values within 1/APPROX_ACCURACY of the rank.
+    ones are values whose rank is off by at most 0.4 percent of their number.
     """
     qs = [i / buckets for i in range(buckets + 1)]
-    long = _valid_long(df, features)
     if exact:
-        return exact_quantiles(long, qs).withColumn("q", F.col("i") / F.lit(float(buckets)))
-    per = long.groupBy("feature").agg(F.percentile_approx("value", qs, APPROX_ACCURACY).alias("_b"))
-    return (per.select("feature", F.posexplode("_b").alias("i", "value"))
-            .select("feature", F.col("i").cast("int").alias("i"),
-                    (F.col("i") / F.lit(float(buckets))).alias("q"), "value"))
+        return exact_quantiles(df, features, qs)
+    sketches = df.agg(*[F.count(valid_double(f)).alias(f"{f}__n") for f in features],
+                      *[F.kll_sketch_agg_double(valid_double(f), F.lit(SKETCH_SIZE)).alias(f"{f}__sketch") for f in features])
+    ranks = F.array(*map(F.lit, qs))
+    bounds = [F.when(F.col(f"{f}__n") > 0, F.kll_sketch_get_quantile_double(f"{f}__sketch", ranks)).alias(f"{f}__bounds") for f in features]
+    return (_wide_to_long(sketches.select("*", *bounds), features, {"bounds": "array<double>"})
+            .select("feature", F.posexplode("bounds").alias("i", "value"))
+            .select("feature", F.col("i").cast("int").alias("i"), (F.col("i") / F.lit(float(buckets))).alias("q"), "value"))
 
 
 def profile_value_lengths(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -137,7 +137,7 @@ def histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch deciles per measure, each within 1/10000 of the count in rank."""
+    """Sketch deciles per measure, each within 0.4 percent of the count in rank."""
     return PR.histogram_quantiles(demand(spark, data_dir), MEASURES, 10, exact=False)
 
 

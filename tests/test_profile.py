@@ -88,3 +88,22 @@ def test_value_tie_and_nan_handling(spark):
 
 def test_late_arrival_report(spark, sf001):
     assert_same(J.late_arrival_report(spark, sf001), sf001, J.LATE_ARRIVAL_REPORT_SQL)
+
+
+@pytest.mark.parametrize("most_values", [100, 5000, 5_000_000])
+def test_quantiles_are_exact_however_often_values_are_sketched(spark, most_values):
+    n = 300_000
+    df = spark.range(n).selectExpr("double(pmod(xxhash64(id), 1000003)) AS spread", "IF(id % 3 = 0, 5D, double(id % 7)) AS tied", "CAST(NULL AS double) AS none",
+                                   "IF(id % 1000 = 0, double('NaN'), -double(id)) AS falling")
+    qs = [0.0, 0.001, 0.5, 0.77, 1.0]
+    found, _ = PR._quantiles(df, df.columns, qs, most_values=most_values)
+    columns = df.toPandas()
+    assert set(found) == {"spread", "tied", "falling"}
+    for name, values in found.items():
+        assert values == pytest.approx(columns[name].dropna().quantile(qs).tolist(), rel=1e-12)
+
+
+def test_a_sketch_that_misses_is_made_good(spark, monkeypatch):
+    monkeypatch.setattr(PR, "RANK_ERROR", -0.1)
+    found, _ = PR._quantiles(spark.range(10_000).selectExpr("double(id) AS x"), ["x"], [0.25, 0.5])
+    assert found == {"x": [2499.75, 4999.5]}

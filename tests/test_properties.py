@@ -68,8 +68,8 @@ def test_exact_quantiles_match_linear_interpolation(spark, values, qs):
 
     from loopwise.operators.profile import exact_quantiles
 
-    long = spark.createDataFrame([("f", float(v)) for v in values], "feature string, value double")
-    got = {r["i"]: r["value"] for r in exact_quantiles(long, qs).collect()}
+    table = spark.createDataFrame([(float(v),) for v in values], "f double")
+    got = {r["i"]: r["value"] for r in exact_quantiles(table, ["f"], qs).collect()}
     ordered = np.sort(np.asarray(values, dtype=float))
     for i, q in enumerate(qs):
         pos = q * (len(ordered) - 1)

@@ -109,16 +109,29 @@ def table_contract(df: DataFrame, ranges: Mapping[str, tuple[float | None, float
 
 
 def amend_contract(contract: DataFrame, drift_thresholds: Mapping[str, float],
-                   not_in_environment: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add drift thresholds and environment exclusions per feature (NULL / empty elsewhere)."""
-    threshold = F.lit(None).cast("double")
-    for feature, value in drift_thresholds.items():
-        threshold = F.when(F.col("feature") == feature, F.lit(float(value))).otherwise(threshold)
+                   not_in_environment: Mapping[str, Sequence[str]],
+                   value_counts: Mapping[str, tuple[int | None, int | None]] | None = None,
+                   ranges: Mapping[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """Add drift thresholds and environment exclusions per feature (NULL / empty elsewhere).
+
+    ``value_counts`` and ``ranges``, if given, add how many values a feature's
+    list must have (``min_count, max_count``) and between which bounds they must
+    lie (``low, high``); None is an open end.
+    """
+    def of_feature(values: Mapping[str, object], kind: str) -> Column:
+        out = F.lit(None).cast(kind)
+        for feature, value in values.items():
+            out = F.when(F.col("feature") == feature, F.lit(value).cast(kind)).otherwise(out)
+        return out
+
     envs = F.array().cast("array<string>")
     for feature, names in not_in_environment.items():
         envs = F.when(F.col("feature") == feature, F.array(*[F.lit(n) for n in names])).otherwise(envs)
-    return contract.select(*[c for c in CONTRACT_COLUMNS if c in contract.columns], threshold.alias("drift_threshold"),
-                           envs.alias("not_in_environment"))
+    bounds = [of_feature({f: pair[end] for f, pair in limits.items()}, kind).alias(name)
+              for limits, kind, names in ((value_counts, "int", ("min_count", "max_count")), (ranges, "double", ("low", "high")))
+              if limits is not None for end, name in enumerate(names)]
+    return contract.select(*[c for c in CONTRACT_COLUMNS if c in contract.columns],
+                           of_feature(drift_thresholds, "double").alias("drift_threshold"), envs.alias("not_in_environment"), *bounds)
 
 
 def contract_features(contract: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.operators import profile as PR
+from loopwise.operators.load_profiles import LoadProfiles
 from loopwise.plans.common import demand
 from loopwise.roles import MEASURES, RAW_CODED, RAW_NUMERIC, RAW_TEXT
+from loopwise.session import new_work_folder
 from loopwise.sources.tables import read_table
 
 
@@ -256,3 +258,17 @@ SELECT data_version, count(*) AS n_rows, count_if(late_hours > 24) AS n_late,
        count_if(late_hours > 24) / count(*) AS late_fraction, max(late_hours) AS max_late_hours
 FROM l GROUP BY data_version
 """
+
+
+def profile_recent_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The latest load beside the last month, quarter and year of weekly loads, merged from one small profile per load.
+
+    With the same ``root``, only loads that came since the last call are read.
+    """
+    table = demand(spark, data_dir)
+    profiles = LoadProfiles(spark, root or new_work_folder(spark, "load-profiles"))
+    profiles.add(table, RAW_NUMERIC, RAW_TEXT)
+    loads = [r["load"] for r in profiles.stored().select("load").distinct().orderBy(F.desc("load")).collect()]  # one row per load
+    spans = {"latest": 1, "month": 4, "quarter": 13, "year": 52}
+    groups = spark.createDataFrame([(name, load) for name, n in spans.items() for load in loads[:n]], "name string, load string")
+    return profiles.merged(groups).withColumnRenamed("name", "span")

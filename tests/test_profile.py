@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loopwise.operators import profile as PR
+from loopwise.operators.load_profiles import LoadProfiles
 from loopwise.plans import profile_jobs as J
+from loopwise.roles import RAW_NUMERIC
+from loopwise.session import new_work_folder
+from loopwise.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -107,3 +112,32 @@ def test_a_sketch_that_misses_is_made_good(spark, monkeypatch):
     monkeypatch.setattr(PR, "RANK_ERROR", -0.1)
     found, _ = PR._quantiles(spark.range(10_000).selectExpr("double(id) AS x"), ["x"], [0.25, 0.5])
     assert found == {"x": [2499.75, 4999.5]}
+
+
+def test_merged_load_profiles_match_the_rows(spark, sf0001, odd_dir):
+    for folder in (sf0001, odd_dir):
+        table = read_table(spark, folder, "demand_hourly")
+        loads = sorted(r[0] for r in table.select("data_version").distinct().collect())
+        merged = {(r["span"], r["feature"]): r for r in J.profile_recent_loads(spark, folder).collect()}
+        for span, n in (("latest", 1), ("quarter", 13)):
+            rows = table.where(F.col("data_version").isin(loads[-n:]))
+            for want in PR.profile_numeric(rows, RAW_NUMERIC).collect():
+                got = merged[span, want["feature"]]
+                assert all(got[k] == want[k] for k in ("n_present", "n_nan", "n_zero", "min", "max"))
+                assert (got["mean"], got["std"]) == (pytest.approx(want["mean"]), pytest.approx(want["std"]))
+                below, upto = rows.agg(F.count_if(F.col(want["feature"]) < got["median"]), F.count_if(F.col(want["feature"]) <= got["median"])).first()
+                middle, n_valid = (got["n_present"] - got["n_nan"]) / 2, got["n_present"] - got["n_nan"]
+                assert below - 0.01 * n_valid - 1 <= middle <= upto + 0.01 * n_valid + 1
+            for want in PR.profile_strings(rows, ["source_uri", "datetime"]).collect():
+                assert merged[span, want["feature"]]["n_distinct"] == pytest.approx(want["n_unique"], rel=0.05)
+
+
+def test_a_stored_load_is_not_read_again(spark):
+    store = LoadProfiles(spark, new_work_folder(spark, "test-profiles"))
+    rows = lambda *loads: spark.createDataFrame([(v, float(x), "t") for v, x in loads], "data_version string, x double, t string")
+    store.add(rows(("a", 1), ("a", 3)), ["x"], ["t"])
+    store.add(rows(("a", 100), ("b", 8)), ["x"], ["t"])
+    store.add(rows(("b", 100)), ["x"], ["t"])
+    both = spark.createDataFrame([("all", "a"), ("all", "b")], "name string, load string")
+    found = {r["feature"]: r for r in store.merged(both).collect()}
+    assert (found["x"]["n_loads"], found["x"]["mean"], found["x"]["max"], found["t"]["n_distinct"], found["t"]["mean"]) == (2, 4.0, 8.0, 1, None)

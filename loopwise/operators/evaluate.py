@@ -203,3 +203,29 @@ def metric_history(decisions: DataFrame) -> DataFrame:
     w = Window.partitionBy("pipeline_version").orderBy("model_version")
     return distinct.select("pipeline_version", F.row_number().over(w).cast("int").alias("seq"),
                            "model_version", "data_version", "rmse")
+
+
+def compare_in_pairs(predictions: DataFrame, reference_version: str | None, slices: Sequence[str], label: str = "count",
+                     prediction: str = "prediction", overall_name: str = "Overall") -> DataFrame:
+    """Whether each model's squared error differs from the reference model's by more than chance.
+
+    Models are compared on the rows for which both have a finite prediction,
+    overall and per value of each slice column.  The mean difference of the
+    squared errors is below 0 for a better model; ``low`` and ``high`` bound it
+    with 95 percent confidence and are NULL for a single pair.  Without
+    predictions of the reference there are no rows.
+    """
+    finite = F.col(prediction).isNotNull() & ~F.isnan(prediction) & (F.abs(prediction) < float("inf"))
+    error = (F.col(prediction) - F.col(label)) ** 2
+    usable_rows = predictions.where(finite & F.col(label).isNotNull())
+    reference = usable_rows.where(F.col("model_version") == F.lit(reference_version)).select("row_id", error.alias("_reference"))
+    pairs = usable_rows.where(F.col("model_version") != F.lit(reference_version)).join(reference, "row_id")
+    parts = [F.struct(F.lit(name).alias("slice_column"), value.cast("string").alias("slice_value"))
+             for name, value in [(overall_name, F.lit(None)), *((c, F.col(c)) for c in slices)]]
+    found = (pairs.select("model_version", (error - F.col("_reference")).alias("_gap"), F.inline(F.array(*parts)))
+                  .groupBy("model_version", "slice_column", "slice_value")
+                  .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("_gap").alias("loss_difference"), F.stddev_samp("_gap").alias("_s")))
+    margin = F.when(F.col("n_pairs") > 1, 1.96 * F.col("_s") / F.sqrt("n_pairs"))
+    bounded = found.withColumns({"low": F.col("loss_difference") - margin, "high": F.col("loss_difference") + margin})
+    return bounded.select("model_version", "slice_column", "slice_value", "n_pairs", "loss_difference", "low", "high",
+                          F.when(F.col("high") < 0, "better").when(F.col("low") > 0, "worse").otherwise("undecided").alias("verdict"))

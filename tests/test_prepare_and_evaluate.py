@@ -18,6 +18,7 @@ CASES = [
     (PJ.preview_split_rows, PJ.PREVIEW_SPLIT_ROWS_SQL),
     (PJ.dataset_size_and_steps, PJ.DATASET_SIZE_AND_STEPS_SQL),
     (PJ.split_ordered_requests, PJ.SPLIT_ORDERED_REQUESTS_SQL),
+    (EJ.compare_with_deployed_model, EJ.COMPARE_WITH_DEPLOYED_MODEL_SQL),
     (PJ.split_by_hash, PJ.SPLIT_BY_HASH_SQL),
     (EJ.metric_rmse, EJ.METRIC_RMSE_SQL),
     (EJ.metric_mae, EJ.METRIC_MAE_SQL),
@@ -69,3 +70,14 @@ def test_squeeze_singletons(spark):
     import pytest as _pytest
     with _pytest.raises(Exception):
         squeeze_singletons(bad, ["x"]).collect()
+
+
+def test_equal_and_single_predictions_are_undecided(spark):
+    from loopwise.operators.evaluate import compare_in_pairs
+
+    rows = [("deployed", 1, 3, 2.0), ("deployed", 2, 3, 4.0), ("deployed", 3, 3, float("nan")), ("same", 1, 3, 2.0), ("same", 2, 3, 4.0), ("same", 3, 3, 4.0),
+            ("one", 1, 3, 3.0), ("worse", 1, 3, 9.0), ("worse", 2, 3, 9.0)]
+    table = spark.createDataFrame(rows, "model_version string, row_id long, count long, prediction double")
+    found = {r["model_version"]: (r["n_pairs"], r["loss_difference"], r["low"], r["verdict"]) for r in compare_in_pairs(table, "deployed", []).collect()}
+    assert found == {"same": (2, 0.0, 0.0, "undecided"), "one": (1, -1.0, None, "undecided"), "worse": (2, 35.0, 35.0, "worse")}
+    assert compare_in_pairs(table, "absent", []).count() == 0 and compare_in_pairs(table, None, []).count() == 0

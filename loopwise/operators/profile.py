@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -32,13 +33,12 @@ def _wide_to_long(wide: DataFrame, features: Sequence[str], fields: dict[str, st
     return wide.select(F.inline(F.array(*structs)))
 
 
-def _cut(v: Column, brackets: list[tuple[float, float]]) -> tuple[Column, Column]:
-    """Which bracket, or which gap before, between or after them, a value lies in; and the value if in a bracket."""
-    place, kept = F.lit(2 * len(brackets)), F.lit(None).cast("double")
+def _place(v: Column, brackets: list[tuple[float, float]]) -> Column:
+    """The bracket a value lies in, counted by odd numbers, or the gap before, between or after them, by even ones."""
+    place = F.lit(2 * len(brackets))
     for i, (low, high) in reversed(list(enumerate(brackets))):
         place = F.when(v < low, 2 * i).when(v <= high, 2 * i + 1).otherwise(place)
-        kept = F.when(v < low, F.lit(None)).when(v <= high, v).otherwise(kept)
-    return place, kept
+    return place
 
 
 def _joined(brackets: list[tuple[float, float]]) -> list[tuple[float, float]]:
@@ -55,14 +55,16 @@ def _joined(brackets: list[tuple[float, float]]) -> list[tuple[float, float]]:
 def _values_at(df: DataFrame, ranks: dict[str, list[int]], brackets: dict[str, list[tuple[float, float]]]) -> dict[tuple[str, int], float | None]:
     """The value at each 0-based rank of each feature, None where it lies outside the brackets.
 
-    One scan counts the values in the brackets one by one, those between them together.
+    Each column is read once; values in the brackets are counted one by one,
+    those between them together.
     """
     parts = []
     for f in ranks:
-        v = valid_double(f)
-        place, kept = _cut(v, brackets[f])
-        parts.append(F.struct(F.lit(f).alias("feature"), v.isNotNull().alias("some"), place.alias("place"), kept.alias("value")))
-    counts = df.select(F.inline(F.array(*parts))).where("some").groupBy("feature", "place", "value").agg(F.count(F.lit(1)).alias("n"))
+        v = F.col(f).cast("double")
+        place = _place(v, brackets[f])
+        parts.append(df.where(v.isNotNull() & ~F.isnan(v)).select(F.lit(f).alias("feature"), place.alias("place"), F.when(place % 2 == 1, v).alias("value"))
+                       .groupBy("feature", "place", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = reduce(DataFrame.unionAll, parts)
     wanted = F.create_map(*[x for f, r in ranks.items() for x in (F.lit(f), F.array(*[F.lit(k).cast("long") for k in r]))])
     # A feature has no more rows here than its brackets have values, which is bounded.
     upto = F.sum("n").over(Window.partitionBy("feature").orderBy("place", "value"))
@@ -71,6 +73,29 @@ def _values_at(df: DataFrame, ranks: dict[str, list[int]], brackets: dict[str, l
     return {(r["feature"], r["rank"]): r["value"] for r in found.collect()}
 
 
+def _narrowed(df: DataFrame, ranks: dict[str, list[int]], brackets: dict[str, list[tuple[float, float]]]) -> tuple[dict[str, list[tuple[float, float]]], float]:
+    """Sketch what the brackets hold to draw closer ones around the ranks; and about how many values those hold."""
+    aggs = []
+    for f in brackets:
+        v = valid_double(f)
+        for i, (low, high) in enumerate(brackets[f]):
+            inside = F.when((v >= low) & (v <= high), v)
+            aggs += [F.count_if(v < low).alias(f"{f}__{i}__below"), F.count(inside).alias(f"{f}__{i}__inside"),
+                     F.kll_sketch_agg_double(inside, F.lit(SKETCH_SIZE)).alias(f"{f}__{i}__sketch")]
+    found = df.agg(*aggs).first()
+    asked, held = [], dict.fromkeys(ranks, 0.0)
+    for f in ranks:
+        for i in range(len(brackets[f])):
+            below, n, sketch = (found[f"{f}__{i}__{x}"] for x in ("below", "inside", "sketch"))
+            near = RANK_ERROR + 2 / max(n, 1)
+            for at in [(r - below + 0.5) / n for r in ranks[f] if below <= r < below + n]:
+                ends = F.array(F.lit(max(0.0, at - near)), F.lit(min(1.0, at + near)))
+                asked.append((f, F.kll_sketch_get_quantile_double(F.lit(bytes(sketch)), ends)))
+                held[f] += 2 * near * n
+    edges = df.sparkSession.range(1).select(*[c.alias(str(i)) for i, (_, c) in enumerate(asked)]).first()
+    return {f: _joined([tuple(edges[i]) for i, (g, _) in enumerate(asked) if g == f]) for f in ranks}, max(held.values())
+
+
 def _quantiles(df: DataFrame, features: Sequence[str], qs: Sequence[float], also: Sequence[Column] = (),
                most_values: int = MOST_VALUES) -> tuple[dict[str, list[float]], Row]:
     """Exact quantiles of each feature that has values, and the result of the aggregates ``also``.
@@ -80,44 +105,24 @@ def _quantiles(df: DataFrame, features: Sequence[str], qs: Sequence[float], also
     left in the brackets, they are sketched in turn.  A last scan counts what
     the brackets hold, so the result is exact, and nothing is sorted but that.
     """
-    spark = df.sparkSession
     everything = [(-math.inf, math.inf)]
-    brackets = {f: everything for f in features}
-    ranks: dict[str, list[int]] = {}
-    first = None
-    while True:
-        aggs = []
-        for f in brackets:
-            v = valid_double(f)
-            for i, (low, high) in enumerate(brackets[f]):
-                inside = F.when((v >= low) & (v <= high), v)
-                aggs += [F.count_if(v < low).alias(f"{f}__{i}__below"), F.count(inside).alias(f"{f}__{i}__inside"),
-                         F.kll_sketch_agg_double(inside, F.lit(SKETCH_SIZE)).alias(f"{f}__{i}__sketch")]
-        found = df.agg(*aggs, *(also if first is None else ())).first()
-        if first is None:
-            first = found
-            sizes = {f: found[f"{f}__0__inside"] for f in features}
-            ranks = {f: sorted({r for q in qs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))}) for f, n in sizes.items() if n}
-            brackets = {f: everything for f in ranks}
-            if not ranks:
-                return {}, first
-        asked, wide = [], {}
-        for f in ranks:
-            wide[f] = 0.0
-            for i in range(len(brackets[f])):
-                below, n, sketch = (found[f"{f}__{i}__{x}"] for x in ("below", "inside", "sketch"))
-                near = RANK_ERROR + 2 / max(n, 1)
-                for r in ranks[f]:
-                    if below <= r < below + n:
-                        at = (r - below + 0.5) / n
-                        asked.append((f, F.kll_sketch_get_quantile_double(F.lit(bytes(sketch)), F.array(
-                            F.lit(max(0.0, at - near)), F.lit(min(1.0, at + near))))))
-                        wide[f] += 2 * near * n
-        edges = spark.range(1).select(*[c.alias(str(i)) for i, (_, c) in enumerate(asked)]).first()
-        brackets = {f: _joined([tuple(edges[i]) for i, (g, _) in enumerate(asked) if g == f]) for f in ranks}
-        if max(wide.values()) <= most_values or all(low == high for b in brackets.values() for low, high in b):
+    ends = F.array(*[F.lit(min(1.0, max(0.0, q + side * RANK_ERROR))) for q in qs for side in (-1, 1)])
+    aggs = [x for f in features for x in (F.count(valid_double(f)).alias(f"{f}__n_valid"),
+                                          F.kll_sketch_agg_double(valid_double(f), F.lit(SKETCH_SIZE)).alias(f"{f}__sketch"))]
+    edges = [F.when(F.col(f"{f}__n_valid") > 0, F.kll_sketch_get_quantile_double(f"{f}__sketch", ends)).alias(f"{f}__edges") for f in features]
+    first = df.agg(*aggs, *also).select("*", *edges).drop(*[f"{f}__sketch" for f in features]).first()
+    sizes = {f: first[f"{f}__n_valid"] for f in features if first[f"{f}__n_valid"]}
+    if not sizes:
+        return {}, first
+    ranks = {f: sorted({r for q in qs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))}) for f, n in sizes.items()}
+    # A few values lie closer together than the margin, and then all of them are counted.
+    brackets = {f: _joined([*zip(first[f"{f}__edges"][::2], first[f"{f}__edges"][1::2])]) if n * RANK_ERROR > 2 else everything for f, n in sizes.items()}
+    held = max(2 * RANK_ERROR * n * len(qs) for n in sizes.values())
+    while held > most_values:
+        brackets, now = _narrowed(df, ranks, brackets)
+        if now > held / 2:  # repeated values, which no bracket can part
             break
-        most_values *= 2  # so that a bracket full of repeated values doesn't go on for ever
+        held = now
     values = _values_at(df, ranks, brackets)
     missed = [f for f, wanted in ranks.items() if any(values.get((f, r)) is None for r in wanted)]
     if missed:  # a sketch may err by more than its margin, if rarely
@@ -143,7 +148,7 @@ def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
             (("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))]
     quartiles, row = _quantiles(df, features, (0.25, 0.5, 0.75), aggs)
     return df.sparkSession.createDataFrame(
-        [(f, row[f"{f}__0__inside"], row[f"{f}__mean"], row[f"{f}__std"], row[f"{f}__min"], *quartiles.get(f, (None,) * 3), row[f"{f}__max"])
+        [(f, row[f"{f}__n_valid"], row[f"{f}__mean"], row[f"{f}__std"], row[f"{f}__min"], *quartiles.get(f, (None,) * 3), row[f"{f}__max"])
          for f in features], "feature string, count long, mean double, std double, min double, p25 double, p50 double, p75 double, max double")
 
 

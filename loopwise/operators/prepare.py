@@ -134,6 +134,36 @@ def cut_keys(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float], coar
     return out
 
 
+def cut_keys_by_load(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float], load: str, loads: Sequence[str]) -> dict[str, list]:
+    """For each of ``loads``, the :func:`cut_keys` of the rows that had arrived with it or before, as rows of ``order_by``.
+
+    The loads share one count of rows per load and first order column, which
+    is to take few values, and one ranking of the values that hold a cut.
+    """
+    first = order_by[0]
+    keys = df.select(load, *order_by).distinct()
+    counts = keys.groupBy(load, first).count().toPandas()
+    places, starts, start = [], {}, 0
+    for version in loads:
+        sizes = counts[counts[load] <= version].groupby(first)["count"].sum().sort_index()
+        ends = sizes.cumsum()
+        for cut in cuts:
+            left = math.floor(cut * int(sizes.sum()))
+            at = int(ends.searchsorted(left, side="right"))
+            if at < len(sizes):
+                starts[start + left - int(ends.iloc[at] - sizes.iloc[at])] = version
+                places.append((len(places), version, sizes.index[at]))
+                start += int(sizes.iloc[at])
+    found: dict[str, list] = {version: [] for version in loads}
+    if places:
+        seats = df.sparkSession.createDataFrame(places, f"_place int, _load string, _value {df.schema[first].dataType.simpleString()}")
+        inside = keys.join(F.broadcast(seats), (F.col(first) == F.col("_value")) & (F.col(load) <= F.col("_load")))
+        ranked, _ = with_positions(inside.select("_place", *order_by), ["_place", *order_by])
+        for row in ranked.where(F.col("position").isin(list(starts))).orderBy("position").collect():
+            found[starts[row["position"]]].append([row[c] for c in order_by])
+    return found
+
+
 def split_ordered(df: DataFrame, order_by: Sequence[str], cuts: Sequence[float] = SPLIT_CUTS,
                   labels: Sequence[str] = SPLITS, split_column: str = "split", distinct_on_order: bool = False,
                   coarse: Column | None = None, keys: Sequence[list[str] | None] | None = None) -> DataFrame:

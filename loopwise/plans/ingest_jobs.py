@@ -1,10 +1,12 @@
-"""The incremental load of weekly demand files into the current hourly table."""
+"""The incremental load of weekly demand files into the current hourly table, and the filling of its gaps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loopwise.operators.gaps import fill_gaps
 from loopwise.operators.ingest import DemandStore
+from loopwise.roles import DEMAND_ROLES
 from loopwise.session import new_work_folder
 
 # Declared schema of the weekly demand loads.
@@ -37,3 +39,33 @@ INGEST_DEMAND_BATCHES_SQL = """
 SELECT * FROM demand_hourly
 QUALIFY row_number() OVER (PARTITION BY system_code, station_id, datetime ORDER BY ingested_at DESC, row_id DESC) = 1
 """
+
+
+def fill_weather_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current hourly table with missing weather readings taken from the same bike system's latest ones.
+
+    The filled table is written with all its columns as
+    ``<out_dir>/demand_hourly.parquet``, so that ``out_dir`` can be prepared
+    like any data folder.
+    """
+    out = out_dir or new_work_folder(spark, "filled-demand")
+    filled = fill_gaps(ingest_demand_batches(spark, data_dir), DEMAND_ROLES.numeric, "system_code", "datetime")
+    filled.write.mode("overwrite").parquet(f"{out}/demand_hourly.parquet")
+    return (spark.read.schema(filled.schema).parquet(f"{out}/demand_hourly.parquet")
+                 .select("row_id", "system_code", "station_id", "datetime", *DEMAND_ROLES.numeric, "filled"))
+
+
+_READING = {c: f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END" for c in DEMAND_ROLES.numeric}
+FILL_WEATHER_GAPS_SQL = f"""
+WITH cur AS ({INGEST_DEMAND_BATCHES_SQL}),
+v AS (SELECT row_id, system_code, station_id, datetime, {', '.join(f'{e} AS {c}' for c, e in _READING.items())} FROM cur),
+m AS (SELECT system_code, datetime, {', '.join(f'avg({c}) AS {c}' for c in _READING)} FROM v GROUP BY ALL),
+f AS (SELECT v.row_id, v.system_code, v.station_id, v.datetime,
+  {', '.join(f"""v.{c} AS old_{c}, CASE WHEN v.{c} IS NOT NULL THEN v.{c} ELSE
+    (SELECT arg_max(m.{c}, m.datetime) FROM m WHERE m.system_code = v.system_code AND m.datetime <= v.datetime
+     AND m.{c} IS NOT NULL) END AS {c}""" for c in _READING)} FROM v)
+SELECT row_id, system_code, station_id, datetime, {', '.join(_READING)},
+  list_filter([{', '.join(f"CASE WHEN old_{c} IS NULL AND {c} IS NOT NULL THEN '{c}' END" for c in _READING)}],
+              lambda x: x IS NOT NULL) AS filled
+FROM f
+"""

@@ -6,7 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from loopwise.operators.gaps import fill_gaps
 from loopwise.plans import ingest_jobs as J
+from loopwise.plans.prepare_jobs import prepare_demand_splits
 from tests.oracle import _key, _norm, assert_same
 
 
@@ -44,3 +46,25 @@ def test_order_repeats_and_restart_do_not_matter(spark, sf0001):
     current = store.current()
     assert current.count() == current.select("system_code", "station_id", "datetime").distinct().count()
     assert store.loaded_versions() == set(versions)
+
+
+def test_filled_gaps_match_sql(spark, sf0001, odd_dir):
+    assert_same(J.fill_weather_gaps(spark, sf0001), sf0001, J.FILL_WEATHER_GAPS_SQL)
+    assert_same(J.fill_weather_gaps(spark, odd_dir), odd_dir, J.FILL_WEATHER_GAPS_SQL)
+
+
+def test_gaps_are_filled_from_the_same_hour_first_and_never_from_later_ones(spark):
+    """Made-up readings of two groups."""
+    nan = float("nan")
+    rows = spark.createDataFrame(
+        [(1, "a", "01", None), (2, "a", "02", 4.0), (3, "a", "02", 8.0), (4, "a", "02", nan), (5, "a", "03", None),
+         (6, "a", "04", 1.0), (7, "b", "03", None)], "id int, g string, t string, x double")
+    found = {r["id"]: (r["x"], r["filled"]) for r in fill_gaps(rows, ["x"], "g", "t").collect()}
+    assert found == {1: (None, []), 2: (4.0, []), 3: (8.0, []), 4: (6.0, ["x"]), 5: (6.0, ["x"]), 6: (1.0, []), 7: (None, [])}
+
+
+def test_the_filled_table_can_be_prepared(spark, sf0001, tmp_path):
+    J.fill_weather_gaps(spark, sf0001, str(tmp_path))
+    prepared = prepare_demand_splits(spark, str(tmp_path))
+    assert prepared.where("temp IS NULL OR isnan(windspeed)").count() == 0
+    assert prepared.count() == J.ingest_demand_batches(spark, sf0001).count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 import numpy as np
@@ -16,6 +17,7 @@ from loopwise.operators import model as M
 from loopwise.operators.features import FittedTransform
 from loopwise.plans import evaluation_jobs as EJ
 from loopwise.plans import training_jobs as J
+from loopwise.plans.common import split_rows
 
 
 def test_gradient_matches_finite_differences():
@@ -176,3 +178,14 @@ def test_a_search_proposes_the_same_trials_again_and_searches_epochs():
     found = TU.expected_improvement_proposal(done, space, seed=6)
     assert found == TU.expected_improvement_proposal(done, space, seed=6)
     assert set(found) == set(done[0][0]) and 2 <= found["num_epochs"] <= 9
+
+
+def test_training_windows_end_where_the_training_rows_end(spark, sf0001):
+    found = {r["share"]: r for r in J.compare_training_windows(spark, sf0001).collect()}
+    train = sorted(tuple(r) for r in split_rows(spark, sf0001, "train").select("datetime", "row_id").collect())
+    for share, row in found.items():
+        n = math.ceil(share * len(train))
+        assert (row["n_window"], row["first_datetime"]) == (n, train[-n][0])
+    assert {r["n_test"] for r in found.values()} == {split_rows(spark, sf0001, "test").where("count IS NOT NULL").count()}
+    baseline = EJ.group_mean_baseline(spark, sf0001).where("slice_column = 'Overall'").first()["rmse"]
+    assert all(math.isfinite(r["rmse"]) for r in found.values()) and found[1.0]["rmse"] < baseline

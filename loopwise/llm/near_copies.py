@@ -29,7 +29,7 @@ PER_HALF = 3
 N_HASHES = 2 * SIDE * PER_HALF
 # An estimate from 60 minhashes has a standard deviation of at most 0.052 at a similarity of 0.8.
 SLACK = 0.21
-FULLY_PAIRED = 3  # members of a table key of whom a leader and two neighbours leave no pair out
+FULLY_PAIRED = 3  # members of a table key that are compared pair by pair; more of them form a crowd
 PART_DOCUMENTS, PART_SHINGLES = 1024, 1 << 20
 
 
@@ -140,7 +140,7 @@ def _parts(tables: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _candidates(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a, b`` of distinct sets that share a table key and look alike by their minhashes, and the tables.
 
-    Keys with more than ``FULLY_PAIRED`` members have further pairs.
+    Keys with more than ``FULLY_PAIRED`` members are left to the crowds.
     """
     half = [F.xxhash64(F.lit(i), *(F.col("hashes")[PER_HALF * i + j] for j in range(PER_HALF))) for i in range(2 * SIDE)]
     halves = sets.select("id", F.posexplode(F.array(*half)).alias("place", "half"))
@@ -158,15 +158,10 @@ def _candidates(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     # The document whose half keys are the most common lies nearest to the middle of its group.
     leader = keys.groupBy("key").agg(F.max(F.struct("fame", "id"))["id"].alias("leader"), F.count("*").alias("members"))
     tables = stored(keys.join(leader.where("members > 1"), "key").select("key", "id", "leader", "members"), "near-tables")
-    starred = tables.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    # Besides, each document is held against its neighbours in order of signature, another order in each table.
-    turn = F.pmod("key", F.lit(N_HASHES)).cast("int")
-    order = W.partitionBy("key").orderBy("look", "id")
-    look = F.slice(F.concat("hashes", "hashes"), turn + 1, 12)
-    beside = (tables.join(live.select("id", "hashes"), "id").select("key", "id", look.alias("look"))
-                    .select("id", F.array(F.lag("id", 1).over(order), F.lag("id", 2).over(order)).alias("near"))
-                    .select(F.col("id").alias("a"), F.explode("near").alias("b")).where("b is not null"))
-    pairs = starred.union(beside).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    order = W.partitionBy("key").orderBy("id")
+    pairs = (tables.where(F.col("members") <= FULLY_PAIRED)
+                   .select(F.col("id").alias("b"), F.array(*(F.lag("id", i).over(order) for i in range(1, FULLY_PAIRED))).alias("near"))
+                   .select(F.explode("near").alias("a"), "b").where("a is not null").distinct())
     look = live.select("id", "n", "hashes")
     alike = F.size(F.filter(F.zip_with("x.hashes", "y.hashes", lambda p, q: p == q), lambda same: same))
     pairs = (pairs.join(look.alias("x"), F.col("a") == F.col("x.id")).join(look.alias("y"), F.col("b") == F.col("y.id"))

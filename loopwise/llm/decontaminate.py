@@ -28,6 +28,7 @@ RANK, ITEMS_PER_RANK = 48, 8  # the latent space has a dimension for so many ite
 BITS = 20
 COMMON = 1e-4  # words that make up more of the corpus than this say little about an item
 RAREST = 8  # words that an item keeps however common they are
+SHORT = 8  # an item with fewer words counts only if they stand together and unreworded
 ITEMS_AT_ONCE = 1_000
 CHUNK = 1 << 15
 
@@ -60,6 +61,31 @@ def common_subsequence(places: dict[int, int], length: int, words: list[int]) ->
     return length - open_.bit_count()
 
 
+def _stretch(length: int) -> int:
+    """Words over which a copy of an item may spread: half as many again, in steps, and none to spare for a short item."""
+    return length + length // SHORT * SHORT // 2
+
+
+def best_stretch(item: Item, words: list[int], least: float) -> tuple[float, float]:
+    """The greatest shares of an item's words, and of its answer's, that stand in order within a stretch of ``words``.
+
+    Words that lie far apart aren't a copy, however well they fit.  Stretches
+    are tried only if all ``words`` together reach ``least``.
+    """
+    share = common_subsequence(item.places, item.length, words) / item.length
+    if share < least:
+        return share, 0.0
+    size, best = _stretch(item.length), (0.0, 0.0)
+    last = max(0, len(words) - size)
+    for start in range(last + 1):
+        if start in (0, last) or words[start] in item.places:
+            part = words[start:start + size]
+            found = common_subsequence(item.places, item.length, part) / item.length
+            if found > best[0]:
+                best = found, common_subsequence(item.answer, item.answer_length, part) / item.answer_length
+    return best
+
+
 def _cells(block: Block, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashed words, and the stride-long cell and column of each word that the benchmark has; first cell per text."""
     hashes = word_hashes(block, lower=True)
@@ -190,9 +216,8 @@ def _searched(items: list[Item], columns: np.ndarray, space: np.ndarray, targets
                     low, high = int(block.words[text]), int(block.words[text + 1])
                     start = low + (int(keys[row]) - int(first[text])) * STRIDE
                     window = hashes[max(low, start - item.length // 2):min(high, start + 2 * STRIDE + item.length // 2)].tolist()
-                    share = common_subsequence(item.places, item.length, window) / item.length
-                    answer = common_subsequence(item.answer, item.answer_length, window) / item.answer_length
-                    if share >= verbatim or (share >= reworded and answer >= answered):
+                    share, answer = best_stretch(item, window, min(verbatim, reworded))
+                    if share >= verbatim or (item.length >= SHORT and share >= reworded and answer >= answered):
                         best[text, number] = max(best.get((text, number), (0.0, 0.0, 0)), (share, answer, start - low))
                 for (text, number), (share, answer, start) in best.items():
                     rows.append(block.first + text)
@@ -224,9 +249,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     """Return ``doc_id, item_id, common_share, answer_share, first_word`` for every leak.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``.  An item has
-    leaked if ``verbatim`` of its words appear in order in a passage, or
-    ``reworded`` of them and ``answered`` of its answer's.  ``first_word`` says
-    where the passage begins.
+    leaked if ``verbatim`` of its words appear in order in a stretch of at most
+    1.5 times its length, or ``reworded`` of them and ``answered`` of its answer's.  Items of fewer than
+    eight words have to stand together and can't be reworded.  ``first_word``
+    says where the passage begins.
 
     * Case and punctuation don't count.  Null and empty texts match nothing, nor
       do items without words.

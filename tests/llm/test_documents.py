@@ -206,6 +206,20 @@ def test_mix_meets_targets(spark, sf001):
     assert sorted(rows) == sorted(mixing.mixed_documents(spark, sf001).collect())
 
 
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    """Made-up texts; a third of source a has no id. A column of the input is named like one of the mix."""
+    docs = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, 9007199254740993 + id) AS doc_id", "concat('word ', id) AS text",
+                                        "IF(id % 2 = 0, 'a', 'b') AS source", "id AS mix_copies")
+    mixed = mixing.mixed_rows(docs, mixing.mix_sources(docs, weights=(1, 3)))
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    taken = collections.Counter(r["source"] for r in rows)
+    assert abs(taken["a"] - 750) <= 1 and abs(taken["b"] - 2250) <= 1
+    without = sum(r["doc_id"] is None for r in rows if r["source"] == "a")
+    assert 150 < without < 350
+    assert all(r["doc_id"] in (None, 9007199254740993 + r["mix_copies"]) for r in rows)
+
+
 def test_targets_stop_at_the_limit():
     assert mixing.source_targets([10, 100, 100], [5, 2, 1], 3) == [30.0, 120.0, 60.0]
     assert mixing.source_targets([0, 0], [5, 2], 3) == [0.0, 0.0]
@@ -238,6 +252,20 @@ def test_short_leaks_among_many_items(spark):
     assert np.mean([(i, i) in found for i, _ in docs[300:]]) > 0.95
 
 
+def test_short_items_of_common_words_are_not_found_in_ordinary_text(spark):
+    common = ("the of and a to in is was it for on are as with his they at be this have from or one had by word but not what all were we "
+              "when your can said there use an each which she do how their if will up other about out many then them who first").split()
+    chance = np.random.default_rng(3)
+    docs = [(i, " ".join(chance.choice(common, 200))) for i in range(500)] + [(900, prose(5, 60) + " what is it " + prose(6, 60)),
+                                                                               (901, prose(7, 60) + " Who was the first? " + prose(8, 60))]
+    items = spark.createDataFrame([(1, "What is it?"), (2, "who was the first")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert {(900, 1), (901, 2)} <= found
+    # What is found stands there word for word.
+    texts = dict(docs)
+    assert all(("what is it", "who was the first")[item - 1] in texts[doc].lower() for doc, item in found)
+
+
 def test_common_subsequence():
     chance = np.random.default_rng(1)
     for _ in range(50):
@@ -272,7 +300,7 @@ def test_odd_rows_everywhere(spark, odd_docs, no_docs, odd_rows):
         "repetition": repetition.repetition_rules, "shards": sharding.shard_documents,
         "lines": lambda d: line_dedup.drop_repeated_lines(d, index, line_dedup.document_lines(d)),
         "grades": lambda d: ordinal_quality.grade_documents(d, None),
-        "mix": lambda d: mixing.with_copies(d, mixing.mix_sources(d)),
+        "mix": lambda d: mixing.mixed_rows(d, mixing.mix_sources(d).selectExpr("* EXCEPT (copies)", "1 AS copies")),
     }
     for name, step in steps.items():
         assert step(odd_docs).count() == len(odd_rows), name

@@ -13,7 +13,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,13 +65,20 @@ def _settled(share: float) -> float:
 
 
 def _round_blocks(seed: int, level: int):
-    def run(key: tuple, units: pd.DataFrame) -> pd.DataFrame:
-        units = units.sort_values(["size", "id"], ascending=[False, True], kind="stable")
-        chance = random.Random(f"{seed} {level} {key[0]} {key[1]}")
-        return units.assign(share=round_in_pairs(units["share"].tolist(), units["size"].tolist(), chance))
+    def run(key: tuple[pa.Scalar, ...], units: pa.Table) -> pa.Table:
+        units = units.sort_by([("size", "descending"), ("id", "ascending"), ("text_hash", "ascending")])
+        chance = random.Random(f"{seed} {level} {key[0].as_py()} {key[1].as_py()}")
+        shares = round_in_pairs(units["share"].to_pylist(), units["size"].to_pylist(), chance)
+        return units.set_column(units.column_names.index("share"), "share", pa.array(shares, pa.float64()))
     return run
 
 
+def _unit(id_column: str, text_column: str, source_column: str) -> list:
+    """What is taken or left as one: rows of an id in a source; without an id, its rows of equal text."""
+    return [F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+            F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).alias("text_hash")]
+
+
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                 weights: Sequence[float] = (5, 2, 1), most: float = 3, seed: int = 17) -> DataFrame:
     """Say how many copies of each document bring its source to its target.
@@ -79,19 +86,20 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Size is counted in words.  Sources in order of code point, null last, get
     ``weights`` in turn; together they keep the size of all ``docs``, and none
     is taken more than ``most`` times.  Returns one row per ``(id, source)``:
-    ``id, source, size`` (of all its rows), ``source_size, target, copies``.
+    ``id, source, text_hash, size`` (of all its rows), ``source_size, target, copies``.
 
-    * Rows that repeat an id are taken or left together; so are the rows of a
-      source without an id.
+    * Rows that repeat an id are taken or left together.  Rows without an id are
+      told apart by their text, of which ``text_hash`` is a hash; it is null
+      for rows with an id.
     * Null and empty texts have size 0 and get the whole part of the copies.
     * The same rows and seed give the same copies, whatever the partitioning.
     * One row per source is gathered to set the targets.
     """
     ship_library_code()
     spark = docs.sparkSession
-    units = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+    units = stored(docs.select(*_unit(id_column, text_column, source_column),
                                F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-                       .groupBy("id", "source").agg(F.sum("size").alias("size")), "mix-units")
+                       .groupBy("id", "source", "text_hash").agg(F.sum("size").alias("size")), "mix-units")
     found = units.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("units")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     targets = source_targets([r["size"] for r in found], [weights[i % len(weights)] for i in range(len(found))], most)
@@ -101,12 +109,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     planned = (units.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
                     .withColumn("whole", F.floor(rate + 1e-9)).withColumn("share", F.greatest(rate - F.col("whole"), F.lit(0.0)))
                     .withColumn("share", F.when((F.col("size") > 0) & (F.col("share") > 1e-9), F.col("share")).otherwise(0.0)))
-    columns = ["id", "source", "size", "source_size", "target", "number", "blocks", "whole", "share"]
+    columns = ["id", "source", "text_hash", "size", "source_size", "target", "number", "blocks", "whole", "share"]
     level, blocks, open_, done = 0, max([p[4] for p in plan], default=0), planned.select(columns), []
     while blocks:
-        block = F.pmod(F.xxhash64("id", F.lit(level)), "blocks").alias("block")
+        block = F.pmod(F.xxhash64("id", "text_hash", F.lit(level)), "blocks").alias("block")
         work = open_.select(*columns, block)
-        rounded = stored(work.groupBy("number", "block").applyInPandas(_round_blocks(seed, level), work.schema), "mix-rounded")
+        rounded = stored(work.groupBy("number", "block").applyInArrow(_round_blocks(seed, level), work.schema), "mix-rounded")
         settled = F.col("share").isin(0.0, 1.0)
         if blocks == 1:
             last = F.pmod(F.xxhash64("number", F.lit(seed)), F.lit(1 << 20)) / (1 << 20) < F.col("share")
@@ -118,13 +126,16 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     out = done[0] if done else planned
     for more in done[1:]:
         out = out.union(more)
-    return out.select("id", "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("long").alias("copies"))
+    return out.select("id", "source", "text_hash", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("long").alias("copies"))
 
 
-def with_copies(docs: DataFrame, copies: DataFrame, id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
-    """The rows of ``docs`` with the columns of :func:`mix_sources`, under names that start with ``mix_``."""
-    named = copies.toDF(*[f"mix_{c}" for c in copies.columns])
-    return docs.join(named, docs[id_column].eqNullSafe(F.col("mix_id")) & docs[source_column].eqNullSafe(F.col("mix_source")))
+def mixed_rows(docs: DataFrame, copies: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """Each row of ``docs`` as often as ``copies``, the result of :func:`mix_sources`, says; the columns stay."""
+    rows = docs.select(*_unit(id_column, text_column, source_column), F.struct(*docs.columns).alias("row"))
+    taken = copies.where("copies > 0").select(*(F.col(c).alias(f"mix_{c}") for c in ("id", "source", "text_hash", "copies")))
+    same = [F.col(c).eqNullSafe(F.col(f"mix_{c}")) for c in ("id", "source", "text_hash")]
+    repeats = F.sequence(F.lit(1), F.col("mix_copies").cast("int"))
+    return rows.join(taken, same).select("row", F.explode(repeats)).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

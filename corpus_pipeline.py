@@ -10,10 +10,9 @@ an id, what is decided for one of them holds for all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loopwise.llm.decontaminate import without_leaks
-from loopwise.llm.mixing import mix_sources, with_copies
+from loopwise.llm.mixing import mix_sources, mixed_rows
 from loopwise.llm.near_copies import near_duplicates
 from loopwise.llm.repetition import repetition_rules
 from loopwise.llm.sharding import shard_documents
@@ -44,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents appear as often as their source's target asks for, some not at all."""
-    mixed = with_copies(docs, mix_sources(docs)).where("mix_copies > 0")
-    return mixed.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), F.col("mix_copies").cast("int"))).alias("mix_copy")).drop("mix_copy")
+    return mixed_rows(docs, mix_sources(docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

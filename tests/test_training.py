@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loopwise.functions.permute import permuted
+from loopwise.functions.permute import permuted, rehashed
 from loopwise.operators import evaluate as E
 from loopwise.operators import training as TR
 from loopwise.operators import tuning as TU
@@ -45,6 +45,26 @@ def test_permutation_is_complete_and_shuffles():
     assert np.abs(np.diff(moved)).mean() == pytest.approx(65_536 / 3, rel=0.02)
 
 
+def test_hashes_take_in_further_integers_as_in_spark(spark):
+    rows = spark.range(50).select(F.xxhash64("id"), F.xxhash64("id", F.lit(7), F.lit(-3))).collect()
+    before, after = (np.array(column) for column in zip(*rows))
+    assert (rehashed(rehashed(before, 7), -3) == after).all()
+
+
+@pytest.mark.parametrize("entries", [5, 500])
+def test_shards_of_a_task_step_side_by_side_and_learn_as_if_alone(monkeypatch, entries):
+    shapes, cfg, rng = TR.Shapes(3, entries, (8, 4)), TR.TrainConfig(batch_size=16), np.random.default_rng(3)
+    params, state = TR.init_params(shapes, 1), np.zeros(2 * shapes.n_params)
+    shards = [(rng.normal(size=(n, 3)), rng.integers(-1, entries, (n, 2)).astype(np.int32), rng.normal(size=n)) for n in (170, 165, 160, 160, 9)]
+    alone = [TR.local_epochs([shard], params, state, shapes, cfg, 4) for shard in shards]
+    steps, gradient = [], TR.gradient
+    monkeypatch.setattr(TR, "gradient", lambda *args: steps.append(1) or gradient(*args))
+    together = TR.local_epochs(shards, params, state, shapes, cfg, 4)
+    assert len(steps) == 10 + 3  # ten whole batches, and the rest of three shards
+    for part, parts in zip(together, zip(*alone)):
+        np.testing.assert_allclose(part, np.concatenate(parts), rtol=1e-9, atol=1e-12)
+
+
 def test_one_vector_is_left_of_any_number_of_shards(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 5))
     parts = spark.createDataFrame([(p, s, s, 1.0, vectors[s, 3 * p:3 * p + 3].tobytes()) for s in range(300) for p in range(2)], TR.SUMS)

@@ -63,7 +63,7 @@ def compare_training_windows(spark: SparkSession, data_dir: str, shares: Sequenc
     Each window has its own scaling moments, vocabularies and network; all are
     tested on the same labelled test rows.  ``parallel`` windows train at once.
     """
-    prepared = prepared_demand(spark, data_dir)
+    prepared = written(prepared_demand(spark, data_dir), "prepared-rows")
     train = written(prepared.where(F.col("split") == "train"), "window-rows")
     test = written(prepared.where((F.col("split") == "test") & F.col("count").isNotNull()), "test-rows")
     order = ["datetime", "row_id"]

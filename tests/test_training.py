@@ -65,6 +65,11 @@ def test_shards_of_a_task_step_side_by_side_and_learn_as_if_alone(monkeypatch, e
         np.testing.assert_allclose(part, np.concatenate(parts), rtol=1e-9, atol=1e-12)
 
 
+def test_rows_are_prepared_once_for_fitting_training_and_testing(spark, sf0001):
+    prepared, _, rows = J.training_inputs(spark, sf0001)
+    assert prepared.inputFiles() == rows.inputFiles() and not any(f.startswith(f"file://{sf0001}") for f in rows.inputFiles())
+
+
 def test_one_vector_is_left_of_any_number_of_shards(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 5))
     parts = spark.createDataFrame([(p, s, s, 1.0, vectors[s, 3 * p:3 * p + 3].tobytes()) for s in range(300) for p in range(2)], TR.SUMS)

@@ -28,7 +28,7 @@ from loopwise.operators.baselines import FrozenBaselines
 from loopwise.operators.features import FittedTransform
 from loopwise.plans.common import amended_contract, frozen_baseline, prepared_demand
 from loopwise.roles import DEMAND_ROLES, RAW_NUMERIC, RAW_RANGES
-from loopwise.session import small_table
+from loopwise.session import small_table, written
 from loopwise.sources.run_tables import RunTables
 from loopwise.sources.splits import read_examples, read_transform, write_examples
 from loopwise.sources.tables import read_table, read_written
@@ -181,7 +181,7 @@ class TrainingCycle:
         fitted = FittedTransform.load(read_transform(spark, f"{self.run_dir}/transformed"), "pending")
         rows = read_examples(spark, f"{self.run_dir}/transformed", TR.EXAMPLES, "train")
         prepared = spark.read.parquet(f"{self.run_dir}/prepared")
-        val = prepared.where(F.col("split") == "val")
+        val = written(prepared.where(F.col("split") == "val"), "validation-rows")
         base = TR.TrainConfig(epochs=cfg.epochs, learning_rate=cfg.learning_rate, seed=cfg.seed)
         table, results = TU.tune(rows, fitted, val, base, f"{self.run_dir}/tuning", max_trials=cfg.max_trials,
                                  parallel=cfg.parallel, seed=cfg.seed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from loopwise.operators.prepare import prepare_demand
 from loopwise.plans import evaluation_jobs as EJ
 from loopwise.plans import prepare_jobs as PJ
 from loopwise.roles import PREPARED_COLUMNS
@@ -61,6 +62,18 @@ def test_prepare_writes_each_split_as_csv(spark, sf0001, tmp_path):
     assert set(per_split) == {"train", "val", "test"}
 
 
+def test_copies_are_removed_without_sorting(spark, capsys):
+    rows = [(i, f"2024-01-01 {i:02d}:00:00", 1, 0, 1, 2, 9.5, 11.0, 60, 7.5, 1, 2, 3) for i in range(10)]
+    raw = spark.createDataFrame(rows + rows[:4], "row_id long, datetime string, season long, holiday long, workingday long, weather long, temp double, "
+                                "atemp double, humidity long, windspeed double, casual long, registered long, count long")
+    prepared = prepare_demand(raw)
+    prepared.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    found = prepared.orderBy("row_id").select("row_id", "season", "weather", "daytype", "split").collect()
+    assert [tuple(r) for r in found] == [(i, "spring", "cloudy", "workingday", "train" if i < 6 else "val" if i < 8 else "test") for i in range(10)]
+
+
 def test_squeeze_singletons(spark):
     from loopwise.operators.prepare import squeeze_singletons
 
